@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators.comments import LEVELS, REPLY_PAGE_SCHEMA, ROOT_PAGE_SCHEMA, response_label
+from feedlake.session import shared_dir
 from feedlake.sources.captures import is_kind, request_keys
 
 # A chain longer than 2**MAX_ROUNDS pages cannot exist; pages still unresolved then sit on a loop.
@@ -22,6 +23,7 @@ EDGE_PAGE_SIZE = 20
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a round into the shared checkpoint folder, cutting the plan's lineage."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -15,6 +15,8 @@ from feedlake.functions.text import (normalize_counts, normalize_counts_legacy,
                                      squeeze_industry, squeeze_keep_spaces, squeeze_link,
                                      unescape_text)
 from feedlake.operators import comments as CM
+from feedlake.operators import conform as CF
+from feedlake.operators import coverage as CV
 from feedlake.operators import edges as ED
 from feedlake.operators import legacy as LG
 from feedlake.operators import paging as PG
@@ -22,13 +24,17 @@ from feedlake.operators import posts as PS
 from feedlake.operators import profiles as PF
 from feedlake.operators import rankings as RK
 from feedlake.operators import stored as ST
+from feedlake.plans import ingest as IN
+from feedlake.session import fresh_path
 from feedlake.sources import captures as CP
+from feedlake.sources import store as SS
 from feedlake.sources.tables import Tables
+from feedlake.streaming.incremental import incremental_ingest as incremental_ingest_stream
 
-# Defaults for parameterised jobs: a two-week crawl window, the ranking board of that week, an
+# Defaults for parameterised jobs: a one-week crawl window, the ranking board of that week, an
 # edge cap of 2000 per account and direction, and a sample size for row previews.
-DEFAULT_START = "2024-04-08"
-DEFAULT_END = "2024-04-21"
+DEFAULT_START = "2024-03-25"
+DEFAULT_END = "2024-03-31"
 DEFAULT_BOARD_DATE = "2024-03-04"
 DEFAULT_PERIOD = "week"
 DEFAULT_EDGE_CAP = 2000
@@ -372,3 +378,89 @@ def missing_edge_pages(spark, folder, cap=DEFAULT_EDGE_CAP):
 def snapshot_union(spark, folder):
     t = _t(spark, folder)
     return ED.snapshot_union(LG.clean_edge_dump(t.edge_dump), ED.follow_edges(t.captures))
+
+
+# --- coverage -------------------------------------------------------------------------------
+
+def completion_ledger(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    t = _t(spark, folder)
+    return CV.completion_ledger(t.captures, t.seed_accounts, t.ledger, t.post_dump, start, end)
+
+
+def failed_accounts(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    t = _t(spark, folder)
+    return CV.failed_accounts(t.captures, t.seed_accounts, t.post_dump, start, end)
+
+
+def schema_conform(spark, folder):
+    return CF.conform(LG.clean_post_dump(_t(spark, folder).post_dump), CF.POSTS, keep=["spider_time"])
+
+
+# --- ingests (each run appends to a store; by default a new one under the shared folder) -----
+
+def _store(spark, store):
+    return IN.Store(spark, store or fresh_path(spark, "feedlake-store"))
+
+
+def ranking_ingest(spark, folder, date=DEFAULT_BOARD_DATE, period_type=DEFAULT_PERIOD, store=None):
+    return IN.ranking_ingest(_t(spark, folder), _store(spark, store), date, period_type)
+
+
+def profile_ingest(spark, folder, store=None):
+    return IN.profile_ingest(_t(spark, folder), _store(spark, store))
+
+
+def edge_ingest(spark, folder, cap=DEFAULT_EDGE_CAP, store=None):
+    return IN.edge_ingest(_t(spark, folder), _store(spark, store), cap)
+
+
+def post_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None):
+    return IN.post_ingest(_t(spark, folder), _store(spark, store), start, end)
+
+
+def comment_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None):
+    return IN.comment_ingest(_t(spark, folder), _store(spark, store), start, end)
+
+
+def reply_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None):
+    return IN.reply_ingest(_t(spark, folder), _store(spark, store), start, end)
+
+
+def window_crawl_run(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None):
+    return IN.window_crawl_run(_t(spark, folder), _store(spark, store), start, end)
+
+
+def legacy_backfill(spark, folder, store=None):
+    return IN.legacy_backfill(_t(spark, folder), _store(spark, store))
+
+
+def incremental_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None,
+                       checkpoint=None, max_files_per_trigger=None):
+    store_path = store or fresh_path(spark, "feedlake-store")
+    checkpoint = checkpoint or f"{store_path}/_stream_checkpoint"
+    return incremental_ingest_stream(spark, folder, store_path, checkpoint, start, end,
+                                     max_files_per_trigger)
+
+
+# --- stored tables: versioned update and CSV export ------------------------------------------
+
+# Example update: move one account's ranking rows to another board date.
+DEFAULT_UPDATE_UID = 1900000001
+DEFAULT_UPDATE_DATE = "2024-03-11"
+EXPORT_COLUMNS = ["date", "period_type", "field_id", "field_name", "uid", "screen_name", "score",
+                  "curr_rank"]
+
+
+def table_update(spark, folder, uid=DEFAULT_UPDATE_UID, new_date=DEFAULT_UPDATE_DATE, table=None):
+    """Set ``date`` on the ranking rows of one account, written as a new table version."""
+    board = _t(spark, folder).board_history
+    updated = SS.update_where(board, F.col("uid") == F.lit(uid), {"date": F.lit(new_date)})
+    _, rows = SS.write_version(updated, table or fresh_path(spark, "rankings"))
+    return rows
+
+
+def csv_export(spark, folder, path=None):
+    """Export the ranking table's chosen columns as tab-separated text and read it back."""
+    path = path or fresh_path(spark, "rankings-export")
+    SS.export_csv(_t(spark, folder).board_history, path, EXPORT_COLUMNS)
+    return SS.read_export(spark, path, EXPORT_COLUMNS)
