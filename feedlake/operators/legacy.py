@@ -145,3 +145,90 @@ def count_texts(df: DataFrame, columns, keep_null: bool) -> DataFrame:
     if not keep_null:
         raw = raw.where(F.col("raw").isNotNull())
     return raw.distinct()
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the cleaning queries return.
+
+_NUM_SQL = "(\\d+(\\.\\d*)?|\\.\\d+)"
+
+
+def _trimmed_sql(c: str) -> str:
+    return f"regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\+$', '')"
+
+
+def _unit_value_sql(t: str) -> str:
+    return (f"CAST(trunc(CAST(regexp_extract({t}, '^{_NUM_SQL}', 1) AS DOUBLE) * "
+            f"CASE right({t}, 1) WHEN '千' THEN 1000 WHEN '万' THEN 10000 ELSE 100000000 END) AS BIGINT)")
+
+
+def count_sql(c: str) -> str:
+    """SQL for the live-page count rules of one text column."""
+    t = _trimmed_sql(c)
+    return (f"CASE WHEN {t} = '' THEN 0 "
+            f"WHEN regexp_full_match({t}, '\\d+') THEN try_cast({t} AS BIGINT) "
+            f"WHEN regexp_full_match({t}, '{_NUM_SQL}') THEN CAST(round(CAST({t} AS DECIMAL(38,10)), 0) AS BIGINT) "
+            f"WHEN regexp_full_match({t}, '{_NUM_SQL}[千万亿]') THEN {_unit_value_sql(t)} END")
+
+
+def legacy_count_sql(c: str) -> str:
+    """SQL for the legacy count rules of one text column."""
+    t = _trimmed_sql(c)
+    return (f"coalesce(CASE WHEN {t} = 'True' THEN 1 WHEN {t} = 'False' THEN 0 "
+            f"WHEN regexp_full_match({t}, '-?\\d+') THEN try_cast({t} AS BIGINT) "
+            f"WHEN regexp_full_match({t}, '-?(\\d+\\.\\d*|\\.\\d+)') THEN CAST(trunc(CAST({t} AS DECIMAL(38,10))) AS BIGINT) "
+            f"WHEN regexp_full_match({t}, '{_NUM_SQL}[千万亿]') THEN {_unit_value_sql(t)} END, -1)")
+
+
+_SNAPSHOT_NAME = "regexp_extract(source_file, '[^/]*$')"
+SNAPSHOT_DATE_SQL = (
+    f"CASE WHEN regexp_full_match(substr({_SNAPSHOT_NAME}, strpos({_SNAPSHOT_NAME}, '-') + 1, "
+    f"strpos({_SNAPSHOT_NAME}, '.') - strpos({_SNAPSHOT_NAME}, '-') - 1), '\\d{{8}}') "
+    f"AND strpos({_SNAPSHOT_NAME}, '-') > 0 AND strpos({_SNAPSHOT_NAME}, '.') > strpos({_SNAPSHOT_NAME}, '-') "
+    f"THEN CAST(try_strptime(substr({_SNAPSHOT_NAME}, strpos({_SNAPSHOT_NAME}, '-') + 1, "
+    f"strpos({_SNAPSHOT_NAME}, '.') - strpos({_SNAPSHOT_NAME}, '-') - 1), '%Y%m%d') AS DATE) END")
+
+NORMALIZE_COUNTS_SQL = f"""
+SELECT raw, {count_sql('raw')} AS value FROM (
+  SELECT forward_count AS raw FROM post_dump UNION SELECT comment_count FROM post_dump
+  UNION SELECT like_count FROM post_dump) WHERE raw IS NOT NULL
+"""
+
+NORMALIZE_COUNTS_LEGACY_SQL = f"""
+SELECT raw, {legacy_count_sql('raw')} AS value FROM (
+  SELECT growth_value AS raw FROM profile_dump UNION SELECT vip_rank FROM profile_dump
+  UNION SELECT _c20 FROM profile_dump UNION SELECT _c21 FROM profile_dump
+  UNION SELECT _c22 FROM profile_dump)
+"""
+
+VALID_TIMESTAMPS_SQL = """
+SELECT DISTINCT "date" AS raw,
+  coalesce(regexp_full_match("date", '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+           AND try_strptime("date", '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS valid
+FROM comment_dump WHERE "date" IS NOT NULL
+"""
+
+REPAIR_IDS_SQL = """
+SELECT DISTINCT raw, split_part(raw, '.', 1) AS id
+FROM (SELECT mid AS raw FROM comment_dump UNION ALL SELECT comment_id FROM comment_dump)
+WHERE raw IS NOT NULL
+"""
+
+STAMP_SNAPSHOT_DATE_SQL = f"""
+SELECT source_file, {SNAPSHOT_DATE_SQL} AS spider_time FROM (
+  SELECT source_file FROM profile_dump UNION SELECT source_file FROM edge_dump
+  UNION SELECT source_file FROM post_dump UNION SELECT source_file FROM comment_dump)
+"""
+
+DROP_INVALID_UIDS_SQL = f"""
+SELECT uid, source_file FROM (SELECT {legacy_count_sql('uid')} AS uid, source_file FROM profile_dump)
+WHERE uid <> -1
+"""
+
+CLEAN_POST_DUMP_SQL = f"""
+SELECT mid, uid, nick AS screen_name, "date" AS created_at, app_source, pictures, content,
+       content_topics, urls, {legacy_count_sql('forward_count')} AS forward_count,
+       {legacy_count_sql('comment_count')} AS comment_count,
+       {legacy_count_sql('like_count')} AS like_count, {SNAPSHOT_DATE_SQL} AS spider_time
+FROM post_dump
+"""

@@ -165,3 +165,87 @@ def table_scan(board_history: DataFrame, date: str, period_type: str) -> DataFra
     """uid and field_id of the ranking rows stored for one date and period type."""
     return (board_history.where((F.col("date") == date) & (F.col("period_type") == period_type))
             .select("uid", "field_id"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables as views) stating what the queries above return.
+# Parameters are ${name} placeholders (string.Template).
+
+# Stored post day: 'yyyy-MM-dd HH:mm' or 'yyyy-MM-dd HH:mm:ss' text as a timestamp.
+_POST_TS_SQL = ("CASE WHEN regexp_full_match(\"date\", '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}(:\\d{2})?') "
+                "THEN try_strptime(\"date\", ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END")
+_INT_ID_SQL = "CASE WHEN regexp_full_match(trim({c}), '-?\\d+') THEN try_cast(trim({c}) AS BIGINT) END"
+
+SEED_SCAN_SQL = "SELECT uid FROM seed_accounts"
+
+TABLE_SCAN_SQL = ("SELECT uid, field_id FROM board_history "
+                  "WHERE \"date\" = '${date}' AND period_type = '${period_type}'")
+
+TAKE_ROWS_SQL = ("SELECT * FROM board_history ORDER BY \"date\" NULLS FIRST, period_type NULLS FIRST, "
+                 "field_id NULLS FIRST, curr_rank NULLS FIRST, uid NULLS FIRST, field_name NULLS FIRST, "
+                 "screen_name NULLS FIRST, score NULLS FIRST, last_rank NULLS FIRST, "
+                 "rank_up_down NULLS FIRST LIMIT ${n}")
+
+POSTS_IN_WINDOW_SQL = f"""
+SELECT DISTINCT p.mid, p.uid, p.created_at
+FROM (SELECT trim(mid) AS mid, {_INT_ID_SQL.format(c='uid')} AS uid, {_POST_TS_SQL} AS created_at
+      FROM post_dump) p
+JOIN (SELECT DISTINCT uid FROM seed_accounts WHERE uid IS NOT NULL) s ON p.uid = s.uid
+WHERE p.mid IS NOT NULL AND CAST(p.created_at AS DATE) BETWEEN DATE '${{start}}' AND DATE '${{end}}'
+"""
+
+RANKED_WINDOW_COMMENTS_SQL = f"""
+WITH acc AS (SELECT DISTINCT uid FROM board_history
+             WHERE "date" = '${{date}}' AND period_type = '${{period_type}}'),
+posts AS (SELECT DISTINCT trim(mid) AS mid FROM post_dump
+          WHERE mid IS NOT NULL
+            AND {_INT_ID_SQL.format(c='uid')} IN (SELECT uid FROM acc)
+            AND regexp_full_match(substr("date", 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+            AND CAST(try_strptime(substr("date", 1, 10), '%Y-%m-%d') AS DATE)
+                BETWEEN DATE '${{start}}' AND DATE '${{end}}')
+SELECT DISTINCT trim(split_part(mid, '.', 1)) AS mid, trim(split_part(comment_id, '.', 1)) AS comment_id
+FROM comment_dump
+WHERE mid IS NOT NULL AND comment_id IS NOT NULL
+  AND trim(split_part(mid, '.', 1)) IN (SELECT mid FROM posts)
+"""
+
+THREAD_EXPANSION_SQL = f"""
+WITH acc AS (SELECT DISTINCT uid FROM seed_accounts WHERE uid IS NOT NULL),
+posts AS ({POSTS_IN_WINDOW_SQL}),
+com AS (SELECT DISTINCT trim(split_part(trim(mid), '.', 1)) AS mid,
+               trim(split_part(trim(comment_id), '.', 1)) AS comment_id
+        FROM comment_dump WHERE comment_id IS NOT NULL),
+rep AS (SELECT DISTINCT first_comment_id AS comment_id, comment_id AS reply_id FROM reply_store)
+SELECT DISTINCT a.uid, p.mid, c.comment_id, r.reply_id
+FROM acc a LEFT JOIN (SELECT DISTINCT uid, mid FROM posts) p ON a.uid = p.uid
+LEFT JOIN com c ON c.mid = p.mid
+LEFT JOIN rep r ON r.comment_id = c.comment_id
+"""
+
+NEW_PROFILES_SQL = f"""
+SELECT DISTINCT uid FROM seed_accounts
+WHERE uid IS NOT NULL AND uid NOT IN (
+  SELECT x FROM (SELECT {_INT_ID_SQL.format(c='uid')} AS x FROM profile_dump) WHERE x IS NOT NULL AND x <> -1)
+"""
+
+PENDING_ACCOUNTS_SQL = """
+SELECT DISTINCT uid FROM seed_accounts
+WHERE uid IS NOT NULL AND uid NOT IN (
+  SELECT uid FROM ledger
+  WHERE (info_type = '${stage}' OR ('${stage}' = 'second_comment' AND info_type = 'second'))
+    AND start_date = DATE '${start}' AND end_date = DATE '${end}' AND uid IS NOT NULL)
+"""
+
+STAGE_PROGRESS_SQL = """
+WITH seeds AS (SELECT DISTINCT uid FROM seed_accounts WHERE uid IS NOT NULL),
+stages AS (SELECT * FROM (VALUES ('weibo'), ('first_comment'), ('second_comment')) t(stage)),
+done AS (SELECT DISTINCT CASE WHEN info_type = 'second' THEN 'second_comment' ELSE info_type END AS stage, uid
+         FROM ledger WHERE start_date = DATE '${start}' AND end_date = DATE '${end}'),
+counts AS (SELECT s.stage,
+                  (SELECT count(*) FROM done d JOIN seeds USING (uid) WHERE d.stage = s.stage) AS done,
+                  (SELECT count(*) FROM seeds) AS total
+           FROM stages s)
+SELECT stage, done, total,
+       CASE WHEN total > 0 THEN round(100.0 * done / total, 2) END AS percent
+FROM counts
+"""

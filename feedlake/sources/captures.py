@@ -159,3 +159,59 @@ def first_good_capture(captures: DataFrame) -> DataFrame:
                .groupBy("url", "request_body")
                .agg(F.min(F.struct("attempt", "fetched_at", "capture_id")).alias("w")))
     return winners.select("url", "request_body", "w.capture_id", "w.attempt", "w.fetched_at")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the capture scan and the first-good pick.
+
+
+def _param_sql(text: str, key: str) -> str:
+    return (f"CASE WHEN regexp_matches({text}, '(^|&){key}=') "
+            f"THEN regexp_extract({text}, '(^|&){key}=([^&]*)', 2) END")
+
+
+def _kind_sql() -> str:
+    whens = " ".join(f"WHEN regexp_matches(path, '{p}') THEN '{k}'" for k, p in KIND_PATTERNS)
+    return f"CASE {whens} ELSE 'other' END"
+
+
+CAPTURE_SCAN_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (capture_id) * FROM captures),
+p AS (SELECT *, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+             regexp_extract(url, '^[^?#]*\\?([^#]*)', 1) AS q FROM c),
+k AS (SELECT *, {_kind_sql()} AS kind FROM p)
+SELECT capture_id, kind,
+  try_cast(CASE WHEN kind IN ('home', 'about') THEN regexp_extract(path, '^/(\\d+)', 1)
+                WHEN kind = 'edges_json' THEN {_param_sql('q', 'uid')} END AS BIGINT) AS uid,
+  CASE WHEN kind IN ('edges_html', 'info') OR (kind = 'feed' AND regexp_matches(path, '^/p/[^/]+/home$'))
+         THEN regexp_extract(path, '^/p/([^/]+)/', 1)
+       WHEN kind = 'feed' THEN {_param_sql('q', 'id')} END AS page_id,
+  try_cast(CASE WHEN kind = 'rank_html' THEN regexp_extract(path, '^/czv/(\\d+)$', 1)
+                WHEN kind = 'rank_json' THEN {_param_sql('request_body', 'field_id')} END AS INTEGER) AS field_id,
+  CASE WHEN kind = 'rank_html' THEN {_param_sql('q', 'date')}
+       WHEN kind = 'rank_json' THEN {_param_sql('request_body', 'dt')} END AS "date",
+  CASE WHEN kind = 'rank_html' THEN {_param_sql('q', 'period_type')}
+       WHEN kind = 'rank_json' THEN {_param_sql('request_body', 'period_type')} END AS period_type,
+  try_cast(CASE WHEN kind = 'rank_json' THEN {_param_sql('request_body', 'page')}
+                ELSE {_param_sql('q', 'page')} END AS INTEGER) AS page,
+  CASE WHEN kind = 'feed' AND regexp_matches(path, '^/p/[^/]+/home$') THEN 0
+       WHEN kind = 'feed' THEN try_cast({_param_sql('q', 'pagebar')} AS INTEGER) + 1 END AS part,
+  CASE WHEN kind IN ('edges_json', 'edges_html')
+       THEN CASE WHEN {_param_sql('q', 'relate')} = 'fans' THEN 'fans' ELSE 'followers' END END AS friendship,
+  CASE WHEN kind = 'feed' THEN {_param_sql('q', 'start_time')} END AS start_time,
+  CASE WHEN kind = 'feed' THEN {_param_sql('q', 'end_time')} END AS end_time,
+  CASE WHEN kind IN ('longtext', 'comments') THEN {_param_sql('q', 'mid')} END AS mid,
+  CASE WHEN kind = 'replies' THEN {_param_sql('q', 'cid')} END AS cid,
+  CASE WHEN kind IN ('comments', 'replies') THEN {_param_sql('q', 'max_id')} END AS max_id,
+  try_cast(CASE WHEN kind IN ('comments', 'replies') THEN {_param_sql('q', 'max_id_type')} END AS INTEGER) AS max_id_type,
+  attempt, status, fetched_at
+FROM k
+"""
+
+FIRST_GOOD_CAPTURE_SQL = """
+SELECT url, request_body, capture_id, attempt, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY url, request_body
+                               ORDER BY attempt, fetched_at, capture_id) AS rn
+  FROM captures WHERE status = 200 AND body IS NOT NULL)
+WHERE rn = 1
+"""
