@@ -204,20 +204,19 @@ def wallclock(date_text: Column, h: Column, mi: Column, s: Column) -> Column:
 def normalize_api_time(c: Column | str) -> Column:
     """API time text ``'Fri Jan 24 00:19:02 +0800 2020'`` to a wall-clock timestamp.
 
-    The offset is discarded, not applied; the weekday is not checked.
+    The offset is discarded, not applied; the weekday is not checked. One regex validates the
+    shape; the parts are then cut with plain splits.
     """
     c = col_of(c)
-    p = r"^\S+ ([A-Z][a-z]{2}) (\d{1,2}) (\d{2}):(\d{2}):(\d{2}) [+-]\d{4} (\d{4})$"
-    month = _month_number(F.regexp_extract(c, p, 1))
-    day = F.regexp_extract(c, p, 2).try_cast("int")
-    h = F.regexp_extract(c, p, 3).try_cast("int")
-    mi = F.regexp_extract(c, p, 4).try_cast("int")
-    s = F.regexp_extract(c, p, 5).try_cast("int")
-    year = F.regexp_extract(c, p, 6).try_cast("int")
-    date_text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"),
-                            F.lpad(month.cast("string"), 2, "0"),
-                            F.lpad(day.cast("string"), 2, "0"))
-    return F.when(c.rlike(p) & month.isNotNull(), wallclock(date_text, h, mi, s))
+    p = r"^\S+ [A-Z][a-z]{2} \d{1,2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+    parts = F.split(c, " ")
+    clock = F.split(F.get(parts, 3), ":")
+    month = _month_number(F.get(parts, 1))
+    day = F.get(parts, 2).try_cast("int")
+    year = F.get(parts, 5).try_cast("int")
+    h, mi, s = (F.get(clock, i).try_cast("int") for i in range(3))
+    valid = c.rlike(p) & month.isNotNull() & _valid_clock(h, mi, s)
+    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, h, mi, s))
 
 
 def parse_minute_or_second(c: Column | str) -> Column:

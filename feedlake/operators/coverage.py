@@ -79,23 +79,25 @@ def edge_reasons(captures: DataFrame, accounts: DataFrame) -> DataFrame:
     return _reasons(accounts.join(bad, "uid", "left_semi"), "edges", "page_error")
 
 
-def window_post_cards(captures: DataFrame, start: str, end: str) -> DataFrame:
+def window_post_cards(cards: DataFrame, start: str, end: str) -> DataFrame:
     """(uid, mid) of unpinned cards with a mid on the window's feed pages."""
-    cards = PS.drop_pinned_cards(PS.window_cards(PS.feed_card_rows(captures), start, end))
+    cards = PS.drop_pinned_cards(PS.window_cards(cards, start, end))
     return cards.select("uid", "mid").distinct()
 
 
-def weibo_reasons(captures: DataFrame, post_dump: DataFrame, accounts: DataFrame, start: str,
-                  end: str, cards: DataFrame | None = None) -> DataFrame:
-    """feed_incomplete and longtext_error for the window's feed stage."""
+def weibo_reasons(accounts: DataFrame, feed_status: DataFrame, cards: DataFrame,
+                  ok_mids: DataFrame, start: str, end: str) -> DataFrame:
+    """feed_incomplete and longtext_error for the window's feed stage.
+
+    ``feed_status`` has (page_id, start_time, end_time, uid, ended); ``cards`` has the window's
+    (uid, mid); ``ok_mids`` the mids with a usable long text.
+    """
     check_window(start, end)
-    status = (PS.feed_status(captures, post_dump)
-              .where((F.col("start_time") == start) & (F.col("end_time") == end))
+    status = (feed_status.where((F.col("start_time") == start) & (F.col("end_time") == end))
               .groupBy("uid").agg(F.bool_and("ended").alias("ended")))
     incomplete = (accounts.join(status, "uid", "left")
                   .where(~F.coalesce("ended", F.lit(False))).select("uid"))
-    cards = window_post_cards(captures, start, end) if cards is None else cards
-    no_text = (cards.join(PS.ok_longtext_mids(captures), "mid", "left_anti")
+    no_text = (cards.join(ok_mids, "mid", "left_anti")
                .join(accounts, "uid", "left_semi").select("uid").distinct())
     return (_reasons(incomplete, "weibo", "feed_incomplete")
             .unionByName(_reasons(no_text, "weibo", "longtext_error")))
@@ -127,15 +129,28 @@ def collect_reasons(reasons: DataFrame) -> DataFrame:
 
 
 def failed_accounts(captures: DataFrame, seed_accounts: DataFrame, post_dump: DataFrame,
-                    start: str, end: str) -> DataFrame:
-    """Dead-letter table: per stage and seed account, the sorted reasons it could not finish."""
+                    start: str, end: str, parsed=None) -> DataFrame:
+    """Dead-letter table: per stage and seed account, the sorted reasons it could not finish.
+
+    ``parsed`` (a :class:`feedlake.plans.parsed.Parsed`) supplies already parsed cards, feed
+    status, chains and comments; without it they are derived from the captures here.
+    """
     accounts = seed_uids(seed_accounts)
-    cards = window_post_cards(captures, start, end).join(accounts, "uid", "left_semi")
-    chains = PG.comment_cursor_chain(captures)
-    root = CM.root_comments(captures)
+    if parsed is None:
+        cards_all = PS.feed_card_rows(captures)
+        parts = PS.feed_parts(captures, post_dump)
+        status = PS.feed_status(captures, post_dump, parts)
+        ok_mids = PS.ok_longtext_mids(captures)
+        chains = PG.comment_cursor_chain(captures)
+        root = CM.root_comments(captures)
+    else:
+        cards_all, status = parsed.cards(), parsed.feed_status()
+        ok_mids, chains = parsed.ok_longtext_mids(), parsed.chains()
+        root = parsed.comments("root").withColumnRenamed("parent", "mid")
+    cards = window_post_cards(cards_all, start, end).join(accounts, "uid", "left_semi")
     reasons = (profile_reasons(captures, accounts)
                .unionByName(edge_reasons(captures, accounts))
-               .unionByName(weibo_reasons(captures, post_dump, accounts, start, end, cards))
+               .unionByName(weibo_reasons(accounts, status, cards, ok_mids, start, end))
                .unionByName(comment_reasons(cards, accounts, chains))
                .unionByName(reply_reasons(cards, accounts, root, chains)))
     return collect_reasons(reasons)

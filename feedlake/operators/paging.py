@@ -12,19 +12,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators.comments import LEVELS, REPLY_PAGE_SCHEMA, ROOT_PAGE_SCHEMA, response_label
-from feedlake.session import shared_dir
+from feedlake.session import fresh_path
 from feedlake.sources.captures import is_kind, request_keys
 
 # A chain longer than 2**MAX_ROUNDS pages cannot exist; pages still unresolved then sit on a loop.
 MAX_ROUNDS = 48
+# Pointer jumps per written round: each jump doubles the look-ahead, each written round is one job.
+JUMPS_PER_ROUND = 2
 START = "\u0000start"
 EDGE_PAGE_SIZE = 20
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a round into the shared checkpoint folder, cutting the plan's lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a round as a table in the shared folder and read it back, cutting the lineage.
+
+    One job per round; a lost executor never forces earlier rounds to be recomputed.
+    """
+    path = fresh_path(df.sparkSession, "chain-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def chain_pages(captures: DataFrame) -> DataFrame:
@@ -53,6 +59,26 @@ def chain_pages(captures: DataFrame) -> DataFrame:
     return picked.select("level", "parent", "key", "n.cursor_in", "n.label", "n.cursor_out")
 
 
+def _jump(state: DataFrame) -> DataFrame:
+    """One pointer-jumping step: every pending node takes over its target's distance and pointer."""
+    target = state.select("level", "parent", F.col("key").alias("ptr"),
+                          F.col("acc").alias("t_acc"), F.col("ptr").alias("t_ptr"),
+                          F.col("term").alias("t_term"), F.col("next_cursor").alias("t_next"),
+                          F.lit(True).alias("found"))
+    pending = state.where(F.col("term").isNull())
+    done = state.where(F.col("term").isNotNull())
+    stepped = pending.drop("next_cursor").join(target, ["level", "parent", "ptr"], "left")
+    missing = F.col("found").isNull()
+    stepped = stepped.select(
+        "level", "parent", "key",
+        F.when(missing, F.col("acc")).otherwise(F.col("acc") + F.col("t_acc")).alias("acc"),
+        F.when(missing | F.col("t_term").isNotNull(), F.lit(None).cast("string"))
+         .otherwise(F.col("t_ptr")).alias("ptr"),
+        F.when(missing, F.lit("missing")).otherwise(F.col("t_term")).alias("term"),
+        F.when(missing, F.col("ptr")).otherwise(F.col("t_next")).alias("next_cursor"))
+    return done.unionByName(stepped)
+
+
 def resolve_chains(nodes: DataFrame) -> DataFrame:
     """Follow every node's cursor to the end of its chain by pointer jumping.
 
@@ -71,25 +97,12 @@ def resolve_chains(nodes: DataFrame) -> DataFrame:
          .when(ok & F.col("cursor_out").isNull(), F.lit("error"))).alias("term"),
         F.when(F.col("label") == "error", F.col("cursor_in")).alias("next_cursor"))
     state = _cut_lineage(state)
-    for _ in range(MAX_ROUNDS):
-        if state.where(F.col("term").isNull()).isEmpty():
+    for _ in range(MAX_ROUNDS // JUMPS_PER_ROUND):
+        if state.where(F.col("term").isNull()).limit(1).count() == 0:
             break
-        target = state.select("level", "parent", F.col("key").alias("ptr"),
-                              F.col("acc").alias("t_acc"), F.col("ptr").alias("t_ptr"),
-                              F.col("term").alias("t_term"), F.col("next_cursor").alias("t_next"),
-                              F.lit(True).alias("found"))
-        pending = state.where(F.col("term").isNull())
-        done = state.where(F.col("term").isNotNull())
-        stepped = pending.drop("next_cursor").join(target, ["level", "parent", "ptr"], "left")
-        missing = F.col("found").isNull()
-        stepped = stepped.select(
-            "level", "parent", "key",
-            F.when(missing, F.col("acc")).otherwise(F.col("acc") + F.col("t_acc")).alias("acc"),
-            F.when(missing | F.col("t_term").isNotNull(), F.lit(None).cast("string"))
-             .otherwise(F.col("t_ptr")).alias("ptr"),
-            F.when(missing, F.lit("missing")).otherwise(F.col("t_term")).alias("term"),
-            F.when(missing, F.col("ptr")).otherwise(F.col("t_next")).alias("next_cursor"))
-        state = _cut_lineage(done.unionByName(stepped))
+        for _ in range(JUMPS_PER_ROUND):
+            state = _jump(state)
+        state = _cut_lineage(state)
     looped = F.col("term").isNull()
     return state.select("level", "parent", "key", F.col("acc").alias("pages"),
                         F.when(looped, F.lit("loop")).otherwise(F.col("term")).alias("term"),

@@ -151,24 +151,33 @@ def ok_longtext_mids(captures: DataFrame) -> DataFrame:
 # Assembly
 
 
-def assemble_posts(captures: DataFrame, cards: DataFrame | None = None) -> DataFrame:
+def enriched_texts(captures: DataFrame) -> DataFrame:
+    """mid, content, content_topics and urls of every usable long-text page, in one projection."""
+    texts = post_texts(captures)
+    topics = null_if_empty(all_matches("content", r"(?d)(#.*?#)"))
+    hrefs = all_matches("html", r'(?s)<a\b[^>]*?\bhref="([^"]*)"[^>]*><i\b')
+    return texts.select("mid", "content", topics.alias("content_topics"),
+                        null_if_empty(F.transform(hrefs, unescape_slashes)).alias("urls"))
+
+
+def assemble_posts(captures: DataFrame, cards: DataFrame | None = None,
+                   ok_mids: DataFrame | None = None, enriched: DataFrame | None = None) -> DataFrame:
     """Card fields plus long text as the twelve-column post, one row per mid.
 
     Each mid takes its card from the earliest fetch (then lowest capture_id, then position); a mid
-    with no usable long text, or whose card has no creation time, gives no row.
+    with no usable long text, or whose card has no creation time, gives no row. Already parsed
+    cards, ok long-text mids and texts can be passed in to avoid parsing the bodies again.
     """
     if cards is None:
         cards = drop_pinned_cards(feed_card_rows(captures))
+    ok_mids = ok_longtext_mids(captures) if ok_mids is None else ok_mids
+    enriched = enriched_texts(captures) if enriched is None else enriched
     card_cols = ["mid", "uid", "screen_name", "created_at", "app_source", "pictures",
                  "forward_count", "comment_count", "like_count", "fetched_at", "capture_id",
                  "position"]
     chosen = pick_one(cards.select(*card_cols), ["mid"], ["fetched_at", "capture_id", "position"])
     chosen = chosen.where(F.col("created_at").isNotNull())
-    chosen = chosen.join(ok_longtext_mids(captures), "mid", "left_semi")
-    texts = post_texts(captures)
-    enriched = (texts.select("mid", "content")
-                .join(post_topics(texts), "mid", "left")
-                .join(post_links(texts), "mid", "left"))
+    chosen = chosen.join(ok_mids, "mid", "left_semi")
     return chosen.join(enriched, "mid", "left").select(*POST_COLUMNS)
 
 
@@ -176,20 +185,19 @@ def assemble_posts(captures: DataFrame, cards: DataFrame | None = None) -> DataF
 # Feed walk
 
 
-def feed_parts(captures: DataFrame, post_dump: DataFrame) -> DataFrame:
+def feed_parts(captures: DataFrame, post_dump: DataFrame, cards: DataFrame | None = None) -> DataFrame:
     """One row per first-good feed part with its card count and effective leading post.
 
-    The leading card is neither compared nor remembered when it is pinned, has no mid, or is
-    already stored for the feed's account and window.
+    Built from the parsed cards (parts without cards carry one row with a NULL position). The
+    leading card is neither compared nor remembered when it is pinned, has no mid, or is already
+    stored for the feed's account and window.
     """
-    pages = _feed_pages(captures)
-    cards = F.regexp_extract_all("body", F.lit(CARD_PATTERN), 1)
-    lead = F.get(cards, 0)
-    rows = pages.select("url", "request_body", "attempt", "fetched_at", "capture_id", *FEED_KEYS,
-                        "page", "part", F.size(cards).alias("n_cards"),
-                        first_match(lead, r'(?s)mid=\\"(.*?)\\"').alias("lead_mid"),
-                        F.coalesce(lead.contains(PINNED_MARK), F.lit(False)).alias("lead_pinned"))
-    rows = keep_first_good(rows).drop("url", "request_body")
+    cards = feed_card_rows(captures) if cards is None else cards
+    lead = F.col("position") == 0
+    rows = (cards.groupBy("capture_id", *FEED_KEYS, "page", "part", "attempt", "fetched_at")
+            .agg(F.count("position").alias("n_cards"),
+                 F.max(F.when(lead, F.col("mid"))).alias("lead_mid"),
+                 F.coalesce(F.max(F.when(lead, F.col("pinned"))), F.lit(False)).alias("lead_pinned")))
     parts = pick_one(rows, FEED_KEYS + ["page", "part"], ["attempt", "fetched_at", "capture_id"])
     parts = parts.withColumn("uid", owner_uid("page_id"))
     stored = stored_posts(post_dump).select("uid", F.col("mid").alias("lead_mid"),
@@ -204,13 +212,13 @@ def feed_parts(captures: DataFrame, post_dump: DataFrame) -> DataFrame:
     return parts.withColumn("lead_eff", eff)
 
 
-def feed_cutoff(captures: DataFrame, post_dump: DataFrame) -> DataFrame:
+def feed_cutoff(captures: DataFrame, post_dump: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """Feed parts that count, walking page 1 parts 0-2, then page 2, and so on.
 
     The walk stops at a missing part (ended false), an empty part, or a part whose effective
     leading mid repeats the one remembered on the same page (ended true).
     """
-    parts = feed_parts(captures, post_dump)
+    parts = feed_parts(captures, post_dump) if parts is None else parts
     parts = parts.where((F.col("page") >= 1) & F.col("part").between(0, PARTS_PER_PAGE - 1))
     parts = parts.withColumn("idx", (F.col("page") - 1) * PARTS_PER_PAGE + F.col("part"))
     same_page = (Window.partitionBy(*FEED_KEYS, "page").orderBy("part")
@@ -230,10 +238,12 @@ def feed_cutoff(captures: DataFrame, post_dump: DataFrame) -> DataFrame:
             .select(*FEED_KEYS, "page", "part", "capture_id", ended.alias("ended")))
 
 
-def feed_status(captures: DataFrame, post_dump: DataFrame) -> DataFrame:
+def feed_status(captures: DataFrame, post_dump: DataFrame, parts: DataFrame | None = None,
+                kept: DataFrame | None = None) -> DataFrame:
     """Per feed: whether its walk ended, including feeds whose walk kept no part."""
-    parts = feed_parts(captures, post_dump).where(F.col("page") >= 1)
-    kept = feed_cutoff(captures, post_dump)
+    parts = feed_parts(captures, post_dump) if parts is None else parts
+    kept = feed_cutoff(captures, post_dump, parts) if kept is None else kept
+    parts = parts.where(F.col("page") >= 1)
     ended = kept.groupBy(*FEED_KEYS).agg(F.max("ended").alias("ended"))
     feeds = parts.select(*FEED_KEYS, "uid").distinct()
     # A feed whose first part is empty keeps no part but did end.

@@ -30,6 +30,7 @@ from feedlake.operators import posts as PS
 from feedlake.operators import profiles as PF
 from feedlake.operators import rankings as RK
 from feedlake.operators import stored as ST
+from feedlake.plans.parsed import Parsed
 from feedlake.sources.store import append_run, new_run_id, read_stored
 from feedlake.sources.tables import Tables
 
@@ -166,19 +167,18 @@ def edge_ingest(inputs: Tables, store: Store, cap: int = 2000) -> DataFrame:
 # Posts, comments, replies for one window
 
 
-def post_rows(inputs: Tables, store: Store, start: str, end: str):
+def post_rows(inputs: Tables, store: Store, start: str, end: str, parsed: Parsed | None = None):
     """(new posts, ledger rows, failures) of the feed stage for pending accounts and the window."""
-    cap = inputs.captures
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "weibo", start, end)
-    cards = PS.window_cards(PS.feed_card_rows(cap), start, end).join(accounts, "uid", "left_semi")
-    kept_parts = PS.feed_cutoff(cap, inputs.post_dump).select("capture_id")
-    kept = PS.drop_pinned_cards(cards.join(kept_parts, "capture_id", "left_semi"))
-    assembled = PS.assemble_posts(cap, kept)
+    cards = parsed.window_cards(start, end).join(accounts, "uid", "left_semi")
+    kept = cards.join(parsed.feed_cutoff().select("capture_id"), "capture_id", "left_semi")
+    assembled = PS.assemble_posts(inputs.captures, kept, parsed.ok_longtext_mids(), parsed.texts())
     stored_mids = (inputs.post_dump.select(F.trim("mid").alias("mid"))
                    .unionByName(store.read("posts", POST_SCHEMA).select("mid")))
     rows = assembled.join(stored_mids, "mid", "left_anti")
-    status = (PS.feed_status(cap, inputs.post_dump)
+    status = (parsed.feed_status()
               .where((F.col("start_time") == start) & (F.col("end_time") == end))
               .groupBy("uid").agg(F.bool_and("ended").alias("ended")))
     good_mids = assembled.select("mid").unionByName(stored_mids).distinct()
@@ -186,12 +186,15 @@ def post_rows(inputs: Tables, store: Store, start: str, end: str):
                    .select("uid").distinct())
     finished = (accounts.join(status.where(F.col("ended")), "uid", "left_semi")
                 .join(unassembled, "uid", "left_anti"))
-    failures = CV.collect_reasons(CV.weibo_reasons(cap, inputs.post_dump, accounts, start, end))
+    window_cards = cards.select("uid", "mid").distinct()
+    failures = CV.collect_reasons(CV.weibo_reasons(
+        accounts, parsed.feed_status(), window_cards, parsed.ok_longtext_mids(), start, end))
     return rows, CV.ledger_rows(finished, "weibo", start, end), failures
 
 
-def post_ingest(inputs: Tables, store: Store, start: str, end: str) -> DataFrame:
-    rows, ledger, failures = post_rows(inputs, store, start, end)
+def post_ingest(inputs: Tables, store: Store, start: str, end: str,
+                parsed: Parsed | None = None) -> DataFrame:
+    rows, ledger, failures = post_rows(inputs, store, start, end, parsed)
     return _append_outputs(store, new_run_id(), rows, "posts", ledger, failures, start, end)
 
 
@@ -204,38 +207,40 @@ def _window_dump_posts(inputs: Tables, accounts: DataFrame, start: str, end: str
             .join(accounts, "uid", "left_semi").select("uid", "mid"))
 
 
-def comment_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: DataFrame):
-    """(new root comments, ledger rows, failures) for the window's posts."""
-    cap = inputs.captures
+def comment_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: DataFrame,
+                 parsed: Parsed | None = None):
+    """(new root comments, ledger rows, failures, window posts) for the window's posts."""
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "first_comment", start, end)
     posts = (new_posts.select("uid", "mid")
              .unionByName(_window_dump_posts(inputs, accounts, start, end)).distinct())
-    root = CM.comments_with_authors(cap, "root").withColumnRenamed("parent", "mid")
+    root = parsed.comments("root").withColumnRenamed("parent", "mid")
     candidates = root.join(posts.select("mid"), "mid", "left_semi")
     stored = (ST.stored_comment_keys(inputs.comment_dump)
               .unionByName(store.read("comments", COMMENT_SCHEMA).select("mid", "comment_id")))
     names = [f.split(" ")[0] for f in COMMENT_SCHEMA.split(", ")]
     rows = candidates.join(stored, ["mid", "comment_id"], "left_anti").select(*names)
-    chains = PG.comment_cursor_chain(cap)
+    chains = parsed.chains()
     finished = CV.all_posts_done(accounts, posts.join(accounts, "uid", "left_semi"),
-                                 CV.root_chain_done(cap, chains))
+                                 parsed.root_chain_done())
     failures = CV.collect_reasons(CV.comment_reasons(posts, accounts, chains))
     return rows, CV.ledger_rows(finished, "first_comment", start, end), failures, posts
 
 
 def comment_ingest(inputs: Tables, store: Store, start: str, end: str,
-                   new_posts: DataFrame | None = None) -> DataFrame:
+                   new_posts: DataFrame | None = None, parsed: Parsed | None = None) -> DataFrame:
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
     if new_posts is None:
-        new_posts, _, _ = post_rows(inputs, store, start, end)
-    rows, ledger, failures, _ = comment_rows(inputs, store, start, end, new_posts)
+        new_posts, _, _ = post_rows(inputs, store, start, end, parsed)
+    rows, ledger, failures, _ = comment_rows(inputs, store, start, end, new_posts, parsed)
     return _append_outputs(store, new_run_id(), rows, "comments", ledger, failures, start, end)
 
 
 def reply_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: DataFrame,
-               new_comments: DataFrame):
+               new_comments: DataFrame, parsed: Parsed | None = None):
     """(new replies, ledger rows, failures) under the window's root comments."""
-    cap = inputs.captures
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "second_comment", start, end)
     every = ST.seed_uids(inputs.seed_accounts)
@@ -245,14 +250,13 @@ def reply_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: Da
                   .join(posts.select("mid"), "mid", "left_semi"))
     parents = (new_comments.select("mid", "comment_id").unionByName(dump_roots).distinct()
                .join(posts, "mid").select("uid", F.col("comment_id").alias("first_comment_id")))
-    replies = CM.comments_with_authors(cap, "reply").withColumnRenamed("parent", "first_comment_id")
+    replies = parsed.comments("reply").withColumnRenamed("parent", "first_comment_id")
     candidates = replies.join(parents.select("first_comment_id"), "first_comment_id", "left_semi")
     stored = (inputs.reply_store.select("first_comment_id", "comment_id")
               .unionByName(store.read("replies", REPLY_SCHEMA).select("first_comment_id", "comment_id")))
     names = [f.split(" ")[0] for f in REPLY_SCHEMA.split(", ")]
     rows = candidates.join(stored, ["first_comment_id", "comment_id"], "left_anti").select(*names)
-    chains = PG.comment_cursor_chain(cap)
-    done = chains.where(F.col("level") == "reply").select(
+    done = parsed.chains().where(F.col("level") == "reply").select(
         F.col("parent").alias("mid"), F.col("complete").alias("done"))
     per_parent = parents.select("uid", F.col("first_comment_id").alias("mid"))
     finished = CV.all_posts_done(accounts, per_parent.join(accounts, "uid", "left_semi"), done)
@@ -264,12 +268,14 @@ def reply_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: Da
 
 
 def reply_ingest(inputs: Tables, store: Store, start: str, end: str,
-                 new_posts: DataFrame | None = None, new_comments: DataFrame | None = None) -> DataFrame:
+                 new_posts: DataFrame | None = None, new_comments: DataFrame | None = None,
+                 parsed: Parsed | None = None) -> DataFrame:
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
     if new_posts is None:
-        new_posts, _, _ = post_rows(inputs, store, start, end)
+        new_posts, _, _ = post_rows(inputs, store, start, end, parsed)
     if new_comments is None:
-        new_comments, _, _, _ = comment_rows(inputs, store, start, end, new_posts)
-    rows, ledger, failures = reply_rows(inputs, store, start, end, new_posts, new_comments)
+        new_comments, _, _, _ = comment_rows(inputs, store, start, end, new_posts, parsed)
+    rows, ledger, failures = reply_rows(inputs, store, start, end, new_posts, new_comments, parsed)
     return _append_outputs(store, new_run_id(), rows, "replies", ledger, failures, start, end)
 
 
@@ -279,9 +285,10 @@ def window_crawl_run(inputs: Tables, store: Store, start: str, end: str) -> Data
     Each stage appends its rows, then its ledger rows, then its failures, before the next stage
     starts; the later stages take the rows the earlier ones wrote (read back from storage).
     """
-    posts = post_ingest(inputs, store, start, end)
-    comments = comment_ingest(inputs, store, start, end, posts)
-    reply_ingest(inputs, store, start, end, posts, comments)
+    parsed = Parsed(store.spark, inputs.captures, inputs.post_dump)
+    posts = post_ingest(inputs, store, start, end, parsed)
+    comments = comment_ingest(inputs, store, start, end, posts, parsed)
+    reply_ingest(inputs, store, start, end, posts, comments, parsed)
     return ST.stage_progress(inputs.seed_accounts, store.ledger(inputs), start, end)
 
 

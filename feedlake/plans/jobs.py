@@ -25,6 +25,7 @@ from feedlake.operators import profiles as PF
 from feedlake.operators import rankings as RK
 from feedlake.operators import stored as ST
 from feedlake.plans import ingest as IN
+from feedlake.plans.parsed import Parsed
 from feedlake.session import fresh_path
 from feedlake.sources import captures as CP
 from feedlake.sources import store as SS
@@ -389,7 +390,8 @@ def completion_ledger(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
 
 def failed_accounts(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
     t = _t(spark, folder)
-    return CV.failed_accounts(t.captures, t.seed_accounts, t.post_dump, start, end)
+    parsed = Parsed(spark, t.captures, t.post_dump)
+    return CV.failed_accounts(t.captures, t.seed_accounts, t.post_dump, start, end, parsed)
 
 
 def schema_conform(spark, folder):
