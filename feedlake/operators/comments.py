@@ -81,15 +81,18 @@ def parsed_pages(captures: DataFrame, level: str) -> DataFrame:
     """
     kind, parent_key = LEVELS[level]
     pages = request_keys(good(captures.where(is_kind(kind))))
+    schema = ROOT_PAGE_SCHEMA if level == "root" else REPLY_PAGE_SCHEMA
+    # Parse once in its own projection; the fields below read the parsed struct.
+    parsed = pages.select("capture_id", "fetched_at", F.col(parent_key).alias("parent"), "max_id",
+                          F.from_json("body", schema).alias("env"))
+    env = F.col("env")
     if level == "root":
-        env = F.from_json("body", ROOT_PAGE_SCHEMA)
         cursor_out, items = env["data"]["max_id"], env["data"]["data"]
     else:
-        env = F.from_json("body", REPLY_PAGE_SCHEMA)
         cursor_out, items = env["max_id"], env["data"]
-    return pages.select("capture_id", "fetched_at", F.col(parent_key).alias("parent"), "max_id",
-                        env["ok"].try_cast("int").alias("ok"), env["msg"].alias("msg"),
-                        cursor_out.alias("cursor_out"), items.alias("items"))
+    return parsed.select("capture_id", "fetched_at", "parent", "max_id",
+                         env["ok"].try_cast("int").alias("ok"), env["msg"].alias("msg"),
+                         cursor_out.alias("cursor_out"), items.alias("items"))
 
 
 def comment_elements(captures: DataFrame, level: str) -> DataFrame:
@@ -148,16 +151,25 @@ def classify_responses(captures: DataFrame) -> DataFrame:
     cond = None
     for k in kinds:
         cond = is_kind(k) if cond is None else cond | is_kind(k)
-    caps = request_keys(captures.where(cond))
-    return caps.select("capture_id", "kind", response_label().alias("label")).dropDuplicates(
-        ["capture_id"])
+    caps = with_label(request_keys(captures.where(cond)))
+    return caps.select("capture_id", "kind", "label").dropDuplicates(["capture_id"])
 
 
-def response_label(kind: Column | None = None) -> Column:
-    """Label expression over a keyed capture row (columns kind, status, body, page)."""
+def with_label(df: DataFrame) -> DataFrame:
+    """Add ``label`` to keyed capture rows (kind, status, body, page), parsing each body once."""
+    parsed = df.withColumn("_json", F.try_parse_json("body"))
+    return parsed.withColumn("label", response_label(v=F.col("_json"))).drop("_json")
+
+
+def response_label(kind: Column | None = None, v: Column | None = None) -> Column:
+    """Label expression over a keyed capture row (columns kind, status, body, page).
+
+    ``v`` is the body parsed with ``try_parse_json``; pass an already parsed column (see
+    :func:`with_label`) so the body is parsed once per row.
+    """
     kind = F.col("kind") if kind is None else kind
     body = F.col("body")
-    v = F.try_parse_json(body)
+    v = F.try_parse_json(body) if v is None else v
     is_json = v.isNotNull()
     ok = F.try_variant_get(v, "$.ok", "int")
     msg = F.try_variant_get(v, "$.msg", "string")

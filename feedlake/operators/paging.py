@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.operators.comments import LEVELS, REPLY_PAGE_SCHEMA, ROOT_PAGE_SCHEMA, response_label
+from feedlake.operators.comments import LEVELS, response_label
 from feedlake.session import fresh_path
 from feedlake.sources.captures import is_kind, request_keys
 
@@ -41,16 +41,15 @@ def chain_pages(captures: DataFrame) -> DataFrame:
     """
     nodes = None
     for level, (kind, parent_key) in LEVELS.items():
-        caps = request_keys(captures.where(is_kind(kind)))
-        schema = ROOT_PAGE_SCHEMA if level == "root" else REPLY_PAGE_SCHEMA
-        env = F.from_json("body", schema)
-        cursor_out = env["data"]["max_id"] if level == "root" else env["max_id"]
+        caps = request_keys(captures.where(is_kind(kind))).withColumn("_json", F.try_parse_json("body"))
+        cursor_path = "$.data.max_id" if level == "root" else "$.max_id"
+        cursor_out = F.try_variant_get("_json", cursor_path, "string")
         is_start = F.col("max_id").isNull() if level == "root" else (F.col("max_id") == "0")
         part = caps.select(
             F.lit(level).alias("level"), F.col(parent_key).alias("parent"),
             F.when(is_start, F.lit(START)).otherwise(F.col("max_id")).alias("key"),
             F.col("max_id").alias("cursor_in"),
-            response_label().alias("label"), cursor_out.alias("cursor_out"),
+            response_label(v=F.col("_json")).alias("label"), cursor_out.alias("cursor_out"),
             F.struct((F.col("status") == 200).alias("good"), "fetched_at", "capture_id").alias("rank"))
         nodes = part if nodes is None else nodes.unionByName(part)
     nodes = nodes.where(F.col("parent").isNotNull() & F.col("key").isNotNull())
@@ -126,11 +125,10 @@ def edge_pages(captures: DataFrame) -> DataFrame:
     """First good follow-list JSON page per (uid, friendship, page), labelled, with total_number."""
     caps = request_keys(captures.where(is_kind("edges_json")))
     good = caps.where((F.col("status") == 200) & F.col("body").isNotNull())
-    rows = good.select("uid", "friendship", "page", "capture_id", "attempt", "fetched_at",
-                       "url", "request_body", response_label().alias("label"),
-                       F.when(F.try_parse_json("body").isNotNull(),
-                              F.get_json_object("body", "$.total_number").try_cast("bigint"))
-                       .alias("total_number"))
+    parsed = good.withColumn("_json", F.try_parse_json("body"))
+    rows = parsed.select("uid", "friendship", "page", "capture_id", "attempt", "fetched_at",
+                         "url", "request_body", response_label(v=F.col("_json")).alias("label"),
+                         F.try_variant_get("_json", "$.total_number", "bigint").alias("total_number"))
     order = F.struct("attempt", "fetched_at", "capture_id")
     first = (rows.groupBy("url", "request_body")
              .agg(F.min_by(F.struct("uid", "friendship", "page", "capture_id", "label",

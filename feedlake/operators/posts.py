@@ -14,7 +14,7 @@ from feedlake.functions.picks import keep_first_good, pick_one
 from feedlake.functions.text import (ESCAPED_CRLF, all_matches, first_match, normalize_counts,
                                      null_if_empty, parse_minute, strip_markup, unescape_slashes,
                                      unescape_text)
-from feedlake.operators.comments import response_label
+from feedlake.operators.comments import with_label
 from feedlake.operators.stored import check_window, stored_posts
 from feedlake.sources.captures import good, is_kind, owner_uid, request_keys
 
@@ -103,11 +103,13 @@ def drop_pinned_cards(cards: DataFrame) -> DataFrame:
 def longtext_pages(captures: DataFrame) -> DataFrame:
     """Per mid, the first good long-text page and its ``data.html`` when that is a JSON string."""
     pages = request_keys(good(captures.where(is_kind("longtext"))))
-    v = F.try_parse_json("body")
-    html_type = F.schema_of_variant(F.try_variant_get(v, "$.data.html", "variant"))
-    rows = pages.select("url", "request_body", "attempt", "fetched_at", "capture_id", "mid",
-                        F.when(html_type == "STRING", F.try_variant_get(v, "$.data.html", "string"))
-                        .alias("html"))
+    parsed = pages.select("url", "request_body", "attempt", "fetched_at", "capture_id", "mid",
+                          F.try_variant_get(F.try_parse_json("body"), "$.data.html", "variant")
+                          .alias("_html"))
+    html_type = F.schema_of_variant("_html")
+    rows = parsed.select("url", "request_body", "attempt", "fetched_at", "capture_id", "mid",
+                         F.when(html_type == "STRING", F.try_variant_get("_html", "$", "string"))
+                         .alias("html"))
     rows = keep_first_good(rows)
     return pick_one(rows.where(F.col("mid").isNotNull()).drop("url", "request_body"), ["mid"],
                     ["attempt", "fetched_at", "capture_id"])
@@ -143,8 +145,8 @@ def strip_markup_texts(captures: DataFrame) -> DataFrame:
 
 def ok_longtext_mids(captures: DataFrame) -> DataFrame:
     """mids with at least one long-text capture labelled ok."""
-    caps = request_keys(captures.where(is_kind("longtext")))
-    return caps.where(response_label() == "ok").select("mid").distinct()
+    caps = with_label(request_keys(captures.where(is_kind("longtext"))))
+    return caps.where(F.col("label") == "ok").select("mid").distinct()
 
 
 # ---------------------------------------------------------------------------------------------
