@@ -104,12 +104,12 @@ def longtext_pages(captures: DataFrame) -> DataFrame:
     """Per mid, the first good long-text page and its ``data.html`` when that is a JSON string."""
     pages = request_keys(good(captures.where(is_kind("longtext"))))
     parsed = pages.select("url", "request_body", "attempt", "fetched_at", "capture_id", "mid",
-                          F.try_variant_get(F.try_parse_json("body"), "$.data.html", "variant")
-                          .alias("_html"))
-    html_type = F.schema_of_variant("_html")
+                          F.try_parse_json("body").alias("_json"))
+    html = F.try_variant_get("_json", "$.data.html", "variant")
     rows = parsed.select("url", "request_body", "attempt", "fetched_at", "capture_id", "mid",
-                         F.when(html_type == "STRING", F.try_variant_get("_html", "$", "string"))
-                         .alias("html"))
+                         F.col("_json").isNotNull().alias("parses"),
+                         F.when(F.schema_of_variant(html) == "STRING",
+                                F.try_variant_get("_json", "$.data.html", "string")).alias("html"))
     rows = keep_first_good(rows)
     return pick_one(rows.where(F.col("mid").isNotNull()).drop("url", "request_body"), ["mid"],
                     ["attempt", "fetched_at", "capture_id"])
@@ -139,7 +139,8 @@ def post_links(texts: DataFrame) -> DataFrame:
 
 
 def strip_markup_texts(captures: DataFrame) -> DataFrame:
-    rows = longtext_pages(captures).where(F.col("html").isNotNull())
+    """Plain text of the data.html of every long-text page whose body parses (NULL html, NULL text)."""
+    rows = longtext_pages(captures).where(F.col("parses"))
     return rows.select("mid", strip_markup("html").alias("text"))
 
 

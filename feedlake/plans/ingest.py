@@ -63,6 +63,13 @@ EDGE_SCHEMA = ("friendship string, uid bigint, id bigint, idstr string, name str
                "statuses_count int, favourites_count int, bi_followers_count int, verified boolean, "
                "verified_type int, verified_reason string, mbrank int, status_total_cnt int")
 MISSING_PAGE_SCHEMA = "uid bigint, friendship string, page int"
+STORED_SCHEMAS = {"profiles": PROFILE_SCHEMA, "edges": EDGE_SCHEMA, "posts": POST_SCHEMA,
+                  "comments": COMMENT_SCHEMA}
+
+
+def spark_schema(spark: SparkSession, ddl: str):
+    """The StructType of a DDL column list."""
+    return spark.createDataFrame([], ddl).schema
 
 
 @dataclass
@@ -313,7 +320,11 @@ def legacy_backfill(inputs: Tables, store: Store) -> DataFrame:
     for target, dump, clean, fields in plans:
         conformed = CF.conform(clean(dump), fields, keep=["spider_time"])
         checked = append_run(conformed, store.path, f"backfill_checked/{target}", run_id)
-        append_run(CF.accepted(checked), store.path, f"legacy_{target}", run_id)
+        # Accepted rows join the same stored table the ingests append to, with their snapshot date.
+        schema = spark_schema(store.spark, STORED_SCHEMAS[target])
+        accepted = CF.accepted(checked).select(
+            *[F.col(f.name).cast(f.dataType) for f in schema.fields], "spider_time")
+        append_run(accepted, store.path, target, f"backfill-{run_id}")
         append_run(CF.rejected(checked), store.path, f"rejected/{target}", run_id)
         # One aggregate over the dump rows and the checked rows gives all four counts.
         tagged = (dump.select(F.lit(True).alias("is_read"), F.lit(False).alias("is_rejected"))

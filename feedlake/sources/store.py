@@ -104,7 +104,7 @@ def legacy_csv_scan(spark: SparkSession, path: str, columns: list[str], sep: str
           .option("quote", '"').option("escape", '"').option("multiLine", True)
           .option("encoding", "UTF-8").csv(path))
     nulled = {c: F.when(~F.col(c).isin(NA_TOKENS) & (F.col(c) != ""), F.col(c)) for c in columns}
-    return df.withColumns(nulled).withColumn("source_file", F.col("_metadata.file_path"))
+    return df.withColumns(nulled).withColumn("source_file", local_path(F.col("_metadata.file_path")))
 
 
 def local_path(c):

@@ -66,3 +66,15 @@ def test_backfill_counts_add_up(spark):
     assert out["posts"]["dropped"] == 0
     assert out["profiles"]["read"] == inputs.profile_dump.count()
     assert out["comments"]["read"] == inputs.comment_dump.where(F.lit(True)).count()
+
+
+def test_backfill_rows_join_stored_tables(spark):
+    inputs = Tables(spark, folder("sf0.01"))
+    store = _store(spark)
+    out = {r["target"]: r["appended"] for r in IN.legacy_backfill(inputs, store).collect()}
+    assert store.read("posts", IN.POST_SCHEMA).count() == out["posts"]
+    assert store.read("comments", IN.COMMENT_SCHEMA).count() == out["comments"]
+    # Back-filled posts count as stored for a later ingest of the same window.
+    rows = IN.post_ingest(inputs, store, **WINDOW).collect()
+    stored = {r["mid"] for r in store.read("posts", IN.POST_SCHEMA).collect()}
+    assert len({r["mid"] for r in rows}) == len(rows) and stored

@@ -247,3 +247,16 @@ def test_approx_commenters_on_a_hot_post(spark):
     got = CM.approx_post_commenters(CM.comments_with_authors(caps(spark, pages), "root")).collect()
     assert len(got) == 1 and got[0]["comments"] == 3000
     assert abs(got[0]["commenters"] - 700) / 700 <= 0.05
+
+
+def test_csv_export_starts_with_bom(spark, tmp_path):
+    from feedlake.sources import store as SS
+    df = spark.createDataFrame([("2024-03-04", 'a "q", b', 1.5), ("2024-03-04", None, 2.0)],
+                               "date string, name string, score double")
+    path = str(tmp_path / "export")
+    SS.export_csv(df.repartition(2), path, ["date", "name", "score"])
+    import glob
+    parts = [p for p in glob.glob(path + "/part-*") if open(p, "rb").read()]
+    assert parts and all(open(p, "rb").read().startswith(b"\xef\xbb\xbfdate\t") for p in parts)
+    back = SS.read_export(spark, path, ["date", "name", "score"]).collect()
+    assert sorted((r["name"] or "", r["score"]) for r in back) == [("", "2.0"), ('a "q", b', "1.5")]
