@@ -24,13 +24,14 @@ def keep_first_good(df: DataFrame, element: str | None = None) -> DataFrame:
     earliest fetched_at, then the lowest capture_id. When ``element`` names a position column
     (several rows per capture), one copy of each element survives.
     """
+    # Copies of a capture are identical: collapse them first. The de-duplication aggregates
+    # map-side, so even a capture copied into a third of all rows reaches the window once per task.
+    keys = ["capture_id"] + ([element] if element else [])
+    df = df.dropDuplicates(keys)
     order = F.struct("attempt", "fetched_at", "capture_id")
     by_request = Window.partitionBy(*REQUEST)
     out = df.withColumn("_winner", F.min(order).over(by_request)).where(F.col("_winner") == order)
-    parts = REQUEST + ([element] if element else [])
-    one_copy = Window.partitionBy(*parts).orderBy("capture_id")
-    return (out.withColumn("_copy", F.row_number().over(one_copy))
-            .where(F.col("_copy") == 1).drop("_winner", "_copy"))
+    return out.drop("_winner")
 
 
 def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -88,18 +88,27 @@ def thread_expansion(seed_accounts: DataFrame, post_dump: DataFrame, comment_dum
                      reply_store: DataFrame, start: str, end: str) -> DataFrame:
     """Accounts -> window posts -> stored root comments -> stored replies as one flat view.
 
-    Each level is a left join from the level above, so an account without posts (or a post
-    without comments, a comment without replies) still appears with NULLs below it.
+    An account without posts (or a post without comments, a comment without replies) still
+    appears, with NULLs below it. A viral post can hold a large share of all comments, and a
+    left join cannot split a skewed right side, so each level is an inner join (which adaptive
+    execution splits when skewed) plus an anti join against pre-aggregated distinct keys.
     """
     accounts = seed_uids(seed_accounts)
     posts = posts_in_window(post_dump, accounts, start, end).select("uid", "mid").distinct()
     comments = stored_comment_keys(comment_dump).where(F.col("comment_id").isNotNull()).distinct()
     replies = (reply_store.select(F.col("first_comment_id").alias("comment_id"),
                                   F.col("comment_id").alias("reply_id")).distinct())
-    flat = (accounts.join(posts, "uid", "left")
-            .join(comments, "mid", "left")
-            .join(replies, "comment_id", "left"))
-    return flat.select("uid", "mid", "comment_id", "reply_id").distinct()
+    none = F.lit(None).cast("string")
+    lonely_accounts = accounts.join(posts.select("uid").distinct(), "uid", "left_anti")
+    post_comments = posts.join(comments, "mid")
+    quiet_posts = posts.join(comments.select("mid").distinct(), "mid", "left_anti")
+    with_replies = post_comments.join(replies, "comment_id")
+    no_replies = post_comments.join(replies.select("comment_id").distinct(), "comment_id", "left_anti")
+    return (lonely_accounts.select("uid", none.alias("mid"), none.alias("comment_id"), none.alias("reply_id"))
+            .unionByName(quiet_posts.select("uid", "mid", none.alias("comment_id"), none.alias("reply_id")))
+            .unionByName(no_replies.select("uid", "mid", "comment_id", none.alias("reply_id")))
+            .unionByName(with_replies.select("uid", "mid", "comment_id", "reply_id"))
+            .distinct())
 
 
 def stored_profile_uids(profile_dump: DataFrame) -> DataFrame:
