@@ -232,3 +232,53 @@ SELECT mid, uid, nick AS screen_name, "date" AS created_at, app_source, pictures
        {legacy_count_sql('like_count')} AS like_count, {SNAPSHOT_DATE_SQL} AS spider_time
 FROM post_dump
 """
+
+_TEXT_OR_BLANK = "coalesce({c}, '')"
+_STRICT_TS_SQL = ("coalesce(regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+                  "AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)")
+
+CLEAN_PROFILE_DUMP_SQL = f"""
+SELECT * FROM (
+  SELECT {legacy_count_sql('uid')} AS uid, coalesce(nick, '') AS screen_name,
+         {', '.join(f"coalesce({c}, '') AS {c}" for c in ['authentication_grade', 'location', 'sex', 'sexual_orientation', 'marriage', 'birthday', 'blood_type', 'blog', 'style_domain', 'intro', 'regist_time', 'ip_region', 'authentication', 'company', 'university', 'tags'])},
+         {legacy_count_sql('growth_value')} AS growth_value, {legacy_count_sql('vip_rank')} AS vip_rank,
+         {legacy_count_sql('_c20')} AS follower_num, {legacy_count_sql('_c21')} AS fans_num,
+         {legacy_count_sql('_c22')} AS post_num, {SNAPSHOT_DATE_SQL} AS spider_time
+  FROM profile_dump)
+WHERE uid <> -1
+"""
+
+_EDGE_DIRECTION_SQL = ("CASE WHEN starts_with(regexp_extract(source_file, '[^/]*$'), 'fans-') THEN 'fans' "
+                       "WHEN starts_with(regexp_extract(source_file, '[^/]*$'), 'followers-') THEN 'followers' END")
+
+CLEAN_EDGE_DUMP_SQL = f"""
+SELECT * FROM (
+  SELECT {_EDGE_DIRECTION_SQL} AS friendship,
+         {legacy_count_sql(f"CASE WHEN ({_EDGE_DIRECTION_SQL}) = 'fans' THEN followers_id ELSE fans_id END")} AS uid,
+         {', '.join(f"coalesce({c}, '') AS {c}" for c in ['id', 'idstr', 'name', 'gender', 'location', 'province', 'city', 'description', 'created_at'])},
+         {legacy_count_sql('followers_count')} AS followers_count,
+         coalesce(followers_count_str, '') AS followers_count_str,
+         {', '.join(f"{legacy_count_sql(c)} AS {c}" for c in ['friends_count', 'statuses_count', 'favourites_count', 'bi_followers_count', 'verified', 'verified_type'])},
+         coalesce(verified_reason, '') AS verified_reason,
+         {legacy_count_sql('mbrank')} AS mbrank, {legacy_count_sql('status_total_cnt')} AS status_total_cnt,
+         {SNAPSHOT_DATE_SQL} AS spider_time
+  FROM edge_dump)
+WHERE uid <> -1
+"""
+
+CLEAN_COMMENT_DUMP_SQL = f"""
+SELECT coalesce(mid, '') AS mid, split_part(coalesce(comment_id, ''), '.', 1) AS comment_id,
+       coalesce("date", '') AS created_at, {legacy_count_sql('floor_number')} AS floor_number,
+       coalesce(content, '') AS content, coalesce(source, '') AS source,
+       coalesce(comment_badge, '') AS comment_badge, {legacy_count_sql('reply_count')} AS reply_count,
+       {legacy_count_sql('like_count')} AS like_count, coalesce(uid, '') AS uid,
+       coalesce(nick, '') AS screen_name, coalesce(home_url, '') AS home_url,
+       coalesce(gender, '') AS gender, {legacy_count_sql('weibo_count')} AS weibo_count,
+       coalesce(verified, '') AS verified, {legacy_count_sql('verified_type')} AS verified_type,
+       {legacy_count_sql('verified_type_ext')} AS verified_type_ext,
+       coalesce(verified_reason, '') AS verified_reason, coalesce(description, '') AS description,
+       {', '.join(f"{legacy_count_sql(c)} AS {c}" for c in ['mbtype', 'urank', 'mbrank', 'followers_count', 'fans_count'])},
+       {SNAPSHOT_DATE_SQL} AS spider_time
+FROM comment_dump
+WHERE {_STRICT_TS_SQL.format(c='coalesce("date", \'\')')}
+"""
