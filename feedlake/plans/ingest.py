@@ -63,6 +63,10 @@ EDGE_SCHEMA = ("friendship string, uid bigint, id bigint, idstr string, name str
                "statuses_count int, favourites_count int, bi_followers_count int, verified boolean, "
                "verified_type int, verified_reason string, mbrank int, status_total_cnt int")
 MISSING_PAGE_SCHEMA = "uid bigint, friendship string, page int"
+# Parsed intermediates each stage reads (see feedlake.plans.parsed.Parsed).
+POST_NEEDS = ("cards", "ok_longtext_mids", "texts", "feed_parts", "feed_cutoff", "feed_status")
+COMMENT_NEEDS = ("root_comments", "chains")
+REPLY_NEEDS = ("reply_comments", "chains")
 STORED_SCHEMAS = {"profiles": PROFILE_SCHEMA, "edges": EDGE_SCHEMA, "posts": POST_SCHEMA,
                   "comments": COMMENT_SCHEMA}
 
@@ -177,6 +181,7 @@ def edge_ingest(inputs: Tables, store: Store, cap: int = 2000) -> DataFrame:
 def post_rows(inputs: Tables, store: Store, start: str, end: str, parsed: Parsed | None = None):
     """(new posts, ledger rows, failures) of the feed stage for pending accounts and the window."""
     parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed.prepare(*POST_NEEDS)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "weibo", start, end)
     cards = parsed.window_cards(start, end).join(accounts, "uid", "left_semi")
@@ -238,6 +243,7 @@ def comment_rows(inputs: Tables, store: Store, start: str, end: str, new_posts:
 def comment_ingest(inputs: Tables, store: Store, start: str, end: str,
                    new_posts: DataFrame | None = None, parsed: Parsed | None = None) -> DataFrame:
     parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed.prepare(*(POST_NEEDS if new_posts is None else ()), *COMMENT_NEEDS)
     if new_posts is None:
         new_posts, _, _ = post_rows(inputs, store, start, end, parsed)
     rows, ledger, failures, _ = comment_rows(inputs, store, start, end, new_posts, parsed)
@@ -278,6 +284,7 @@ def reply_ingest(inputs: Tables, store: Store, start: str, end: str,
                  new_posts: DataFrame | None = None, new_comments: DataFrame | None = None,
                  parsed: Parsed | None = None) -> DataFrame:
     parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed.prepare(*(POST_NEEDS if new_posts is None else ()), *COMMENT_NEEDS, *REPLY_NEEDS)
     if new_posts is None:
         new_posts, _, _ = post_rows(inputs, store, start, end, parsed)
     if new_comments is None:
@@ -293,6 +300,7 @@ def window_crawl_run(inputs: Tables, store: Store, start: str, end: str) -> Data
     starts; the later stages take the rows the earlier ones wrote (read back from storage).
     """
     parsed = Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed.prepare(*POST_NEEDS, *COMMENT_NEEDS, *REPLY_NEEDS)
     posts = post_ingest(inputs, store, start, end, parsed)
     comments = comment_ingest(inputs, store, start, end, posts, parsed)
     reply_ingest(inputs, store, start, end, posts, comments, parsed)
