@@ -14,6 +14,7 @@ from feedlake.functions.picks import keep_first_good
 from feedlake.functions.text import (normalize_counts, normalize_counts_legacy, squeeze,
                                      squeeze_industry, squeeze_keep_spaces, squeeze_link,
                                      unescape_text)
+from feedlake.operators import activity as AC
 from feedlake.operators import comments as CM
 from feedlake.operators import conform as CF
 from feedlake.operators import coverage as CV
@@ -468,3 +469,14 @@ def csv_export(spark, folder, path=None):
     path = path or fresh_path(spark, "rankings-export")
     SS.export_csv(_t(spark, folder).board_history, path, EXPORT_COLUMNS)
     return SS.read_export(spark, path, EXPORT_COLUMNS)
+
+
+# --- reports over the stored tables -----------------------------------------------------------
+
+def account_activity(spark, folder):
+    t = _t(spark, folder)
+    return AC.account_activity(t.post_dump, t.comment_dump)
+
+
+def edge_reciprocity(spark, folder):
+    return AC.edge_reciprocity(_t(spark, folder).edge_dump)
