@@ -50,7 +50,7 @@ def edge_reciprocity(edge_dump: DataFrame) -> DataFrame:
         F.count_if(F.col("is_fan") & F.col("is_followed")).alias("mutual"))
 
 
-# Reference SQL (DuckDB) for the two reports.
+# DuckDB SQL stating what the two reports return.
 ACCOUNT_ACTIVITY_SQL = """
 WITH posts AS (
   SELECT mid, any_value(uid) AS uid, any_value(day) AS day FROM (

@@ -148,7 +148,7 @@ def count_texts(df: DataFrame, columns, keep_null: bool) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the cleaning queries return.
+# DuckDB SQL stating what the cleaning queries return.
 
 _NUM_SQL = "(\\d+(\\.\\d*)?|\\.\\d+)"
 

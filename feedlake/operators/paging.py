@@ -1,6 +1,6 @@
 """Order-dependent paging rules: comment cursor chains, follow-list page caps, missing pages.
 
-The crawler walked these page by page. Here each rule is a table job: cursor chains are resolved
+Each rule depends on page order; here each is a table job: cursor chains are resolved
 by pointer jumping (each round doubles the distance every page has looked ahead, so a chain of n
 pages needs about log2(n) join rounds, whatever the length of the hottest thread), and page caps
 are running aggregates over one account's few pages.

@@ -1,7 +1,7 @@
 """Queries over stored tables: window selections, resumption sets and progress.
 
-These are the reference crawler's "what is already done" checks, expressed as semi/anti joins and
-grouped counts instead of per-account SQL round trips.
+They answer "what is already done" questions with semi/anti joins and grouped counts over whole
+tables instead of per-account lookups.
 """
 
 from __future__ import annotations
@@ -177,7 +177,7 @@ def table_scan(board_history: DataFrame, date: str, period_type: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the input tables as views) stating what the queries above return.
+# DuckDB SQL (over the input tables as views) stating what the queries above return.
 # Parameters are ${name} placeholders (string.Template).
 
 # Stored post day: 'yyyy-MM-dd HH:mm' or 'yyyy-MM-dd HH:mm:ss' text as a timestamp.

@@ -162,7 +162,7 @@ def first_good_capture(captures: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the capture scan and the first-good pick.
+# DuckDB SQL stating what the capture scan and the first-good pick return.
 
 
 def _param_sql(text: str, key: str) -> str:

@@ -61,8 +61,8 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
-def assert_same_rows(spark_rows, reference_rows):
-    got, want = normalized(spark_rows), normalized(reference_rows)
+def assert_same_rows(spark_rows, expected_rows):
+    got, want = normalized(spark_rows), normalized(expected_rows)
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
