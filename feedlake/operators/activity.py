@@ -27,12 +27,18 @@ def account_activity(post_dump: DataFrame, comment_dump: DataFrame) -> DataFrame
                                     read_int_id("uid").alias("commenter"))
                 .where(F.col("mid").isNotNull() & F.col("comment_id").isNotNull())
                 .dropDuplicates(["mid", "comment_id"]))
-    per_post = (posts.join(comments, "mid", "left")
-                .groupBy("uid", "day")
-                .agg(F.countDistinct("mid").alias("posts"),
-                     F.count("comment_id").alias("comments"),
-                     F.countDistinct("commenter").alias("commenters")))
-    return per_post.select("uid", "day", "posts", "comments", "commenters")
+    # Inner join (a skewed post is split by adaptive execution) plus posts without comments,
+    # rather than a left join whose skewed right side could not be split.
+    commented = posts.join(comments, "mid")
+    quiet = posts.join(comments.select("mid").distinct(), "mid", "left_anti").select(
+        "uid", "day", "mid", F.lit(None).cast("string").alias("comment_id"),
+        F.lit(None).cast("bigint").alias("commenter"))
+    rows = commented.select("uid", "day", "mid", "comment_id", "commenter").unionByName(quiet)
+    per_day = (rows.groupBy("uid", "day")
+               .agg(F.countDistinct("mid").alias("posts"),
+                    F.count("comment_id").alias("comments"),
+                    F.countDistinct("commenter").alias("commenters")))
+    return per_day.select("uid", "day", "posts", "comments", "commenters")
 
 
 def edge_reciprocity(edge_dump: DataFrame) -> DataFrame:
