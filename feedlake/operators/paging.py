@@ -18,7 +18,7 @@ from feedlake.sources.captures import is_kind, request_keys
 # A chain longer than 2**MAX_ROUNDS pages cannot exist; pages still unresolved then sit on a loop.
 MAX_ROUNDS = 48
 # Pointer jumps per written round: each jump doubles the look-ahead, each written round is one job.
-JUMPS_PER_ROUND = 2
+JUMPS_PER_ROUND = 3
 START = "\u0000start"
 EDGE_PAGE_SIZE = 20
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.picks import pick_one
 from feedlake.functions.text import clean_id, parse_minute_or_second, read_int_id
-from feedlake.operators import comments as CM
 from feedlake.operators import conform as CF
 from feedlake.operators import coverage as CV
 from feedlake.operators import edges as ED

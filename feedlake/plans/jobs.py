@@ -7,7 +7,7 @@ select a window or a ranking period have defaults for a quick look and can be pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.picks import keep_first_good
@@ -324,11 +324,11 @@ def new_posts(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
 # --- profiles -------------------------------------------------------------------------------
 
 def page_config(spark, folder):
-    return PF.page_config(PF.home_pages(_t(spark, folder).captures))
+    return PF.page_config(PF.home_pages(_t(spark, folder).captures, counters=False))
 
 
 def account_grade(spark, folder):
-    return PF.account_grade(PF.home_pages(_t(spark, folder).captures))
+    return PF.account_grade(PF.home_pages(_t(spark, folder).captures, counters=False))
 
 
 def org_profiles(spark, folder):
