@@ -245,3 +245,159 @@ def approx_post_commenters(root_with_authors: DataFrame, relative_error: float =
     return (root_with_authors.groupBy(F.col("parent").alias("mid"))
             .agg(F.approx_count_distinct("uid", rsd=relative_error).cast("double").alias("commenters"),
                  F.count("*").alias("comments")))
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB SQL stating what the comment extractors return.
+
+
+def _count_sql(c: str) -> str:
+    t = f"regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\+$', '')"
+    num = "(\\d+(\\.\\d*)?|\\.\\d+)"
+    unit = (f"CAST(trunc(CAST(regexp_extract({t}, '^{num}', 1) AS DOUBLE) * "
+            f"CASE right({t}, 1) WHEN '千' THEN 1000 WHEN '万' THEN 10000 ELSE 100000000 END) AS BIGINT)")
+    return (f"CASE WHEN {t} = '' THEN 0 WHEN regexp_full_match({t}, '\\d+') THEN try_cast({t} AS BIGINT) "
+            f"WHEN regexp_full_match({t}, '{num}') THEN CAST(round(CAST({t} AS DECIMAL(38,10)), 0) AS BIGINT) "
+            f"WHEN regexp_full_match({t}, '{num}[千万亿]') THEN {unit} END")
+
+
+def _falsy_zero_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} = 'false' THEN 0 ELSE {_count_sql(c)} END"
+
+
+_API_TIME_SQL = (
+    "CASE WHEN regexp_full_match(t, '\\S+ [A-Z][a-z]{2} \\d{1,2} \\d{2}:\\d{2}:\\d{2} [+-]\\d{4} \\d{4}') "
+    "THEN try_strptime(regexp_replace(t, '^\\S+ (\\S+ \\d+ \\d+:\\d+:\\d+) [+-]\\d{4} (\\d{4})$', '\\1 \\2'), "
+    "'%b %d %H:%M:%S %Y') END")
+_STRIP_SQL = ("concat(array_to_string(regexp_extract_all(x, 'alt=\"(.*?)\"', 1), ''), "
+              "regexp_replace(replace(regexp_replace(x, '<[^>]+>', '', 'g'), '☞', '<'), '<[^>]+>', '', 'g'))")
+
+
+def _elements_sql(path_re: str, parent_key: str, items_path: str) -> str:
+    q = "regexp_extract(url, '^[^?#]*\\?([^#]*)', 1)"
+    parent = (f"CASE WHEN regexp_matches({q}, '(^|&){parent_key}=') "
+              f"THEN regexp_extract({q}, '(^|&){parent_key}=([^&]*)', 2) END")
+    return f"""
+WITH c AS (SELECT DISTINCT ON (capture_id) * FROM captures),
+pages AS (
+  SELECT capture_id, fetched_at, {parent} AS parent, body FROM c
+  WHERE regexp_matches(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1), '{path_re}')
+    AND status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND try_cast(json_extract_string(body, '$.ok') AS INTEGER) = 1
+    AND json_type(json_extract(body, '{items_path}')) = 'ARRAY'),
+items AS (
+  SELECT capture_id, fetched_at, parent, pos,
+         json_extract(body, '{items_path}[' || pos || ']') AS e
+  FROM pages, range(CAST(json_array_length(json_extract(body, '{items_path}')) AS BIGINT)) AS r(pos)),
+fields AS (
+  SELECT *, json_extract_string(e, '$.id') AS comment_id,
+         json_extract_string(e, '$.created_at') AS t, json_extract_string(e, '$.text') AS x,
+         json_extract_string(e, '$.like_count') AS lk,
+         json_extract_string(e, '$.user.follow_count') AS fo,
+         json_extract_string(e, '$.user.followers_count') AS fa
+  FROM items),
+picked AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parent, comment_id
+                                              ORDER BY fetched_at, capture_id, pos) AS rn
+                 FROM fields WHERE comment_id IS NOT NULL) WHERE rn = 1)
+"""
+
+
+def _comment_select_sql(parent_name: str) -> str:
+    return f"""
+SELECT parent AS {parent_name}, comment_id, {_API_TIME_SQL} AS created_at,
+       try_cast(json_extract_string(e, '$.floor_number') AS INTEGER) AS floor_number,
+       {_STRIP_SQL} AS content, json_extract_string(e, '$.source') AS source,
+       json_extract_string(e, '$.comment_badge[0].name') AS comment_badge,
+       {_count_sql("json_extract_string(e, '$.total_number')")} AS reply_count,
+       {_falsy_zero_sql('lk')} AS like_count
+FROM picked
+"""
+
+
+def _authors_select_sql(level: str) -> str:
+    u = "json_extract_string(e, '$.user.{}')"
+    return f"""
+SELECT '{level}' AS level, parent, comment_id, try_cast({u.format('id')} AS BIGINT) AS uid,
+       {u.format('screen_name')} AS screen_name, {u.format('profile_url')} AS home_url,
+       {u.format('gender')} AS gender, try_cast({u.format('statuses_count')} AS BIGINT) AS weibo_count,
+       try_cast({u.format('verified')} AS BOOLEAN) AS verified,
+       try_cast({u.format('verified_type')} AS INTEGER) AS verified_type,
+       try_cast({u.format('verified_type_ext')} AS INTEGER) AS verified_type_ext,
+       {u.format('verified_reason')} AS verified_reason, {u.format('description')} AS description,
+       try_cast({u.format('mbtype')} AS INTEGER) AS mbtype, try_cast({u.format('urank')} AS INTEGER) AS urank,
+       try_cast({u.format('mbrank')} AS INTEGER) AS mbrank,
+       {_falsy_zero_sql('fo')} AS followers_count, {_falsy_zero_sql('fa')} AS fans_count
+FROM picked
+"""
+
+
+_ROOT_ELEMENTS = _elements_sql("^/comments/hotflow$", "mid", "$.data.data")
+_REPLY_ELEMENTS = _elements_sql("^/comments/hotFlowChild$", "cid", "$.data")
+
+ROOT_COMMENTS_SQL = _ROOT_ELEMENTS + _comment_select_sql("mid")
+REPLY_COMMENTS_SQL = _REPLY_ELEMENTS + _comment_select_sql("first_comment_id")
+COMMENT_AUTHORS_SQL = (f"SELECT * FROM ({_ROOT_ELEMENTS + _authors_select_sql('root')}) "
+                       f"UNION ALL SELECT * FROM ({_REPLY_ELEMENTS + _authors_select_sql('reply')})")
+
+_PATH_SQL = "regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1)"
+_QUERY_SQL = "regexp_extract(url, '^[^?#]*\\?([^#]*)', 1)"
+
+CLASSIFY_RESPONSES_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (capture_id) * FROM captures),
+k AS (
+  SELECT capture_id, status, body,
+         CASE WHEN regexp_matches({_PATH_SQL}, '^/comments/hotflow$') THEN 'comments'
+              WHEN regexp_matches({_PATH_SQL}, '^/comments/hotFlowChild$') THEN 'replies'
+              WHEN regexp_matches({_PATH_SQL}, '^/ajax/friendships/friends$') THEN 'edges_json'
+              WHEN regexp_matches({_PATH_SQL}, '^/p/aj/mblog/getlongtext$') THEN 'longtext' END AS kind,
+         CASE WHEN regexp_matches({_QUERY_SQL}, '(^|&)page=')
+              THEN try_cast(regexp_extract({_QUERY_SQL}, '(^|&)page=([^&]*)', 2) AS INTEGER) END AS page,
+         coalesce(json_valid(body), false) AS is_json
+  FROM c),
+j AS (
+  SELECT *, CASE WHEN is_json THEN try_cast(json_extract_string(body, '$.ok') AS INTEGER) END AS ok,
+         CASE WHEN is_json THEN json_extract_string(body, '$.msg') END AS msg,
+         CASE WHEN is_json THEN json_extract(body, '$.users') END AS users,
+         CASE WHEN is_json THEN json_type(json_extract(body, '$.data.html')) END AS html_type
+  FROM k WHERE kind IS NOT NULL)
+SELECT capture_id, kind,
+  CASE WHEN status IS DISTINCT FROM 200 OR body IS NULL THEN 'error'
+       WHEN kind = 'comments' THEN CASE WHEN NOT is_json OR coalesce(ok, 1) = 0 THEN 'error' ELSE 'ok' END
+       WHEN kind = 'replies' THEN CASE WHEN is_json AND ok = 0 AND coalesce(msg, '') = '暂无数据' THEN 'end'
+                                       WHEN NOT is_json OR ok = 0 THEN 'error' ELSE 'ok' END
+       WHEN kind = 'edges_json' THEN CASE WHEN NOT is_json AND page = 1 AND contains(body, '200 OK') THEN 'end'
+                                          WHEN NOT is_json THEN 'error'
+                                          WHEN users IS NULL OR json_type(users) <> 'ARRAY'
+                                               OR json_array_length(users) = 0 THEN 'error'
+                                          ELSE 'ok' END
+       ELSE CASE WHEN is_json AND coalesce(html_type, '') = 'VARCHAR' THEN 'ok' ELSE 'error' END
+  END AS label
+FROM j
+"""
+
+# Stored comment keys: trimmed, cut at the first '.'.
+_STORED_ROOT_SQL = ("SELECT DISTINCT trim(split_part(trim(mid), '.', 1)) AS mid, "
+                    "trim(split_part(trim(comment_id), '.', 1)) AS comment_id FROM comment_dump")
+
+NEW_COMMENTS_SQL = f"""
+SELECT 'root' AS level, r.mid AS parent, r.comment_id FROM ({ROOT_COMMENTS_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM ({_STORED_ROOT_SQL}) s WHERE s.mid = r.mid AND s.comment_id = r.comment_id)
+UNION ALL
+SELECT 'reply' AS level, r.first_comment_id AS parent, r.comment_id FROM ({REPLY_COMMENTS_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM reply_store s
+                  WHERE s.first_comment_id = r.first_comment_id AND s.comment_id = r.comment_id)
+"""
+
+NORMALIZE_API_TIMES_SQL = f"""
+WITH pages AS (
+  SELECT body, CASE WHEN regexp_matches({_PATH_SQL}, '^/comments/hotflow$') THEN '$.data.data'
+                    ELSE '$.data' END AS items
+  FROM captures
+  WHERE (regexp_matches({_PATH_SQL}, '^/comments/hotflow$') OR regexp_matches({_PATH_SQL}, '^/comments/hotFlowChild$'))
+    AND status = 200 AND body IS NOT NULL AND json_valid(body)),
+arrays AS (SELECT json_extract(body, items) AS a FROM pages WHERE json_type(json_extract(body, items)) = 'ARRAY'),
+raws AS (SELECT DISTINCT json_extract_string(a, '$[' || pos || '].created_at') AS t
+         FROM arrays, range(CAST(json_array_length(a) AS BIGINT)) AS r(pos))
+SELECT t AS raw, {_API_TIME_SQL} AS created_at FROM raws WHERE t IS NOT NULL
+"""

@@ -258,3 +258,9 @@ SELECT stage, done, total,
        CASE WHEN total > 0 THEN round(100.0 * done / total, 2) END AS percent
 FROM counts
 """
+
+
+def comments_of_window_posts_sql(root_comments_sql: str) -> str:
+    """DuckDB SQL: landed root comments under the window posts of seed accounts."""
+    return (f"SELECT DISTINCT r.mid, r.comment_id FROM ({root_comments_sql}) r "
+            f"WHERE r.mid IN (SELECT mid FROM ({POSTS_IN_WINDOW_SQL}))")
