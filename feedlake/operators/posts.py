@@ -269,3 +269,72 @@ def new_posts(captures: DataFrame, post_dump: DataFrame, start: str, end: str) -
               .where(F.to_date("created_at").between(F.lit(s), F.lit(e)) & F.col("mid").isNotNull())
               .select("uid", "mid"))
     return cards.select("capture_id", "position", "uid", "mid").join(stored, ["uid", "mid"], "left_anti")
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB SQL stating what the long-text and card queries return.
+
+_FIRST_GOOD_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url, request_body
+                                            ORDER BY attempt, fetched_at, capture_id) AS rn
+               FROM captures WHERE status = 200 AND body IS NOT NULL) WHERE rn = 1
+"""
+_PATH = "regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1)"
+_QS = "regexp_extract(url, '^[^?#]*\\?([^#]*)', 1)"
+
+
+def _param(key: str) -> str:
+    return f"CASE WHEN regexp_matches({_QS}, '(^|&){key}=') THEN regexp_extract({_QS}, '(^|&){key}=([^&]*)', 2) END"
+
+
+_STRIP = ("CASE WHEN {x} IS NOT NULL THEN concat(array_to_string(regexp_extract_all({x}, 'alt=\"(.*?)\"', 1), ''), "
+          "regexp_replace(replace(regexp_replace({x}, '<[^>]+>', '', 'g'), '☞', '<'), '<[^>]+>', '', 'g')) END")
+
+LONGTEXT_SQL = f"""
+WITH fg AS ({_FIRST_GOOD_SQL}),
+pages AS (
+  SELECT {_param('mid')} AS mid, attempt, fetched_at, capture_id, coalesce(json_valid(body), false) AS parses,
+         CASE WHEN json_valid(body) AND json_type(json_extract(body, '$.data.html')) = 'VARCHAR'
+              THEN json_extract_string(body, '$.data.html') END AS html
+  FROM fg WHERE regexp_matches({_PATH}, '^/p/aj/mblog/getlongtext$')),
+lt AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY attempt, fetched_at, capture_id) AS k
+                      FROM pages WHERE mid IS NOT NULL) WHERE k = 1),
+texts AS (SELECT mid, html, nullif({_STRIP.format(x="replace(replace(html, ' ', ''), '\\r\\n', '')")}, '') AS content
+          FROM lt WHERE html IS NOT NULL)
+"""
+
+STRIP_MARKUP_SQL = LONGTEXT_SQL + f"SELECT mid, {_STRIP.format(x='html')} AS text FROM lt WHERE parses"
+POST_BODIES_SQL = LONGTEXT_SQL + "SELECT mid, content FROM texts"
+POST_TOPICS_SQL = LONGTEXT_SQL + """
+SELECT mid, CASE WHEN len(regexp_extract_all(content, '(#.*?#)', 1)) > 0
+                 THEN regexp_extract_all(content, '(#.*?#)', 1) END AS content_topics
+FROM texts
+"""
+POST_LINKS_SQL = LONGTEXT_SQL + """
+SELECT mid, CASE WHEN len(regexp_extract_all(html, '<a\\b[^>]*?\\bhref="([^"]*)"[^>]*><i\\b', 1)) > 0
+                 THEN list_transform(regexp_extract_all(html, '<a\\b[^>]*?\\bhref="([^"]*)"[^>]*><i\\b', 1),
+                                     lambda x: replace(x, '\\/', '/')) END AS urls
+FROM texts
+"""
+
+FEED_CARDS_SQL = f"""
+WITH fg AS ({_FIRST_GOOD_SQL}),
+pages AS (
+  SELECT capture_id,
+         CASE WHEN regexp_matches({_PATH}, '^/p/[^/]+/home$') THEN regexp_extract({_PATH}, '^/p/([^/]+)/', 1)
+              ELSE {_param('id')} END AS page_id,
+         {_param('start_time')} AS start_time, {_param('end_time')} AS end_time,
+         try_cast({_param('page')} AS INTEGER) AS page,
+         CASE WHEN regexp_matches({_PATH}, '^/p/[^/]+/home$') THEN 0
+              ELSE try_cast({_param('pagebar')} AS INTEGER) + 1 END AS part,
+         regexp_extract_all(body, '<div action-data=\\\\"cur_visible=0\\\\"   (.*?)<div node-type=\\\\"feed_list_repeat\\\\"', 1, 's') AS cards
+  FROM fg WHERE regexp_matches({_PATH}, '^/p/[^/]+/home$') OR regexp_matches({_PATH}, '^/p/aj/v6/mblog/mbloglist$'))
+SELECT capture_id, page_id, start_time, end_time, page, part, CAST(position AS INTEGER) AS position, card
+FROM (SELECT *, unnest(cards) AS card, unnest(range(len(cards))) AS position FROM pages)
+"""
+
+DROP_PINNED_CARDS_SQL = f"""
+SELECT capture_id, position, regexp_extract(card, 'mid=\\\\"(.*?)\\\\"', 1, 's') AS mid
+FROM ({FEED_CARDS_SQL})
+WHERE NOT contains(card, 'feedtype=\\"top\\"') AND regexp_matches(card, 'mid=\\\\"(.*?)\\\\"', 's')
+"""
