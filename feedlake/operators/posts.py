@@ -338,3 +338,60 @@ SELECT capture_id, position, regexp_extract(card, 'mid=\\\\"(.*?)\\\\"', 1, 's')
 FROM ({FEED_CARDS_SQL})
 WHERE NOT contains(card, 'feedtype=\\"top\\"') AND regexp_matches(card, 'mid=\\\\"(.*?)\\\\"', 's')
 """
+
+
+def _first_sql(text: str, pattern: str, group: int = 1) -> str:
+    return f"CASE WHEN regexp_matches({text}, '{pattern}', 's') THEN regexp_extract({text}, '{pattern}', {group}, 's') END"
+
+
+def _unescape_sql(x: str) -> str:
+    wrapped = f"'[\"' || {x} || '\"]'"
+    return f"CASE WHEN {x} IS NULL THEN NULL WHEN json_valid({wrapped}) THEN json_extract_string({wrapped}, '$[0]') ELSE {x} END"
+
+
+def _count_sql(c: str) -> str:
+    t = f"regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\+$', '')"
+    num = "(\\d+(\\.\\d*)?|\\.\\d+)"
+    unit = (f"CAST(trunc(CAST(regexp_extract({t}, '^{num}', 1) AS DOUBLE) * "
+            f"CASE right({t}, 1) WHEN '千' THEN 1000 WHEN '万' THEN 10000 ELSE 100000000 END) AS BIGINT)")
+    return (f"CASE WHEN {t} = '' THEN 0 WHEN regexp_full_match({t}, '\\d+') THEN try_cast({t} AS BIGINT) "
+            f"WHEN regexp_full_match({t}, '{num}') THEN CAST(round(CAST({t} AS DECIMAL(38,10)), 0) AS BIGINT) "
+            f"WHEN regexp_full_match({t}, '{num}[千万亿]') THEN {unit} END")
+
+
+_COUNT_EM_SQL = '<em\\b[^>]*>(\\d+(?:\\.\\d+)?[千万亿]?\\+?)<\\\\/em>'
+
+
+def _segment_sql(start: str, end: str | None) -> str:
+    seg = (_first_sql("card", start + "(.*?)" + end) if end else _first_sql("card", start + "(.*)$"))
+    return f"coalesce({_count_sql(_first_sql(seg, _COUNT_EM_SQL))}, 0)"
+
+
+_CARD_FIELDS_SQL = f"""
+SELECT capture_id, position, page_id,
+  {_first_sql('card', 'mid=\\\\"(.*?)\\\\"')} AS mid,
+  try_cast(CASE WHEN regexp_full_match(page_id, '\\d{{7,}}') THEN substr(page_id, 7) END AS BIGINT) AS uid,
+  {_unescape_sql(_first_sql('card', 'nick-name=\\\\"(.*?)\\\\"'))} AS screen_name,
+  CASE WHEN regexp_full_match(ts, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}') THEN try_strptime(ts, '%Y-%m-%d %H:%M') END AS created_at,
+  {_unescape_sql(_first_sql('card', 'app_source.*?>(.*?)<\\\\/a>'))} AS app_source,
+  list_transform(regexp_extract_all(card, '<img\\b[^>]*?\\bsrc=\\\\"(.*?)\\\\"', 1, 's'),
+                 lambda x: replace(x, '\\/', '/')) AS pics,
+  {_segment_sql('node-type=\\\\"forward_btn_text\\\\"', 'comment_btn_text')} AS forward_count,
+  {_segment_sql('node-type=\\\\"comment_btn_text\\\\"', 'like_status')} AS comment_count,
+  {_segment_sql('node-type=\\\\"like_status\\\\"', None)} AS like_count
+FROM (SELECT *, {_first_sql('card', 'WB_from S_txt2.*?title=\\\\"(.*?)\\\\"')} AS ts FROM ({FEED_CARDS_SQL}))
+"""
+
+POST_HEADERS_SQL = f"""
+SELECT capture_id, position, mid, uid, screen_name, created_at, app_source FROM ({_CARD_FIELDS_SQL})
+"""
+POST_PICTURES_SQL = f"""
+SELECT capture_id, position, CASE WHEN len(pics) >= 2 THEN pics[2:] END AS pictures FROM ({_CARD_FIELDS_SQL})
+"""
+POST_ENGAGEMENT_SQL = f"""
+SELECT capture_id, position, forward_count, comment_count, like_count FROM ({_CARD_FIELDS_SQL})
+"""
+UNESCAPE_TEXT_SQL = f"""
+SELECT DISTINCT raw, {_unescape_sql('raw')} AS text
+FROM (SELECT unnest(regexp_extract_all(card, 'nick-name=\\\\"(.*?)\\\\"', 1, 's')) AS raw FROM ({FEED_CARDS_SQL}))
+"""
