@@ -401,3 +401,34 @@ raws AS (SELECT DISTINCT json_extract_string(a, '$[' || pos || '].created_at') A
          FROM arrays, range(CAST(json_array_length(a) AS BIGINT)) AS r(pos))
 SELECT t AS raw, {_API_TIME_SQL} AS created_at FROM raws WHERE t IS NOT NULL
 """
+
+
+def stored_comment_pages_sql() -> str:
+    """DuckDB SQL: first and last ids of every non-empty ok page, and whether both are stored."""
+    pages = []
+    for level, path, key, items in (("root", "^/comments/hotflow$", "mid", "$.data.data"),
+                                    ("reply", "^/comments/hotFlowChild$", "cid", "$.data")):
+        parent = (f"CASE WHEN regexp_matches({_QUERY_SQL}, '(^|&){key}=') "
+                  f"THEN regexp_extract({_QUERY_SQL}, '(^|&){key}=([^&]*)', 2) END")
+        pages.append(f"""
+  SELECT DISTINCT capture_id, '{level}' AS level, {parent} AS parent,
+         json_extract_string(body, '{items}[0].id') AS first_id,
+         json_extract_string(body, '{items}[' || (json_array_length(json_extract(body, '{items}')) - 1) || '].id') AS last_id
+  FROM captures
+  WHERE regexp_matches({_PATH_SQL}, '{path}') AND status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND try_cast(json_extract_string(body, '$.ok') AS INTEGER) = 1
+    AND json_type(json_extract(body, '{items}')) = 'ARRAY'
+    AND json_array_length(json_extract(body, '{items}')) > 0""")
+    return f"""
+WITH pages AS ({' UNION ALL '.join(pages)}),
+stored AS (SELECT 'root' AS level, mid AS parent, comment_id FROM ({_STORED_ROOT_SQL})
+           UNION SELECT 'reply', first_comment_id, comment_id FROM reply_store)
+SELECT capture_id, level, parent, first_id, last_id,
+       EXISTS (SELECT 1 FROM stored s WHERE s.level = p.level AND s.parent = p.parent AND s.comment_id = p.first_id)
+       AND EXISTS (SELECT 1 FROM stored s WHERE s.level = p.level AND s.parent = p.parent AND s.comment_id = p.last_id)
+       AS skip
+FROM pages p
+"""
+
+
+STORED_COMMENT_PAGES_SQL = stored_comment_pages_sql()

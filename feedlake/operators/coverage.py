@@ -154,3 +154,15 @@ def failed_accounts(captures: DataFrame, seed_accounts: DataFrame, post_dump: Da
                .unionByName(comment_reasons(cards, accounts, chains))
                .unionByName(reply_reasons(cards, accounts, root, chains)))
     return collect_reasons(reasons)
+
+
+def completion_ledger_sql(chain_sql: str, posts_sql: str, pending_sql: str) -> str:
+    """DuckDB SQL: pending accounts whose every window post has a complete root cursor chain."""
+    return f"""
+WITH chain AS ({chain_sql}), posts AS ({posts_sql}), pending AS ({pending_sql})
+SELECT DATE '${{start}}' AS start_date, DATE '${{end}}' AS end_date, 'first_comment' AS info_type, p.uid
+FROM pending p
+WHERE NOT EXISTS (
+  SELECT 1 FROM posts x LEFT JOIN chain c ON c.level = 'root' AND c.parent = x.mid
+  WHERE x.uid = p.uid AND NOT coalesce(c.complete, false))
+"""

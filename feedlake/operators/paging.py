@@ -166,3 +166,62 @@ def missing_edge_pages(quota: DataFrame) -> DataFrame:
     short = quota.where(F.col("stored") < F.col("target"))
     return short.select("uid", "friendship",
                         F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("page"))
+
+
+# DuckDB SQL stating the cursor chains: a recursive walk from each parent's page-1 request.
+_PATH_SQL = "regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1)"
+_QS_SQL = "regexp_extract(url, '^[^?#]*\\?([^#]*)', 1)"
+
+
+def _param_sql(key: str) -> str:
+    return (f"CASE WHEN regexp_matches({_QS_SQL}, '(^|&){key}=') "
+            f"THEN regexp_extract({_QS_SQL}, '(^|&){key}=([^&]*)', 2) END")
+
+
+COMMENT_CURSOR_CHAIN_SQL = f"""
+WITH RECURSIVE caps AS (
+  SELECT CASE WHEN regexp_matches({_PATH_SQL}, '^/comments/hotflow$') THEN 'root' ELSE 'reply' END AS level,
+         CASE WHEN regexp_matches({_PATH_SQL}, '^/comments/hotflow$') THEN {_param_sql('mid')}
+              ELSE {_param_sql('cid')} END AS parent,
+         {_param_sql('max_id')} AS cursor_in, status, body, fetched_at, capture_id,
+         coalesce(json_valid(body), false) AS is_json
+  FROM captures
+  WHERE regexp_matches({_PATH_SQL}, '^/comments/hotflow$') OR regexp_matches({_PATH_SQL}, '^/comments/hotFlowChild$')),
+keyed AS (
+  SELECT *, CASE WHEN (level = 'root' AND cursor_in IS NULL) OR (level = 'reply' AND cursor_in = '0')
+                 THEN '<start>' ELSE cursor_in END AS key,
+         CASE WHEN is_json THEN try_cast(json_extract_string(body, '$.ok') AS INTEGER) END AS ok,
+         CASE WHEN is_json THEN json_extract_string(body, '$.msg') END AS msg,
+         CASE WHEN is_json THEN json_extract_string(body, CASE WHEN level = 'root' THEN '$.data.max_id'
+                                                              ELSE '$.max_id' END) END AS cursor_out
+  FROM caps),
+nodes AS (
+  SELECT level, parent, key, cursor_in, cursor_out,
+         CASE WHEN status IS DISTINCT FROM 200 OR body IS NULL THEN 'error'
+              WHEN level = 'root' THEN CASE WHEN NOT is_json OR coalesce(ok, 1) = 0 THEN 'error' ELSE 'ok' END
+              WHEN is_json AND ok = 0 AND coalesce(msg, '') = '暂无数据' THEN 'end'
+              WHEN NOT is_json OR ok = 0 THEN 'error' ELSE 'ok' END AS label
+  FROM (SELECT *, row_number() OVER (PARTITION BY level, parent, key
+                                     ORDER BY (status = 200) DESC NULLS LAST, fetched_at DESC, capture_id DESC) AS rn
+        FROM keyed WHERE parent IS NOT NULL AND key IS NOT NULL)
+  WHERE rn = 1),
+steps AS (
+  SELECT *, CASE WHEN label = 'ok' THEN 1 ELSE 0 END AS okc,
+         CASE WHEN label = 'end' THEN 'complete' WHEN label = 'error' THEN 'error'
+              WHEN cursor_out = '0' THEN 'complete' WHEN cursor_out IS NULL THEN 'error'
+              ELSE 'continue' END AS state
+  FROM nodes),
+walk(level, parent, depth, pages, state, nxt, stop_cursor) AS (
+  SELECT level, parent, 1, okc, state, cursor_out, CASE WHEN label = 'error' THEN cursor_in END
+  FROM steps WHERE key = '<start>'
+  UNION ALL
+  SELECT w.level, w.parent, w.depth + 1, w.pages + s.okc, s.state, s.cursor_out,
+         CASE WHEN s.label = 'error' THEN s.cursor_in END
+  FROM walk w JOIN steps s ON s.level = w.level AND s.parent = w.parent AND s.key = w.nxt
+  WHERE w.state = 'continue' AND w.depth < 100000),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY level, parent ORDER BY depth DESC) AS r
+                        FROM walk) WHERE r = 1)
+SELECT level, parent, CAST(pages AS BIGINT) AS pages, state = 'complete' AS complete,
+       CASE WHEN state = 'complete' THEN NULL WHEN state = 'continue' THEN nxt ELSE stop_cursor END AS next_cursor
+FROM last
+"""
