@@ -104,13 +104,25 @@ def comment_elements(captures: DataFrame, level: str) -> DataFrame:
                        *[v.alias(k) for k, v in element_columns(F.col("e")).items()])
 
 
-def comments_with_authors(captures: DataFrame, level: str) -> DataFrame:
-    """One row per (parent, comment_id): the element from the earliest fetch, then lowest id."""
+def comments_with_authors(captures: DataFrame, level: str,
+                          columns: list[str] | None = None) -> DataFrame:
+    """One row per (parent, comment_id): the element from the earliest fetch, then lowest id.
+
+    ``columns`` limits the fields carried through the pick's shuffle to those a caller needs.
+    """
     rows = comment_elements(captures, level).where(F.col("comment_id").isNotNull())
+    if columns is not None:
+        rows = rows.select("parent", "comment_id", "fetched_at", "capture_id", "position", *columns)
     picked = pick_one(rows, ["parent", "comment_id"], ["fetched_at", "capture_id", "position"])
     return picked.drop("fetched_at", "capture_id", "position")
 
 
+def comment_keys(captures: DataFrame, level: str) -> DataFrame:
+    """Distinct (parent, comment_id) of every landed comment or reply; no fields are picked."""
+    rows = comment_elements(captures, level).where(F.col("comment_id").isNotNull())
+    return rows.select("parent", "comment_id").distinct()
+
+
 def root_comments(captures: DataFrame) -> DataFrame:
     out = comments_with_authors(captures, "root")
     return out.select(F.col("parent").alias("mid"), "comment_id", *COMMENT_FIELDS)
@@ -196,7 +208,10 @@ def response_label(kind: Column | None = None, v: Column | None = None) -> Colum
 
 def new_comments(root: DataFrame, replies: DataFrame, comment_dump: DataFrame,
                  reply_store: DataFrame) -> DataFrame:
-    """Landed root comments and replies not yet stored under the same parent."""
+    """Landed root comments and replies not yet stored under the same parent.
+
+    ``root`` needs (mid, comment_id) and ``replies`` (first_comment_id, comment_id) only.
+    """
     stored_root = stored_comment_keys(comment_dump).distinct()
     new_root = root.select("mid", "comment_id").join(stored_root, ["mid", "comment_id"], "left_anti")
     new_reply = replies.select("first_comment_id", "comment_id").join(

@@ -245,8 +245,9 @@ def comment_authors(spark, folder):
 
 def new_comments(spark, folder):
     t = _t(spark, folder)
-    return CM.new_comments(CM.root_comments(t.captures), CM.reply_comments(t.captures),
-                           t.comment_dump, t.reply_store)
+    root = CM.comment_keys(t.captures, "root").withColumnRenamed("parent", "mid")
+    replies = CM.comment_keys(t.captures, "reply").withColumnRenamed("parent", "first_comment_id")
+    return CM.new_comments(root, replies, t.comment_dump, t.reply_store)
 
 
 def stored_comment_pages(spark, folder):
@@ -255,7 +256,8 @@ def stored_comment_pages(spark, folder):
 
 
 def approx_post_commenters(spark, folder):
-    return CM.approx_post_commenters(CM.comments_with_authors(_t(spark, folder).captures, "root"))
+    picked = CM.comments_with_authors(_t(spark, folder).captures, "root", columns=["uid"])
+    return CM.approx_post_commenters(picked)
 
 
 def comment_cursor_chain(spark, folder):
@@ -265,8 +267,8 @@ def comment_cursor_chain(spark, folder):
 def comments_of_window_posts(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
     t = _t(spark, folder)
     posts = ST.posts_in_window(t.post_dump, ST.seed_uids(t.seed_accounts), start, end)
-    root = CM.root_comments(t.captures).select("mid", "comment_id")
-    return root.join(posts.select("mid"), "mid", "left_semi")
+    root = CM.comment_keys(t.captures, "root").withColumnRenamed("parent", "mid")
+    return root.join(posts.select("mid").distinct(), "mid", "left_semi")
 
 
 # --- posts ----------------------------------------------------------------------------------
