@@ -268,7 +268,8 @@ def new_posts(captures: DataFrame, post_dump: DataFrame, start: str, end: str) -
     stored = (stored_posts(post_dump)
               .where(F.to_date("created_at").between(F.lit(s), F.lit(e)) & F.col("mid").isNotNull())
               .select("uid", "mid"))
-    return cards.select("capture_id", "position", "uid", "mid").join(stored, ["uid", "mid"], "left_anti")
+    fresh = cards.select("capture_id", "position", "uid", "mid").join(stored, ["uid", "mid"], "left_anti")
+    return fresh.select("capture_id", "position", "uid", "mid")
 
 
 # ---------------------------------------------------------------------------------------------
