@@ -396,3 +396,21 @@ UNESCAPE_TEXT_SQL = f"""
 SELECT DISTINCT raw, {_unescape_sql('raw')} AS text
 FROM (SELECT unnest(regexp_extract_all(card, 'nick-name=\\\\"(.*?)\\\\"', 1, 's')) AS raw FROM ({FEED_CARDS_SQL}))
 """
+
+NEW_POSTS_SQL = f"""
+WITH cards AS (
+  SELECT d.capture_id, d.position, d.mid,
+         try_cast(CASE WHEN regexp_full_match(f.page_id, '\\d{{7,}}') THEN substr(f.page_id, 7) END AS BIGINT) AS uid
+  FROM ({DROP_PINNED_CARDS_SQL}) d JOIN ({FEED_CARDS_SQL}) f USING (capture_id, position)
+  WHERE f.start_time = '${{start}}' AND f.end_time = '${{end}}'),
+stored AS (
+  SELECT trim(mid) AS mid,
+         CASE WHEN regexp_full_match(trim(uid), '-?\\d+') THEN try_cast(trim(uid) AS BIGINT) END AS uid
+  FROM post_dump
+  WHERE trim(mid) IS NOT NULL
+    AND CAST(CASE WHEN regexp_full_match("date", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}(:\\d{{2}})?')
+             THEN try_strptime("date", ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END AS DATE)
+        BETWEEN DATE '${{start}}' AND DATE '${{end}}')
+SELECT capture_id, position, uid, mid FROM cards c
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.uid = c.uid AND s.mid = c.mid)
+"""

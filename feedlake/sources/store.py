@@ -132,3 +132,19 @@ def dump_manifest(spark: SparkSession, paths: list[str], sep: str = ",",
     return listed.join(counted, "path", "left").select(
         "path", F.coalesce("records", F.lit(0).cast("bigint")).alias("records"),
         F.coalesce("size_bytes", F.lit(0).cast("bigint")).alias("size_bytes"))
+
+
+# DuckDB SQL stating what the update and export jobs return for the ranking table; ${uid} and
+# ${new_date} are the update's parameters.
+TABLE_UPDATE_SQL = """
+SELECT CASE WHEN uid = ${uid} THEN '${new_date}' ELSE "date" END AS "date", period_type, field_id,
+       field_name, uid, screen_name, score, curr_rank, last_rank, rank_up_down,
+       coalesce(uid = ${uid}, false) AS changed
+FROM board_history
+"""
+
+CSV_EXPORT_SQL = """
+SELECT "date", period_type, CAST(field_id AS VARCHAR) AS field_id, field_name, CAST(uid AS VARCHAR) AS uid,
+       screen_name, CAST(score AS VARCHAR) AS score, CAST(curr_rank AS VARCHAR) AS curr_rank
+FROM board_history
+"""
