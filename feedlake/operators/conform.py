@@ -121,3 +121,28 @@ def accepted(conformed: DataFrame) -> DataFrame:
 
 def rejected(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.size("reasons") > 0)
+
+
+def conform_sql(source_sql: str, fields: list[Field], keep: list[str]) -> str:
+    """DuckDB SQL applying the declared columns to ``source_sql`` rows, with the reasons list."""
+    cols, reasons = [], []
+    for f in fields:
+        raw = f"CAST({f.name} AS VARCHAR)"
+        if f.kind == "string":
+            value = raw
+        elif f.kind == "timestamp":
+            value = (f"CASE WHEN regexp_full_match({raw}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}(:\\d{{2}})?') "
+                     f"THEN try_strptime({raw}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END")
+        elif f.kind == "list":
+            value = f"string_split({raw}, ',')"
+        else:
+            value = f"try_cast(trim({raw}) AS {'BIGINT' if f.kind == 'bigint' else f.kind.upper()})"
+        bad = f"({f.name} IS NOT NULL AND ({value}) IS NULL)"
+        long = f"(length({raw}) > {f.length})" if f.length else "false"
+        if f.required:
+            reasons.append(f"CASE WHEN {f.name} IS NULL THEN '{f.name}:null' END")
+        reasons.append(f"CASE WHEN {bad} THEN '{f.name}:type' END")
+        reasons.append(f"CASE WHEN {f.name} IS NOT NULL AND NOT {bad} AND {long} THEN '{f.name}:length' END")
+        cols.append(f"CASE WHEN NOT coalesce({long}, false) THEN {value} END AS {f.name}")
+    reason_list = f"list_filter([{', '.join(reasons)}], lambda r: r IS NOT NULL)"
+    return f"SELECT {', '.join(cols)}, {', '.join(keep)}, {reason_list} AS reasons FROM ({source_sql})"

@@ -414,3 +414,30 @@ stored AS (
 SELECT capture_id, position, uid, mid FROM cards c
 WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.uid = c.uid AND s.mid = c.mid)
 """
+
+ASSEMBLE_POSTS_SQL = LONGTEXT_SQL + f""",
+cf AS (
+  SELECT f.*, c.fetched_at, contains(k.card, 'feedtype=\\"top\\"') AS pinned
+  FROM ({_CARD_FIELDS_SQL}) f JOIN ({FEED_CARDS_SQL}) k USING (capture_id, position)
+  JOIN (SELECT DISTINCT ON (capture_id) capture_id, fetched_at FROM captures) c USING (capture_id)),
+chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY fetched_at, capture_id, position) AS r
+                 FROM cf WHERE NOT pinned AND mid IS NOT NULL) WHERE r = 1),
+ok_mids AS (
+  SELECT DISTINCT {_param('mid')} AS mid FROM captures
+  WHERE regexp_matches({_PATH}, '^/p/aj/mblog/getlongtext$') AND status = 200 AND body IS NOT NULL
+    AND json_valid(body) AND json_type(json_extract(body, '$.data.html')) = 'VARCHAR'),
+enriched AS (
+  SELECT mid, content,
+         CASE WHEN len(regexp_extract_all(content, '(#.*?#)', 1)) > 0 THEN regexp_extract_all(content, '(#.*?#)', 1) END
+           AS content_topics,
+         CASE WHEN len(regexp_extract_all(html, '<a\\b[^>]*?\\bhref="([^"]*)"[^>]*><i\\b', 1)) > 0
+              THEN list_transform(regexp_extract_all(html, '<a\\b[^>]*?\\bhref="([^"]*)"[^>]*><i\\b', 1),
+                                  lambda x: replace(x, '\\/', '/')) END AS urls
+  FROM texts)
+SELECT c.mid, c.uid, c.screen_name, c.created_at, c.app_source,
+       CASE WHEN len(c.pics) >= 2 THEN c.pics[2:] END AS pictures, e.content, e.content_topics, e.urls,
+       c.forward_count, c.comment_count, c.like_count
+FROM chosen c LEFT JOIN enriched e USING (mid)
+WHERE c.created_at IS NOT NULL AND c.mid IN (SELECT mid FROM ok_mids)
+"""

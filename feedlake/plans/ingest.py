@@ -347,3 +347,36 @@ def legacy_backfill(inputs: Tables, store: Store) -> DataFrame:
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+# DuckDB SQL stating what a first run of the profile and ranking ingests appends (empty store).
+
+
+def profile_ingest_sql(assembled_sql: str, new_profiles_sql: str) -> str:
+    return (f"SELECT * FROM ({assembled_sql}) a WHERE a.screen_name IS NOT NULL "
+            f"AND a.uid IN (SELECT uid FROM ({new_profiles_sql}))")
+
+
+def ranking_ingest_sql(head_and_tail_ctes: str, rank_cols: str) -> str:
+    """``head_and_tail_ctes`` defines cats, head and tail; ${date} and ${period_type} select the period."""
+    return f"""
+WITH {head_and_tail_ctes},
+full_boards AS (SELECT field_id FROM board_history WHERE "date" = '${{date}}' AND period_type = '${{period_type}}'
+                GROUP BY field_id HAVING count(*) >= 100),
+boards AS (SELECT field_id, field_name FROM cats
+           WHERE "date" = '${{date}}' AND period_type = '${{period_type}}'
+             AND field_id NOT IN (SELECT field_id FROM full_boards)),
+entries AS (
+  SELECT u."date", u.period_type, u.field_id, b.field_name, u.uid, u.screen_name, u.score, u.curr_rank,
+         u.last_rank, u.rank_up_down
+  FROM (SELECT {rank_cols} FROM head WHERE NOT newcomer UNION ALL SELECT {rank_cols} FROM tail) u
+  JOIN boards b USING (field_id)
+  WHERE u."date" = '${{date}}' AND u.period_type = '${{period_type}}' AND u.uid IS NOT NULL),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY field_id, uid
+                                                    ORDER BY curr_rank NULLS LAST, score DESC NULLS LAST) AS r
+                        FROM entries) WHERE r = 1)
+SELECT "date", period_type, field_id, field_name, uid, screen_name, score, curr_rank, last_rank, rank_up_down
+FROM best b
+WHERE NOT EXISTS (SELECT 1 FROM board_history h WHERE h."date" = '${{date}}' AND h.period_type = '${{period_type}}'
+                  AND h.field_id = b.field_id AND h.uid = b.uid)
+"""
