@@ -123,9 +123,15 @@ def rejected(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.size("reasons") > 0)
 
 
-def conform_sql(source_sql: str, fields: list[Field], keep: list[str]) -> str:
-    """DuckDB SQL applying the declared columns to ``source_sql`` rows, with the reasons list."""
+def conform_sql(source_sql: str, fields: list[Field], keep: list[str], absent: tuple = ()) -> str:
+    """DuckDB SQL applying the declared columns to ``source_sql`` rows, with the reasons list.
+
+    Columns named in ``absent`` are missing from the source and read as NULL.
+    """
     cols, reasons = [], []
+    if absent:
+        nulls = ", ".join(f"CAST(NULL AS VARCHAR) AS {c}" for c in absent)
+        source_sql = f"SELECT *, {nulls} FROM ({source_sql})"
     for f in fields:
         raw = f"CAST({f.name} AS VARCHAR)"
         if f.kind == "string":
@@ -135,9 +141,16 @@ def conform_sql(source_sql: str, fields: list[Field], keep: list[str]) -> str:
                      f"THEN try_strptime({raw}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END")
         elif f.kind == "list":
             value = f"string_split({raw}, ',')"
+        elif f.kind == "date":
+            value = (f"CASE WHEN regexp_full_match({raw}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+                     f"THEN CAST(try_strptime({raw}, '%Y-%m-%d') AS DATE) END")
+        elif f.kind == "boolean":
+            value = (f"CASE WHEN lower(trim({raw})) IN ('1', 'true') THEN true "
+                     f"WHEN lower(trim({raw})) IN ('0', 'false') THEN false END")
         else:
             value = f"try_cast(trim({raw}) AS {'BIGINT' if f.kind == 'bigint' else f.kind.upper()})"
-        bad = f"({f.name} IS NOT NULL AND ({value}) IS NULL)"
+        unknown = f" AND trim({raw}) <> '-1'" if f.kind == "boolean" else ""
+        bad = f"({f.name} IS NOT NULL AND ({value}) IS NULL{unknown})"
         long = f"(length({raw}) > {f.length})" if f.length else "false"
         if f.required:
             reasons.append(f"CASE WHEN {f.name} IS NULL THEN '{f.name}:null' END")

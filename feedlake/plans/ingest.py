@@ -380,3 +380,36 @@ FROM best b
 WHERE NOT EXISTS (SELECT 1 FROM board_history h WHERE h."date" = '${{date}}' AND h.period_type = '${{period_type}}'
                   AND h.field_id = b.field_id AND h.uid = b.uid)
 """
+
+
+def edge_ingest_sql(page_cap_sql: str, follow_edges_sql: str) -> str:
+    """First-run edges: users of the kept pages, one per (friendship, uid, id), not in the dumps."""
+    return f"""
+WITH kept AS ({page_cap_sql}),
+edges AS (SELECT e.* FROM ({follow_edges_sql}) e JOIN kept k USING (uid, friendship, page)
+          WHERE e.id IS NOT NULL),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY friendship, uid, id ORDER BY page, position) AS r
+                        FROM edges) WHERE r = 1),
+stored AS (
+  SELECT CASE WHEN regexp_full_match(trim(o), '-?\\d+') THEN try_cast(trim(o) AS BIGINT) END AS uid, friendship,
+         CASE WHEN regexp_full_match(trim(id), '-?\\d+') THEN try_cast(trim(id) AS BIGINT) END AS id
+  FROM (SELECT *, CASE WHEN starts_with(regexp_extract(source_file, '[^/]*$'), 'fans-') THEN 'fans'
+                       WHEN starts_with(regexp_extract(source_file, '[^/]*$'), 'followers-') THEN 'followers' END
+                    AS friendship,
+               CASE WHEN starts_with(regexp_extract(source_file, '[^/]*$'), 'fans-') THEN followers_id
+                    ELSE fans_id END AS o
+        FROM edge_dump))
+SELECT {", ".join(["friendship", "uid", *ED.EDGE_FIELDS, "status_total_cnt"])} FROM best b
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.uid = b.uid AND s.friendship = b.friendship AND s.id = b.id)
+"""
+
+
+def legacy_backfill_sql(targets: dict[str, tuple[str, str, str]]) -> str:
+    """Per target: (dump table, cleaned-rows SQL, conformed-rows SQL) -> read, dropped, rejected, appended."""
+    parts = []
+    for target, (dump, cleaned, conformed) in targets.items():
+        parts.append(f"""
+SELECT '{target}' AS target, r.n AS "read", r.n - c.n AS dropped, j.n AS rejected, c.n - j.n AS appended
+FROM (SELECT count(*) AS n FROM {dump}) r, (SELECT count(*) AS n FROM ({cleaned})) c,
+     (SELECT count(*) AS n FROM ({conformed}) WHERE len(reasons) > 0) j""")
+    return " UNION ALL ".join(parts)
