@@ -441,3 +441,52 @@ SELECT c.mid, c.uid, c.screen_name, c.created_at, c.app_source,
 FROM chosen c LEFT JOIN enriched e USING (mid)
 WHERE c.created_at IS NOT NULL AND c.mid IN (SELECT mid FROM ok_mids)
 """
+
+FEED_CUTOFF_SQL = f"""
+WITH fg AS ({_FIRST_GOOD_SQL}),
+pages AS (
+  SELECT capture_id, attempt, fetched_at,
+         CASE WHEN regexp_matches({_PATH}, '^/p/[^/]+/home$') THEN regexp_extract({_PATH}, '^/p/([^/]+)/', 1)
+              ELSE {_param('id')} END AS page_id,
+         {_param('start_time')} AS start_time, {_param('end_time')} AS end_time,
+         try_cast({_param('page')} AS INTEGER) AS page,
+         CASE WHEN regexp_matches({_PATH}, '^/p/[^/]+/home$') THEN 0
+              ELSE try_cast({_param('pagebar')} AS INTEGER) + 1 END AS part,
+         regexp_extract_all(body, '<div action-data=\\\\"cur_visible=0\\\\"   (.*?)<div node-type=\\\\"feed_list_repeat\\\\"', 1, 's') AS cards
+  FROM fg WHERE regexp_matches({_PATH}, '^/p/[^/]+/home$') OR regexp_matches({_PATH}, '^/p/aj/v6/mblog/mbloglist$')),
+parts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY page_id, start_time, end_time, page, part
+                                              ORDER BY attempt, fetched_at, capture_id) AS k FROM pages)
+  WHERE k = 1),
+leads AS (
+  SELECT *, len(cards) AS n_cards,
+         CASE WHEN len(cards) > 0 THEN {_first_sql('cards[1]', 'mid=\\\\"(.*?)\\\\"')} END AS lead_mid,
+         coalesce(contains(cards[1], 'feedtype=\\"top\\"'), false) AS lead_pinned,
+         try_cast(CASE WHEN regexp_full_match(page_id, '\\d{{7,}}') THEN substr(page_id, 7) END AS BIGINT) AS uid
+  FROM parts),
+stored AS (
+  SELECT trim(mid) AS mid,
+         CASE WHEN regexp_full_match(trim(uid), '-?\\d+') THEN try_cast(trim(uid) AS BIGINT) END AS uid,
+         CAST(CASE WHEN regexp_full_match("date", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}(:\\d{{2}})?')
+              THEN try_strptime("date", ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END AS DATE) AS day
+  FROM post_dump),
+eff AS (
+  SELECT l.*, CASE WHEN NOT l.lead_pinned AND l.lead_mid IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM stored s WHERE s.uid = l.uid AND s.mid = l.lead_mid
+                  AND s.day BETWEEN try_cast(l.start_time AS DATE) AND try_cast(l.end_time AS DATE))
+              THEN l.lead_mid END AS lead_eff,
+         (l.page - 1) * 3 + l.part AS idx
+  FROM leads l WHERE l.page >= 1 AND l.part BETWEEN 0 AND 2),
+walk AS (
+  SELECT *, (n_cards = 0) OR coalesce(lead_eff = last_value(lead_eff IGNORE NULLS) OVER (
+              PARTITION BY page_id, start_time, end_time, page ORDER BY part
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS bad,
+         row_number() OVER (PARTITION BY page_id, start_time, end_time ORDER BY idx) - 1 AS rn
+  FROM eff),
+stops AS (
+  SELECT *, coalesce(min(CASE WHEN idx <> rn THEN rn END) OVER f, count(*) OVER f) AS gap_at,
+         min(CASE WHEN bad THEN idx END) OVER f AS bad_at
+  FROM walk WINDOW f AS (PARTITION BY page_id, start_time, end_time))
+SELECT page_id, start_time, end_time, page, part, capture_id, coalesce(bad_at < gap_at, false) AS ended
+FROM stops WHERE idx < least(gap_at, coalesce(bad_at, gap_at))
+"""
