@@ -17,8 +17,10 @@ from feedlake.sources.captures import is_kind, request_keys
 
 # A chain longer than 2**MAX_ROUNDS pages cannot exist; pages still unresolved then sit on a loop.
 MAX_ROUNDS = 48
-# Pointer jumps per written round: each jump doubles the look-ahead, each written round is one job.
-JUMPS_PER_ROUND = 3
+# Pointer jumps per written round. Each jump reads the previous state twice (pending rows and
+# targets), so every extra jump before a write doubles the joins of the round (their shuffles of
+# the written input are reused). Two jumps halve the number of written rounds for one repeated join.
+JUMPS_PER_ROUND = 2
 START = "\u0000start"
 EDGE_PAGE_SIZE = 20
 
