@@ -415,14 +415,16 @@ SELECT capture_id, position, uid, mid FROM cards c
 WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.uid = c.uid AND s.mid = c.mid)
 """
 
-ASSEMBLE_POSTS_SQL = LONGTEXT_SQL + f""",
+def assemble_posts_sql(card_filter: str = "true") -> str:
+    """DuckDB SQL for assembled posts over the cards that pass ``card_filter`` (SQL on ``cf``)."""
+    return LONGTEXT_SQL + f""",
 cf AS (
   SELECT f.*, c.fetched_at, contains(k.card, 'feedtype=\\"top\\"') AS pinned
   FROM ({_CARD_FIELDS_SQL}) f JOIN ({FEED_CARDS_SQL}) k USING (capture_id, position)
   JOIN (SELECT DISTINCT ON (capture_id) capture_id, fetched_at FROM captures) c USING (capture_id)),
 chosen AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY fetched_at, capture_id, position) AS r
-                 FROM cf WHERE NOT pinned AND mid IS NOT NULL) WHERE r = 1),
+                 FROM cf WHERE NOT pinned AND mid IS NOT NULL AND ({card_filter})) WHERE r = 1),
 ok_mids AS (
   SELECT DISTINCT {_param('mid')} AS mid FROM captures
   WHERE regexp_matches({_PATH}, '^/p/aj/mblog/getlongtext$') AND status = 200 AND body IS NOT NULL
@@ -442,6 +444,9 @@ FROM chosen c LEFT JOIN enriched e USING (mid)
 WHERE c.created_at IS NOT NULL AND c.mid IN (SELECT mid FROM ok_mids)
 """
 
+
+ASSEMBLE_POSTS_SQL = assemble_posts_sql()
+
 FEED_CUTOFF_SQL = f"""
 WITH fg AS ({_FIRST_GOOD_SQL}),
 pages AS (

@@ -413,3 +413,12 @@ SELECT '{target}' AS target, r.n AS "read", r.n - c.n AS dropped, j.n AS rejecte
 FROM (SELECT count(*) AS n FROM {dump}) r, (SELECT count(*) AS n FROM ({cleaned})) c,
      (SELECT count(*) AS n FROM ({conformed}) WHERE len(reasons) > 0) j""")
     return " UNION ALL ".join(parts)
+
+
+def post_ingest_sql(assemble_posts_sql, feed_cutoff_sql: str, pending_sql: str) -> str:
+    """First-run posts: kept, unpinned window cards of pending accounts, assembled, not yet stored."""
+    card_filter = (f"capture_id IN (SELECT capture_id FROM ({feed_cutoff_sql}) "
+                   f"WHERE start_time = '${{start}}' AND end_time = '${{end}}') "
+                   f"AND uid IN (SELECT uid FROM ({pending_sql}))")
+    return (f"SELECT * FROM ({assemble_posts_sql(card_filter)}) a "
+            f"WHERE a.mid NOT IN (SELECT trim(mid) FROM post_dump WHERE mid IS NOT NULL)")
