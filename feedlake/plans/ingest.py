@@ -422,3 +422,33 @@ def post_ingest_sql(assemble_posts_sql, feed_cutoff_sql: str, pending_sql: str)
                    f"AND uid IN (SELECT uid FROM ({pending_sql}))")
     return (f"SELECT * FROM ({assemble_posts_sql(card_filter)}) a "
             f"WHERE a.mid NOT IN (SELECT trim(mid) FROM post_dump WHERE mid IS NOT NULL)")
+
+
+def comment_ingest_sql(post_ingest_sql_text: str, root_sql: str, root_authors_sql: str,
+                       pending_sql: str) -> str:
+    """First-run root comments under the window's new posts and stored posts of pending accounts."""
+    names = [f.split(" ")[0] for f in COMMENT_SCHEMA.split(", ")]
+    cols = ", ".join(f"x.{n}" if n not in ("uid", "screen_name", "home_url", "gender", "weibo_count",
+                                          "verified", "verified_type", "verified_type_ext",
+                                          "verified_reason", "description", "mbtype", "urank", "mbrank",
+                                          "followers_count", "fans_count") else f"y.{n}" for n in names)
+    return f"""
+WITH x AS ({root_sql}), y AS ({root_authors_sql}),
+dump_posts AS (
+  SELECT trim(split_part(trim(mid), '.', 1)) AS mid,
+         CASE WHEN regexp_full_match(trim(uid), '-?\\d+') THEN try_cast(trim(uid) AS BIGINT) END AS uid,
+         CAST(CASE WHEN regexp_full_match("date", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}(:\\d{{2}})?')
+              THEN try_strptime("date", ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END AS DATE) AS day
+  FROM post_dump),
+posts AS (
+  SELECT mid FROM ({post_ingest_sql_text})
+  UNION SELECT mid FROM dump_posts
+  WHERE mid IS NOT NULL AND day BETWEEN DATE '${{start}}' AND DATE '${{end}}'
+    AND uid IN (SELECT uid FROM ({pending_sql}))),
+stored AS (SELECT DISTINCT trim(split_part(trim(mid), '.', 1)) AS mid,
+                  trim(split_part(trim(comment_id), '.', 1)) AS comment_id FROM comment_dump)
+SELECT {cols}
+FROM x JOIN y ON y.parent = x.mid AND y.comment_id = x.comment_id
+WHERE x.mid IN (SELECT mid FROM posts)
+  AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.mid = x.mid AND s.comment_id = x.comment_id)
+"""
