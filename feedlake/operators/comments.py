@@ -449,3 +449,4 @@ FROM pages p
 STORED_COMMENT_PAGES_SQL = stored_comment_pages_sql()
 
 ROOT_AUTHORS_SQL = _ROOT_ELEMENTS + _authors_select_sql("root")
+REPLY_AUTHORS_SQL = _REPLY_ELEMENTS + _authors_select_sql("reply")

@@ -452,3 +452,36 @@ FROM x JOIN y ON y.parent = x.mid AND y.comment_id = x.comment_id
 WHERE x.mid IN (SELECT mid FROM posts)
   AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.mid = x.mid AND s.comment_id = x.comment_id)
 """
+
+
+def reply_ingest_sql(post_ingest_sql_text: str, comment_ingest_sql_text: str, reply_sql: str,
+                     reply_authors_sql: str) -> str:
+    """First-run replies under the window's new root comments and stored root comments of its posts."""
+    names = [f.split(" ")[0] for f in REPLY_SCHEMA.split(", ")]
+    author = {"uid", "screen_name", "home_url", "gender", "weibo_count", "verified", "verified_type",
+              "verified_type_ext", "verified_reason", "description", "mbtype", "urank", "mbrank",
+              "followers_count", "fans_count"}
+    cols = ", ".join(f"y.{n}" if n in author else f"x.{n}" for n in names)
+    return f"""
+WITH x AS ({reply_sql}), y AS ({reply_authors_sql}),
+dump_posts AS (
+  SELECT trim(split_part(trim(mid), '.', 1)) AS mid,
+         CASE WHEN regexp_full_match(trim(uid), '-?\\d+') THEN try_cast(trim(uid) AS BIGINT) END AS uid,
+         CAST(CASE WHEN regexp_full_match("date", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}(:\\d{{2}})?')
+              THEN try_strptime("date", ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END AS DATE) AS day
+  FROM post_dump),
+posts AS (
+  SELECT mid FROM ({post_ingest_sql_text})
+  UNION SELECT mid FROM dump_posts
+  WHERE mid IS NOT NULL AND day BETWEEN DATE '${{start}}' AND DATE '${{end}}'
+    AND uid IN (SELECT uid FROM seed_accounts WHERE uid IS NOT NULL)),
+roots AS (
+  SELECT mid, comment_id FROM ({comment_ingest_sql_text})
+  UNION SELECT trim(split_part(trim(mid), '.', 1)), trim(split_part(trim(comment_id), '.', 1)) FROM comment_dump),
+parents AS (SELECT DISTINCT comment_id AS first_comment_id FROM roots WHERE mid IN (SELECT mid FROM posts))
+SELECT {cols}
+FROM x JOIN y ON y.parent = x.first_comment_id AND y.comment_id = x.comment_id
+WHERE x.first_comment_id IN (SELECT first_comment_id FROM parents)
+  AND NOT EXISTS (SELECT 1 FROM reply_store s
+                  WHERE s.first_comment_id = x.first_comment_id AND s.comment_id = x.comment_id)
+"""
