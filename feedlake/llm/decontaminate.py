@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.tables import read_table
+from feedlake.llm.tables import extended, read_table, whole_rows
 
 WINDOW = 13
 MIN_HIT_PERCENT = 5
@@ -165,9 +165,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
                 names=["doc_id", "n_words", "n_hit", "items", "matches"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(judge, f"doc_id {kind}, n_words long, n_hit long, items array<string>, "
-                                  "matches array<struct<word: long, words: long>>")
+    return rows.mapInArrow(judge, extended(rows.schema.fields[:1], (
+        "n_words long, n_hit long, items array<string>, matches array<struct<word: long, words: long>>")))
 
 
 def text_slices(texts: list[str | None], size: int) -> Iterator[list[str | None]]:
@@ -183,11 +182,17 @@ def text_slices(texts: list[str | None], size: int) -> Iterator[list[str | None]
         yield run
 
 
-def contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
+def contaminated(n_hit: str = "n_hit", n_words: str = "n_words") -> Column:
     """True where benchmark words make up at least 5 percent of the document."""
     return (F.col(n_hit) > 0) & (100 * F.col(n_hit) >= MIN_HIT_PERCENT * F.col(n_words))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of which benchmark texts make up less than 5 percent."""
+    found = benchmark_matches(whole_rows(docs, text), benchmark, doc_id="row")
+    return found.where(~contaminated()).select("doc_id.*")
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark words and items in every row of ``documents``."""
     found = benchmark_matches(read_table(spark, folder, "documents"),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.decontaminate import text_slices
-from feedlake.llm.tables import id_bucket, read_table
+from feedlake.llm.tables import extended, id_bucket, read_table, whole_rows
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 4000
@@ -214,8 +214,16 @@ def identify_languages(docs: DataFrame, profiles: Profiles | None, keep: list[st
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in keep], *found],
                                              names=[*keep, "lang_pred", "score", "spans"])
 
-    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "_text")
-    return rows.mapInArrow(label, kinds + RESULT)
+    return rows.mapInArrow(label, extended(rows.schema.fields[1:], RESULT))
+
+
+def keep_identified(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id") -> DataFrame:
+    """The rows whose text is in some language; those without a letter go."""
+    profiles = learn_profiles(docs.where(~is_held_out(F.col(key))), text, language, key)
+    if profiles is None:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    found = identify_languages(whole_rows(docs, text), profiles, ["row"])
+    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def is_held_out(doc_id: Column) -> Column:

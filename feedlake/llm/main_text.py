@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.tables import read_table
+from feedlake.llm.tables import extended, read_table
 
 # A comment, an element whose content is no markup, or one tag with quoted attribute values.
 MARKUP = re.compile(
@@ -171,8 +171,7 @@ def extract_main_text(pages: DataFrame, source: str = "html", text: str = "text"
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], found],
                                              names=[*[f.name for f in kept], text])
 
-    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
-    return pages.mapInArrow(extract, f"{kinds}`{text}` string")
+    return pages.mapInArrow(extract, extended(kept, f"`{text}` string"))
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

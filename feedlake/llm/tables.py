@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake.session import fresh_path
 from feedlake.sources.tables import read_table
 
-__all__ = ["id_bucket", "materialize", "read_table"]
+__all__ = ["extended", "id_bucket", "materialize", "read_table", "whole_rows"]
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -29,3 +30,17 @@ def id_bucket(doc_id: Column, buckets: int) -> Column:
     """
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % buckets
 
+
+
+def extended(fields: list[T.StructField], added: str) -> T.StructType:
+    """A schema of ``fields`` followed by the columns that the DDL text ``added`` names."""
+    return T.StructType([*fields, *T.StructType.fromDDL(added)])
+
+
+def whole_rows(docs: DataFrame, text: str) -> DataFrame:
+    """Each row packed into the column ``row``, with its ``text`` beside it.
+
+    A filter that adds columns to these rows and unpacks them again can never clash with a name.
+    """
+    packed = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    return docs.select(packed.alias("row"), F.col(f"`{text}`").alias("text"))
