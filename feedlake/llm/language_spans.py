@@ -27,6 +27,7 @@ SAMPLE_PER_LANGUAGE = 4000
 TRIGRAM_BITS = 16
 SWITCH_PENALTY = 12.0
 SLICE_CHARS = 1_000_000
+RUN_CHARS = 8_000_000
 SCRIPT_SHARE = 0.01
 
 # Code point ranges of scripts; letters elsewhere count as one further script.
@@ -173,13 +174,23 @@ RESULT = "lang_pred string, score double, spans array<struct<start: int, end: in
 def identify(texts: list[str | None], profiles: Profiles | None, penalty: float = SWITCH_PENALTY,
              ) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Language, share of letters in it and labelled character spans of each text."""
-    parts = [Words(part) for part in text_slices(texts, SLICE_CHARS)] if profiles else []
-    if not sum(len(w.first) for w in parts):
+    runs = [_identify_run(run, profiles, penalty) for run in text_slices(texts, RUN_CHARS)]
+    empty = (pa.array([], pa.string()), pa.array([], pa.float64()), pa.array([], SPANS))
+    return tuple(pa.concat_arrays(column) for column in zip(*(runs or [empty])))
+
+
+def _identify_run(texts: list[str | None], profiles: Profiles | None, penalty: float) -> tuple:
+    scores, parts = [], []
+    for part in text_slices(texts, SLICE_CHARS) if profiles else []:
+        words = Words(part)
+        scores.append(profiles.word_scores(words))
+        # Only what belongs to words stays; the arrays with an entry for each letter go.
+        parts.append((words.counts, words.letters, words.starts))
+    if not sum(map(len, scores)):
         empty = pa.array([[]] * len(texts), SPANS)
         return pa.array([UNKNOWN] * len(texts)), pa.array([0.0] * len(texts)), empty
-    scores = np.concatenate([profiles.word_scores(w) for w in parts])
-    counts, letters, starts = (np.concatenate([getattr(w, name) for w in parts])
-                               for name in ("counts", "letters", "starts"))
+    scores = np.concatenate(scores)
+    counts, letters, starts = map(np.concatenate, zip(*parts))
     labels = best_paths(scores, counts, penalty)
     document = np.repeat(np.arange(len(counts)), counts)
     languages = np.array([*profiles.languages, UNKNOWN], dtype=object)
