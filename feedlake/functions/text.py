@@ -6,6 +6,9 @@ functions, so they stay inside whole-stage code generation and never leave the J
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -99,18 +102,34 @@ def unescape_text(c: Column | str) -> Column:
     no code is ever evaluated.
     """
     c = col_of(c)
-    decoded = F.get(F.from_json(F.concat(F.lit('["'), c, F.lit('"]')), "array<string>"), 0)
+    values = F.from_json(F.concat(F.lit('["'), c, F.lit('"]')), "array<string>")
+    # A bare quote in the text can end the string early and make several elements of it.
+    decoded = F.when(F.size(values) == 1, F.get(values, 0))
     return F.when(c.isNotNull(), F.coalesce(decoded, c))
 
 
+_ENTITY = r"&(?:#\d{1,7}|#[xX][0-9a-fA-F]{1,6}|[0-9A-Za-z]{1,32});"
+
+
 def decode_entities(c: Column | str) -> Column:
-    """Decode the HTML character entities that appear in attribute values and text."""
+    """Decode decimal, hexadecimal and all named HTML character references, each once.
+
+    An unknown reference stays as it is.
+    """
     c = col_of(c)
-    for entity, char in (("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-                         ("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", " ")):
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    # '&amp;' last, so that '&amp;quot;' decodes to '&quot;' and not to a quote.
-    return F.replace(c, F.lit("&amp;"), F.lit("&"))
+    names = F.from_json(F.lit(json.dumps({f"&{name}": char for name, char in html5.items()})),
+                        "map<string,string>")
+
+    def decoded(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, r"^&#(?:[xX])?([0-9a-fA-F]+);", 1)
+        code = F.when(piece.rlike("^&#[xX]"), digits).otherwise(F.conv(digits, 10, 16))
+        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+        return (F.when(~piece.rlike("^" + _ENTITY), piece)
+                .when(piece.startswith("&#"), char)
+                .otherwise(F.coalesce(F.try_element_at(names, piece), piece)))
+
+    pieces = F.regexp_extract_all(c, F.lit(_ENTITY + r"|[^&]++|&"), 0)
+    return F.when(c.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(c)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -136,12 +155,12 @@ def normalize_counts(c: Column | str) -> Column:
     with a unit is multiplied in double precision and truncated. Anything else gives NULL.
     """
     t = F.regexp_replace(trim_ws(c), r"\+$", "")
-    unit_re = "^" + _NUM + _UNIT_SUFFIX + "$"
+    unit_re = "^" + _NUM + _UNIT_SUFFIX + r"\z"
     unit_value = (F.regexp_extract(t, unit_re, 1).try_cast("double")
                   * _unit_multiplier(F.regexp_extract(t, unit_re, 2)))
     return (F.when(t == "", F.lit(0).cast("bigint"))
-            .when(t.rlike(r"^\d+$"), t.try_cast("bigint"))
-            .when(t.rlike("^" + _NUM + "$"), F.round(t.try_cast("decimal(38,10)"), 0).try_cast("bigint"))
+            .when(t.rlike(r"^\d+\z"), t.try_cast("bigint"))
+            .when(t.rlike("^" + _NUM + r"\z"), F.round(t.try_cast("decimal(38,10)"), 0).try_cast("bigint"))
             .when(t.rlike(unit_re), unit_value.try_cast("bigint")))
 
 
@@ -152,13 +171,13 @@ def normalize_counts_legacy(c: Column | str) -> Column:
     decimals truncate toward zero; unit suffixes multiply in double precision and truncate.
     """
     t = F.regexp_replace(trim_ws(c), r"\+$", "")
-    unit_re = "^" + _NUM + _UNIT_SUFFIX + "$"
+    unit_re = "^" + _NUM + _UNIT_SUFFIX + r"\z"
     unit_value = (F.regexp_extract(t, unit_re, 1).try_cast("double")
                   * _unit_multiplier(F.regexp_extract(t, unit_re, 2)))
     value = (F.when(t == "True", F.lit(1).cast("bigint"))
              .when(t == "False", F.lit(0).cast("bigint"))
-             .when(t.rlike(r"^-?\d+$"), t.try_cast("bigint"))
-             .when(t.rlike(r"^-?(\d+\.\d*|\.\d+)$"), t.try_cast("decimal(38,10)").try_cast("bigint"))
+             .when(t.rlike(r"^-?\d+\z"), t.try_cast("bigint"))
+             .when(t.rlike(r"^-?(\d+\.\d*|\.\d+)\z"), t.try_cast("decimal(38,10)").try_cast("bigint"))
              .when(t.rlike(unit_re), unit_value.try_cast("bigint")))
     return F.coalesce(value, F.lit(-1).cast("bigint"))
 
@@ -180,7 +199,7 @@ def clean_id(c: Column | str) -> Column:
 def read_int_id(c: Column | str) -> Column:
     """Trimmed digit text read as a bigint; anything else NULL."""
     t = F.trim(col_of(c))
-    return F.when(t.rlike(r"^-?\d+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^-?\d+\z"), t.try_cast("bigint"))
 
 
 def _month_number(name: Column) -> Column:
@@ -208,7 +227,7 @@ def normalize_api_time(c: Column | str) -> Column:
     shape; the parts are then cut with plain splits.
     """
     c = col_of(c)
-    p = r"^\S+ [A-Z][a-z]{2} \d{1,2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+    p = r"^\S+ [A-Z][a-z]{2} \d{1,2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}\z"
     parts = F.split(c, " ")
     clock = F.split(F.get(parts, 3), ":")
     month = _month_number(F.get(parts, 1))
@@ -222,7 +241,7 @@ def normalize_api_time(c: Column | str) -> Column:
 def parse_minute_or_second(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm`` or ``yyyy-MM-dd HH:mm:ss`` text to a wall-clock timestamp, else NULL."""
     c = col_of(c)
-    p = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?$"
+    p = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?\z"
     secs = F.regexp_extract(c, p, 4)
     s = F.when(secs == "", F.lit(0)).otherwise(secs.try_cast("int"))
     return F.when(c.rlike(p), wallclock(F.regexp_extract(c, p, 1),
@@ -233,13 +252,13 @@ def parse_minute_or_second(c: Column | str) -> Column:
 def parse_minute(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm`` text to a wall-clock timestamp with seconds 0, else NULL."""
     c = col_of(c)
-    return F.when(col_of(c).rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"), parse_minute_or_second(c))
+    return F.when(col_of(c).rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"), parse_minute_or_second(c))
 
 
 def is_strict_timestamp(c: Column | str) -> Column:
     """True when the text is a zero-padded, real ``yyyy-MM-dd HH:mm:ss``; NULL input stays NULL."""
     c = col_of(c)
-    p = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    p = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
     parsed = wallclock(F.regexp_extract(c, p, 1), F.regexp_extract(c, p, 2).try_cast("int"),
                        F.regexp_extract(c, p, 3).try_cast("int"),
                        F.regexp_extract(c, p, 4).try_cast("int"))
@@ -249,9 +268,9 @@ def is_strict_timestamp(c: Column | str) -> Column:
 def period_key(date_text: Column | str, period_type: Column | str) -> Column:
     """Ranking date to period key: week ``yyyy-M-d`` to ``yyyyMMdd``, month ``yyyy-M`` to ``yyyyMM``."""
     d, p = col_of(date_text), col_of(period_type)
-    week = F.date_format(F.when(d.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(d, "yyyy-M-d")),
+    week = F.date_format(F.when(d.rlike(r"^\d{4}-\d{1,2}-\d{1,2}\z"), F.try_to_date(d, "yyyy-M-d")),
                          "yyyyMMdd")
-    month = F.date_format(F.when(d.rlike(r"^\d{4}-\d{1,2}$"), F.try_to_date(d, "yyyy-M")), "yyyyMM")
+    month = F.date_format(F.when(d.rlike(r"^\d{4}-\d{1,2}\z"), F.try_to_date(d, "yyyy-M")), "yyyyMM")
     return F.when(p == "week", week).when(p == "month", month)
 
 
@@ -261,4 +280,4 @@ def snapshot_date(path: Column | str) -> Column:
     dash = F.instr(name, "-")
     dot = F.instr(name, ".")
     middle = F.when((dash > 0) & (dot > dash), F.substring(name, dash + 1, dot - dash - 1))
-    return F.when(middle.rlike(r"^\d{8}$"), F.try_to_date(middle, "yyyyMMdd"))
+    return F.when(middle.rlike(r"^\d{8}\z"), F.try_to_date(middle, "yyyyMMdd"))

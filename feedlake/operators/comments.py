@@ -182,7 +182,9 @@ def response_label(kind: Column | None = None, v: Column | None = None) -> Colum
     kind = F.col("kind") if kind is None else kind
     body = F.col("body")
     v = F.try_parse_json(body) if v is None else v
-    is_json = v.isNotNull()
+    # The parser stops after the first value; text after it makes the body no JSON.
+    last = F.right(F.rtrim(body, F.lit(" \t\r\n")), F.lit(1))
+    is_json = v.isNotNull() & last.isin("}", "]")
     ok = F.try_variant_get(v, "$.ok", "int")
     msg = F.try_variant_get(v, "$.msg", "string")
     users = F.try_variant_get(v, "$.users", "array<variant>")
@@ -250,16 +252,15 @@ def stored_comment_pages(captures: DataFrame, comment_dump: DataFrame,
                        & F.coalesce("last_stored", F.lit(False))).alias("skip"))
 
 
-def approx_post_commenters(root_with_authors: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct commenting accounts and exact comment count per post.
+def approx_post_commenters(root_with_authors: DataFrame) -> DataFrame:
+    """Distinct commenting accounts and comments per post.
 
-    ``approx_count_distinct`` builds a HyperLogLog++ sketch per post in every map task and merges
-    the sketches after the shuffle, so a post with a third of all comments costs one small sketch
-    per task instead of one huge group.
+    Counted in two steps, first per (post, account), so a post with a third of all comments is
+    spread over many tasks. The count is exact and needs no buffer for each post.
     """
-    return (root_with_authors.groupBy(F.col("parent").alias("mid"))
-            .agg(F.approx_count_distinct("uid", rsd=relative_error).cast("double").alias("commenters"),
-                 F.count("*").alias("comments")))
+    pairs = root_with_authors.groupBy(F.col("parent").alias("mid"), "uid").agg(F.count("*").alias("n"))
+    return pairs.groupBy("mid").agg(F.count("uid").cast("double").alias("commenters"),
+                                    F.sum("n").alias("comments"))
 
 
 # ---------------------------------------------------------------------------------------------

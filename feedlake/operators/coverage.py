@@ -59,7 +59,8 @@ def _reasons(uids: DataFrame, stage: str, reason: str) -> DataFrame:
 def profile_reasons(captures: DataFrame, accounts: DataFrame) -> DataFrame:
     """Why an account's profile cannot be built: no_home, no_page_id, no_about, no_info."""
     homes = PF.home_pages(captures, counters=False).select("uid", "page_id", "grade_code")
-    org = PF.grade_name(F.col("grade_code")) == ORG_GRADE
+    # An account without a verification icon has no grade and is no organisation.
+    org = F.coalesce(PF.grade_name(F.col("grade_code")) == ORG_GRADE, F.lit(False))
     abouts = request_keys(good(captures.where(is_kind("about")))).select("uid").distinct()
     infos = request_keys(good(captures.where(is_kind("info")))).select("page_id").distinct()
     with_home = accounts.join(homes, "uid")

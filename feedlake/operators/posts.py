@@ -207,7 +207,7 @@ def feed_parts(captures: DataFrame, post_dump: DataFrame, cards: DataFrame | Non
                                             F.to_date("created_at").alias("day"))
     hits = (parts.select(*FEED_KEYS, "page", "part", "uid", "lead_mid")
             .join(stored, ["uid", "lead_mid"])
-            .where(F.col("day").between(F.to_date("start_time"), F.to_date("end_time")))
+            .where(F.col("day").between(F.try_to_date("start_time"), F.try_to_date("end_time")))
             .select(*FEED_KEYS, "page", "part").distinct().withColumn("lead_stored", F.lit(True)))
     parts = parts.join(hits, FEED_KEYS + ["page", "part"], "left")
     eff = F.when(~F.col("lead_pinned") & F.col("lead_mid").isNotNull()

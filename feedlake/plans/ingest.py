@@ -13,13 +13,13 @@ The store is a folder on shared storage (see :func:`feedlake.session.fresh_path`
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.picks import pick_one
-from feedlake.functions.text import clean_id, parse_minute_or_second, read_int_id
+from feedlake.functions.text import clean_id, normalize_counts_legacy, parse_minute_or_second, read_int_id
 from feedlake.operators import conform as CF
 from feedlake.operators import coverage as CV
 from feedlake.operators import edges as ED
@@ -81,14 +81,16 @@ class Store:
 
     spark: SparkSession
     path: str
+    #: Whether accounts that earlier runs finished are left out of later ones.
+    skip_finished: bool = True
 
     def read(self, table: str, schema: str) -> DataFrame:
         return read_stored(self.spark, self.path, table, schema)
 
     def ledger(self, inputs: Tables) -> DataFrame:
         """Ledger rows from the input ledger plus every ledger row appended to the store."""
-        return inputs.ledger.select("start_date", "end_date", "info_type", "uid").unionByName(
-            self.read("ledger", LEDGER_SCHEMA))
+        given = inputs.ledger.select("start_date", "end_date", "info_type", "uid")
+        return given.unionByName(self.read("ledger", LEDGER_SCHEMA)) if self.skip_finished else given
 
 
 def _append_outputs(store: Store, run_id: str, rows: DataFrame, table: str,
@@ -96,7 +98,8 @@ def _append_outputs(store: Store, run_id: str, rows: DataFrame, table: str,
                     start: str | None = None, end: str | None = None) -> DataFrame:
     written = append_run(rows, store.path, table, run_id)
     if ledger is not None:
-        append_run(ledger.select("start_date", "end_date", "info_type", "uid"), store.path, "ledger", run_id)
+        names = ["start_date", "end_date", "info_type", "uid"]
+        append_run(_unseen(ledger.select(*names), store.read("ledger", LEDGER_SCHEMA)), store.path, "ledger", run_id)
     if failures is not None:
         if start is not None:
             s, e = ST.check_window(start, end)
@@ -104,11 +107,31 @@ def _append_outputs(store: Store, run_id: str, rows: DataFrame, table: str,
         else:
             failures = failures.withColumns({"start_date": F.lit(None).cast("date"),
                                              "end_date": F.lit(None).cast("date")})
-        append_run(failures.select("stage", "uid", "reasons", "start_date", "end_date"),
-                   store.path, "failures", f"{run_id}-{table}")
+        failures = failures.select("stage", "uid", "reasons", "start_date", "end_date")
+        append_run(_unseen(failures, store.read("failures", FAILURE_SCHEMA)), store.path, "failures",
+                   f"{run_id}-{table}")
     return written
 
 
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that no stored row equals in every column, so that a rerun appends none again."""
+    old = stored.select(*[F.col(c).alias(f"old_{c}") for c in rows.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in rows.columns]
+    return rows.join(old, same, "left_anti")
+
+
+def _settle(accounts: DataFrame, finished: DataFrame, reasons: DataFrame, stage: str, other: str) -> DataFrame:
+    """One failure record for each account that did not finish, and none for one that did.
+
+    ``other`` is the reason of accounts that no more exact one is known for.
+    """
+    open_ = accounts.select("uid").distinct().join(finished.select("uid"), "uid", "left_anti")
+    known = reasons.join(open_, "uid", "left_semi")
+    rest = open_.join(known, "uid", "left_anti")
+    return CV.collect_reasons(known.unionByName(
+        rest.select(F.lit(stage).alias("stage"), "uid", F.lit(other).alias("reason"))))
+
+
 # ---------------------------------------------------------------------------------------------
 # Rankings, profiles, edges
 
@@ -169,7 +192,8 @@ def edge_ingest(inputs: Tables, store: Store, cap: int = 2000) -> DataFrame:
     rows, missing, failures = edge_rows(inputs, store, cap)
     run_id = new_run_id()
     written = _append_outputs(store, run_id, rows, "edges", failures=failures)
-    append_run(missing, store.path, "missing_edge_pages", run_id)
+    stored = store.read("missing_edge_pages", MISSING_PAGE_SCHEMA)
+    append_run(_unseen(missing.select(*stored.columns), stored), store.path, "missing_edge_pages", run_id)
     return written
 
 
@@ -198,8 +222,8 @@ def post_rows(inputs: Tables, store: Store, start: str, end: str, parsed: Parsed
     finished = (accounts.join(status.where(F.col("ended")), "uid", "left_semi")
                 .join(unassembled, "uid", "left_anti"))
     window_cards = cards.select("uid", "mid").distinct()
-    failures = CV.collect_reasons(CV.weibo_reasons(
-        accounts, parsed.feed_status(), window_cards, parsed.ok_longtext_mids(), start, end))
+    reasons = CV.weibo_reasons(accounts, parsed.feed_status(), window_cards, parsed.ok_longtext_mids(), start, end)
+    failures = _settle(accounts, finished, reasons, "weibo", "post_incomplete")
     return rows, CV.ledger_rows(finished, "weibo", start, end), failures
 
 
@@ -218,13 +242,20 @@ def _window_dump_posts(inputs: Tables, accounts: DataFrame, start: str, end: str
             .join(accounts, "uid", "left_semi").select("uid", "mid"))
 
 
+def _stored_window_posts(store: Store, start: str, end: str) -> DataFrame:
+    """(uid, mid) of the window's posts that earlier runs appended."""
+    s, e = ST.check_window(start, end)
+    return (store.read("posts", POST_SCHEMA)
+            .where(F.to_date("created_at").between(F.lit(s), F.lit(e))).select("uid", "mid"))
+
+
 def comment_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: DataFrame,
                  parsed: Parsed | None = None):
     """(new root comments, ledger rows, failures, window posts) for the window's posts."""
     parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "first_comment", start, end)
-    posts = (new_posts.select("uid", "mid")
+    posts = (new_posts.select("uid", "mid").unionByName(_stored_window_posts(store, start, end))
              .unionByName(_window_dump_posts(inputs, accounts, start, end)).distinct())
     root = parsed.comments("root").withColumnRenamed("parent", "mid")
     candidates = root.join(posts.select("mid"), "mid", "left_semi")
@@ -235,7 +266,8 @@ def comment_rows(inputs: Tables, store: Store, start: str, end: str, new_posts:
     chains = parsed.chains()
     finished = CV.all_posts_done(accounts, posts.join(accounts, "uid", "left_semi"),
                                  parsed.root_chain_done())
-    failures = CV.collect_reasons(CV.comment_reasons(posts, accounts, chains))
+    failures = _settle(accounts, finished, CV.comment_reasons(posts, accounts, chains), "first_comment",
+                       "comment_incomplete")
     return rows, CV.ledger_rows(finished, "first_comment", start, end), failures, posts
 
 
@@ -256,12 +288,17 @@ def reply_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: Da
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "second_comment", start, end)
     every = ST.seed_uids(inputs.seed_accounts)
-    posts = (new_posts.select("uid", "mid")
+    posts = (new_posts.select("uid", "mid").unionByName(_stored_window_posts(store, start, end))
              .unionByName(_window_dump_posts(inputs, every, start, end)).distinct())
-    dump_roots = (ST.stored_comment_keys(inputs.comment_dump)
-                  .join(posts.select("mid"), "mid", "left_semi"))
-    parents = (new_comments.select("mid", "comment_id").unionByName(dump_roots).distinct()
-               .join(posts, "mid").select("uid", F.col("comment_id").alias("first_comment_id")))
+    roots = (new_comments.select("mid", "comment_id", "reply_count")
+             .unionByName(store.read("comments", COMMENT_SCHEMA).select("mid", "comment_id", "reply_count"))
+             .unionByName(inputs.comment_dump.select(
+                 clean_id("mid").alias("mid"), clean_id("comment_id").alias("comment_id"),
+                 normalize_counts_legacy("reply_count").alias("reply_count"))))
+    # A comment without replies has no reply page; an unknown count may hide some.
+    parents = (roots.groupBy("mid", "comment_id")
+               .agg(F.bool_and(F.coalesce(F.col("reply_count") == 0, F.lit(False))).alias("no_replies"))
+               .join(posts, "mid").select("uid", F.col("comment_id").alias("first_comment_id"), "no_replies"))
     replies = parsed.comments("reply").withColumnRenamed("parent", "first_comment_id")
     candidates = replies.join(parents.select("first_comment_id"), "first_comment_id", "left_semi")
     stored = (inputs.reply_store.select("first_comment_id", "comment_id")
@@ -270,12 +307,10 @@ def reply_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: Da
     rows = candidates.join(stored, ["first_comment_id", "comment_id"], "left_anti").select(*names)
     done = parsed.chains().where(F.col("level") == "reply").select(
         F.col("parent").alias("mid"), F.col("complete").alias("done"))
-    per_parent = parents.select("uid", F.col("first_comment_id").alias("mid"))
+    per_parent = parents.where(~F.col("no_replies")).select("uid", F.col("first_comment_id").alias("mid"))
     finished = CV.all_posts_done(accounts, per_parent.join(accounts, "uid", "left_semi"), done)
-    bad = (per_parent.join(accounts, "uid", "left_semi").join(done, "mid", "left")
-           .where(~F.coalesce("done", F.lit(False))).select("uid").distinct())
-    failures = CV.collect_reasons(bad.select(F.lit("second_comment").alias("stage"), "uid",
-                                             F.lit("reply_incomplete").alias("reason")))
+    none = accounts.limit(0).select(F.lit("").alias("stage"), "uid", F.lit("").alias("reason"))
+    failures = _settle(accounts, finished, none, "second_comment", "reply_incomplete")
     return rows, CV.ledger_rows(finished, "second_comment", start, end), failures
 
 
@@ -303,7 +338,7 @@ def window_crawl_run(inputs: Tables, store: Store, start: str, end: str) -> Data
     posts = post_ingest(inputs, store, start, end, parsed)
     comments = comment_ingest(inputs, store, start, end, posts, parsed)
     reply_ingest(inputs, store, start, end, posts, comments, parsed)
-    return ST.stage_progress(inputs.seed_accounts, store.ledger(inputs), start, end)
+    return ST.stage_progress(inputs.seed_accounts, replace(store, skip_finished=True).ledger(inputs), start, end)
 
 
 # ---------------------------------------------------------------------------------------------

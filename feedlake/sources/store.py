@@ -30,7 +30,9 @@ def read_stored(spark: SparkSession, store: str, table: str, schema: StructType
     """All rows appended to ``{store}/{table}`` so far, or an empty table with ``schema``."""
     try:
         df = spark.read.parquet(f"{store}/{table}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     names = schema.fieldNames() if isinstance(schema, StructType) else spark.createDataFrame(
         [], schema).columns
@@ -84,6 +86,7 @@ def export_csv(df: DataFrame, path: str, columns: list[str], sep: str = "\t") ->
     out = out.withColumnRenamed(columns[0], BOM + columns[0])
     (out.write.mode("errorifexists")
      .option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 

@@ -14,19 +14,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when its files give fewer splits than the parallelism.
-
-    A few large row groups (a small table written as one file) make one task parse every body.
-    Large inputs already have more splits than cores and are returned unchanged. Filters and
-    column pruning are still pushed below the round-robin shuffle to the scan.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 class Tables:
     """Lazy accessor for the inputs in one folder: ``Tables(spark, folder).captures``."""
 
@@ -35,8 +22,6 @@ class Tables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name == "captures":
-            return spread(read_table(self.spark, self.folder, name))
         if name in TABLE_NAMES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)

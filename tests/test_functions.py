@@ -82,3 +82,21 @@ def test_squeeze_variants(spark):
                                       ("1.2.3", "1")])
 def test_repair_id(spark, raw, want):
     assert _one(spark, T.repair_id, [raw]) == [want]
+
+
+def _value(spark, expression, value):
+    return spark.createDataFrame([(value,)], "c string").select(expression("c")).first()[0]
+
+
+def test_character_references(spark):
+    text = "&#24773;感 &amp;quot; &eacute; &x; & a &#x1F600;"
+    assert _value(spark, T.decode_entities, text) == "情感 &quot; é &x; & a 😀"
+
+
+def test_quotes_in_the_middle_stay(spark):
+    assert _value(spark, T.unescape_text, 'x","y') == 'x","y'
+
+
+def test_a_line_break_at_the_end_is_no_timestamp(spark):
+    assert _value(spark, T.is_strict_timestamp, "2024-01-01 00:00:00") is True
+    assert _value(spark, T.is_strict_timestamp, "2024-01-01 00:00:00\n") is False

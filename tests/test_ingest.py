@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -78,3 +79,35 @@ def test_backfill_rows_join_stored_tables(spark):
     rows = IN.post_ingest(inputs, store, **WINDOW).collect()
     stored = {r["mid"] for r in store.read("posts", IN.POST_SCHEMA).collect()}
     assert len({r["mid"] for r in rows}) == len(rows) and stored
+
+
+def test_separate_stages_equal_one_run(spark):
+    inputs = Tables(spark, folder("sf0.01"))
+    whole, parts = _store(spark), _store(spark)
+    IN.window_crawl_run(inputs, whole, **WINDOW)
+    for stage in (IN.post_ingest, IN.comment_ingest, IN.reply_ingest, IN.reply_ingest):
+        stage(inputs, parts, **WINDOW)
+    for table, schema in (("ledger", IN.LEDGER_SCHEMA), ("failures", IN.FAILURE_SCHEMA)):
+        rows = [sorted(map(str, s.read(table, schema).collect())) for s in (whole, parts)]
+        assert rows[0] == rows[1] and len(rows[0]) == len(set(rows[0]))
+    assert sorted(stored_keys(whole).collect()) == sorted(stored_keys(parts).collect())
+    finished = whole.read("ledger", IN.LEDGER_SCHEMA).select(F.col("info_type").alias("stage"), "uid")
+    assert whole.read("failures", IN.FAILURE_SCHEMA).join(finished, ["stage", "uid"]).count() == 0
+
+
+def test_stream_in_two_deliveries_equals_batch(spark):
+    """Comment and reply pages arrive in a later folder of files than the feeds."""
+    source, scratch = folder("sf0.01"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inputs = scratch + "/inputs"
+    os.makedirs(inputs)
+    for name in os.listdir(source):
+        if not name.startswith("captures"):
+            os.symlink(f"{source}/{name}", f"{inputs}/{name}")
+    captures, late = Tables(spark, source).captures, F.col("url").contains("/comments/")
+    captures.where(~late).repartition(3).write.parquet(inputs + "/captures.parquet")
+    incremental_ingest(spark, inputs, scratch + "/store", scratch + "/ckpt", **WINDOW)
+    captures.where(late).repartition(2).write.mode("append").parquet(inputs + "/captures.parquet")
+    streamed = incremental_ingest(spark, inputs, scratch + "/store", scratch + "/ckpt", **WINDOW)
+    batch = _store(spark)
+    IN.window_crawl_run(Tables(spark, source), batch, **WINDOW)
+    assert sorted(streamed.collect()) == sorted(stored_keys(batch).collect())
