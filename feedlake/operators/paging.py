@@ -15,8 +15,6 @@ from feedlake.operators.comments import LEVELS, response_label
 from feedlake.session import fresh_path
 from feedlake.sources.captures import is_kind, request_keys
 
-# A chain longer than 2**MAX_ROUNDS pages cannot exist; pages still unresolved then sit on a loop.
-MAX_ROUNDS = 48
 # Pointer jumps per written round. Each jump reads the previous state twice (pending rows and
 # targets), so every extra jump before a write doubles the joins of the round (their shuffles of
 # the written input are reused). Two jumps halve the number of written rounds for one repeated join.
@@ -80,14 +78,55 @@ def _jump(state: DataFrame) -> DataFrame:
     return done.unionByName(stepped)
 
 
+def _follow(state: DataFrame, longest: int) -> DataFrame:
+    """Jump until every chain has ended. Nodes still pending after ``longest`` steps are on a loop."""
+    reach = 1
+    state = _cut_lineage(state)
+    while reach <= longest and state.where(F.col("term").isNull()).limit(1).count():
+        for _ in range(JUMPS_PER_ROUND):
+            state = _jump(state)
+        reach *= 2 ** JUMPS_PER_ROUND
+        state = _cut_lineage(state)
+    return state
+
+
+def _looped_starts(begin: DataFrame, pending: DataFrame, longest: int) -> DataFrame:
+    """Chains from page 1 that run into a loop: each page counted once, and the repeated cursor.
+
+    Far enough along, every pointer is on a loop, and together they name all its pages. Chains are
+    followed again up to the loop, and once round it.
+    """
+    node = ["level", "parent", "key"]
+    on_loop = pending.select("level", "parent", F.col("ptr").alias("key")).distinct()
+    own = begin.join(on_loop.select("level", "parent").distinct(), ["level", "parent"], "left_semi")
+
+    def ending_at(marks: DataFrame) -> DataFrame:
+        marked = own.join(marks.withColumn("stop", F.lit(True)), node, "left")
+        stop = F.coalesce("stop", F.lit(False))
+        none = F.lit(None).cast("string")
+        return marked.select(*node, F.when(stop, F.lit(0).cast("bigint")).otherwise(F.col("acc")).alias("acc"),
+                             F.when(stop, none).otherwise(F.col("ptr")).alias("ptr"),
+                             F.when(stop, F.lit("loop")).otherwise(F.col("term")).alias("term"),
+                             F.when(stop, F.col("key")).otherwise(F.col("next_cursor")).alias("next_cursor"))
+
+    tails = (_follow(ending_at(on_loop), longest).where((F.col("key") == START) & (F.col("term") == "loop"))
+             .select("level", "parent", F.col("acc").alias("tail"), F.col("next_cursor").alias("entry")))
+    entries = tails.select("level", "parent", F.col("entry").alias("key"))
+    second = own.join(entries, node, "left_semi").select("level", "parent", F.col("ptr").alias("key"))
+    around = _follow(ending_at(entries), longest).join(second, node, "left_semi")
+    return tails.join(around.select("level", "parent", "acc"), ["level", "parent"]).select(
+        "level", "parent", (F.col("tail") + 1 + F.col("acc")).alias("pages"), F.lit("loop").alias("term"),
+        F.col("entry").alias("next_cursor"))
+
+
 def resolve_chains(nodes: DataFrame) -> DataFrame:
-    """Follow every node's cursor to the end of its chain by pointer jumping.
+    """Follow the cursors from each parent's page 1 to the end of its chain by pointer jumping.
 
-    Returns, per node: ``pages`` (ok pages from it to the end), ``term`` ('complete', 'error',
+    Returns, per parent with a page 1: ``pages`` (distinct ok pages), ``term`` ('complete', 'error',
     'missing' or 'loop') and ``next_cursor`` (where an incomplete chain must resume).
     """
     ok = F.col("label") == "ok"
-    state = nodes.select(
+    begin = _cut_lineage(nodes.select(
         "level", "parent", "key",
         F.when(ok, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("acc"),
         F.when(ok & F.col("cursor_out").isNotNull() & (F.col("cursor_out") != "0"),
@@ -96,27 +135,24 @@ def resolve_chains(nodes: DataFrame) -> DataFrame:
          .when(F.col("label") == "error", F.lit("error"))
          .when(ok & (F.col("cursor_out") == "0"), F.lit("complete"))
          .when(ok & F.col("cursor_out").isNull(), F.lit("error"))).alias("term"),
-        F.when(F.col("label") == "error", F.col("cursor_in")).alias("next_cursor"))
-    state = _cut_lineage(state)
-    for _ in range(MAX_ROUNDS // JUMPS_PER_ROUND):
-        if state.where(F.col("term").isNull()).limit(1).count() == 0:
-            break
-        for _ in range(JUMPS_PER_ROUND):
-            state = _jump(state)
-        state = _cut_lineage(state)
-    looped = F.col("term").isNull()
-    return state.select("level", "parent", "key", F.col("acc").alias("pages"),
-                        F.when(looped, F.lit("loop")).otherwise(F.col("term")).alias("term"),
-                        F.when(looped, F.col("ptr")).otherwise(F.col("next_cursor")).alias("next_cursor"))
+        F.when(F.col("label") == "error", F.col("cursor_in")).alias("next_cursor")))
+    # No chain without a loop has more steps than its parent has pages.
+    longest = begin.groupBy("level", "parent").count().agg(F.max("count")).first()[0] or 0
+    state = _follow(begin, longest)
+    columns = ["level", "parent", F.col("acc").alias("pages"), "term", "next_cursor"]
+    ended = state.where((F.col("key") == START) & F.col("term").isNotNull()).select(*columns)
+    pending = state.where(F.col("term").isNull())
+    if not pending.limit(1).count():
+        return ended
+    return ended.unionByName(_looped_starts(begin, pending, longest))
 
 
 def comment_cursor_chain(captures: DataFrame) -> DataFrame:
     """Per post (root) or root comment (reply): pages reached from page 1, completeness, next cursor."""
-    resolved = resolve_chains(chain_pages(captures))
-    start = resolved.where(F.col("key") == START)
     complete = F.col("term") == "complete"
-    return start.select("level", "parent", "pages", complete.alias("complete"),
-                        F.when(~complete, F.col("next_cursor")).alias("next_cursor"))
+    return resolve_chains(chain_pages(captures)).select(
+        "level", "parent", "pages", complete.alias("complete"),
+        F.when(~complete, F.col("next_cursor")).alias("next_cursor"))
 
 
 # ---------------------------------------------------------------------------------------------
