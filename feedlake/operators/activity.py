@@ -7,13 +7,51 @@ is spread over many tasks and pre-aggregated before the second, per-account leve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import clean_id, parse_minute_or_second, read_int_id
+from feedlake.functions.text import (all_matches, clean_id, normalize_counts_legacy,
+                                     parse_minute_or_second, read_int_id)
 from feedlake.operators.legacy import dump_direction, edge_dump_owner
 
 
+def account_growth(profiles: DataFrame) -> DataFrame:
+    """Fans and posts of each account in each profile snapshot, and the gain since the last known value.
+
+    ``profiles`` are cleaned dump rows, in which -1 is an unknown count.
+    """
+    known = {c: F.max(F.when(F.col(c) != -1, F.col(c))).alias(c) for c in ("fans_num", "post_num")}
+    dated = profiles.where(F.col("spider_time").isNotNull()).groupBy("uid", "spider_time").agg(*known.values())
+    earlier = Window.partitionBy("uid").orderBy("spider_time").rowsBetween(Window.unboundedPreceding, -1)
+    gain = {c: F.col(c) - F.last(c, ignorenulls=True).over(earlier) for c in known}
+    return dated.select("uid", "spider_time", "fans_num", gain["fans_num"].alias("fans_gain"),
+                        "post_num", gain["post_num"].alias("post_gain"))
+
+
+def topic_trends(post_dump: DataFrame) -> DataFrame:
+    """Posts, accounts and engagement per hashtag and week, with the posts of the week before.
+
+    Counted per post and per account first, so a topic that fills the feed is spread over many tasks.
+    """
+    counts = ["forward_count", "comment_count", "like_count"]
+    day = F.to_date(parse_minute_or_second("date"))
+    topics = F.array_distinct(all_matches("content_topics", r"(?d)(#.*?#)"))
+    rows = (post_dump.select(F.trim("mid").alias("mid"), read_int_id("uid").alias("uid"),
+                             F.date_trunc("week", day).cast("date").alias("week"), F.explode(topics).alias("topic"),
+                             *[F.greatest(normalize_counts_legacy(c), F.lit(0)).alias(c) for c in counts])
+            .where(F.col("mid").isNotNull() & F.col("week").isNotNull()))
+    by_post = rows.groupBy("topic", "week", "mid").agg(*[F.max(c).alias(c) for c in counts])
+    posts = by_post.groupBy("topic", "week").agg(
+        F.count("*").alias("posts"), F.sum(sum(F.col(c) for c in counts)).alias("engagement"))
+    accounts = (rows.where(F.col("uid").isNotNull()).select("topic", "week", "uid").distinct()
+                .groupBy("topic", "week").agg(F.count("*").alias("accounts")))
+    before = posts.select("topic", F.date_add("week", 7).alias("week"), F.col("posts").alias("prev_posts"))
+    none = F.lit(0).cast("bigint")
+    return (posts.join(accounts, ["topic", "week"], "left").join(before, ["topic", "week"], "left")
+            .select("topic", "week", "posts", F.coalesce("accounts", none).alias("accounts"), "engagement",
+                    F.coalesce("prev_posts", none).alias("prev_posts")))
+
+
 def account_activity(post_dump: DataFrame, comment_dump: DataFrame) -> DataFrame:
     """Per account and day: stored posts, stored root comments under them, distinct commenters.
 

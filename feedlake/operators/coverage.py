@@ -75,8 +75,9 @@ def profile_reasons(captures: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def edge_reasons(captures: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Accounts with a follow-list page whose first good capture is labelled error."""
-    bad = PG.edge_pages(captures).where(F.col("label") == "error").select("uid").distinct()
+    """Accounts with a follow-list capture labelled error, failed attempts included."""
+    labelled = CM.with_label(request_keys(captures.where(is_kind("edges_json"))))
+    bad = labelled.where("label = 'error'").select("uid").distinct()
     return _reasons(accounts.join(bad, "uid", "left_semi"), "edges", "page_error")
 
 

@@ -480,5 +480,17 @@ def account_activity(spark, folder):
     return AC.account_activity(t.post_dump, t.comment_dump)
 
 
+def account_growth(spark, folder):
+    return AC.account_growth(LG.clean_profile_dump(_t(spark, folder).profile_dump))
+
+
+def topic_trends(spark, folder):
+    return AC.topic_trends(_t(spark, folder).post_dump)
+
+
+def edge_attributes(spark, folder):
+    return ED.edge_attributes(_t(spark, folder).captures)
+
+
 def edge_reciprocity(spark, folder):
     return AC.edge_reciprocity(_t(spark, folder).edge_dump)
