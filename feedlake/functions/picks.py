@@ -45,9 +45,3 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order_struct).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
-
-
-def pick_first_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key by ``row_number`` (used where the rows carry wide payloads being dropped)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

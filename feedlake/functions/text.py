@@ -26,7 +26,7 @@ COUNT_UNITS = {"千": 1000, "万": 10000, "亿": 100000000}
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 # Tag pattern: from '<' to the next '>' (at least one character between them, across lines).
-TAG_PATTERN = r"<[^>]+>"
+TAG_PATTERN = r"<[^>]*>"
 
 
 def col_of(c: Column | str) -> Column:

@@ -286,7 +286,7 @@ _API_TIME_SQL = (
     "THEN try_strptime(regexp_replace(t, '^\\S+ (\\S+ \\d+ \\d+:\\d+:\\d+) [+-]\\d{4} (\\d{4})$', '\\1 \\2'), "
     "'%b %d %H:%M:%S %Y') END")
 _STRIP_SQL = ("CASE WHEN x IS NOT NULL THEN concat(array_to_string(regexp_extract_all(x, 'alt=\"(.*?)\"', 1), ''), "
-              "regexp_replace(replace(regexp_replace(x, '<[^>]+>', '', 'g'), '☞', '<'), '<[^>]+>', '', 'g')) END")
+              "regexp_replace(replace(regexp_replace(x, '<[^>]*>', '', 'g'), '☞', '<'), '<[^>]*>', '', 'g')) END")
 
 
 def _elements_sql(path_re: str, parent_key: str, items_path: str) -> str:

@@ -289,7 +289,7 @@ def _param(key: str) -> str:
 
 
 _STRIP = ("CASE WHEN {x} IS NOT NULL THEN concat(array_to_string(regexp_extract_all({x}, 'alt=\"(.*?)\"', 1), ''), "
-          "regexp_replace(replace(regexp_replace({x}, '<[^>]+>', '', 'g'), '☞', '<'), '<[^>]+>', '', 'g')) END")
+          "regexp_replace(replace(regexp_replace({x}, '<[^>]*>', '', 'g'), '☞', '<'), '<[^>]*>', '', 'g')) END")
 
 LONGTEXT_SQL = f"""
 WITH fg AS ({_FIRST_GOOD_SQL}),

@@ -88,10 +88,6 @@ def is_kind(kind: str, url: Column | str = "url") -> Column:
     return url_col.contains(hint) & cond if hint else cond
 
 
-def path_group(pattern: str, url: Column | str = "url") -> Column:
-    return F.regexp_extract(url_path(url), pattern, 1)
-
-
 def good(captures: DataFrame) -> DataFrame:
     """Captures that returned a response: status 200 and a body."""
     return captures.where((F.col("status") == 200) & F.col("body").isNotNull())

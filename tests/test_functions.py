@@ -100,3 +100,7 @@ def test_quotes_in_the_middle_stay(spark):
 def test_a_line_break_at_the_end_is_no_timestamp(spark):
     assert _value(spark, T.is_strict_timestamp, "2024-01-01 00:00:00") is True
     assert _value(spark, T.is_strict_timestamp, "2024-01-01 00:00:00\n") is False
+
+
+def test_empty_tags_go_too(spark):
+    assert _value(spark, T.strip_markup, 'hi<>a☞b>c<img alt="[smile]">') == "[smile]hiac"
