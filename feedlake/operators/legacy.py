@@ -2,7 +2,8 @@
 
 Every dump column arrives as text. The cleaners rename, fill, convert counts by the legacy rules
 (-1 for missing or junk, booleans as 1/0), drop invalid rows and stamp the snapshot date read from
-the dump's file name. All of it is per-row Column work: no shuffle.
+the dump's file name. All of it is per-row Column work: no shuffle. Columns named in
+``keep`` stay beside the cleaned ones.
 """
 
 from __future__ import annotations
@@ -73,35 +74,35 @@ def drop_invalid_uids(profile_dump: DataFrame) -> DataFrame:
     return out.where(F.col("uid") != -1)
 
 
-def clean_profile_dump(profile_dump: DataFrame) -> DataFrame:
+def clean_profile_dump(profile_dump: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Positional names, blanks for missing text, legacy counts, invalid ids dropped, date added."""
     positional = profile_dump.toDF(*PROFILE_COLUMNS, "source_file")
     text_cols = [c for c in PROFILE_COLUMNS if c not in PROFILE_COUNTS and c != "uid"]
     out = _blank_nulls(positional, text_cols)
     out = out.withColumns({c: normalize_counts_legacy(c) for c in ["uid"] + PROFILE_COUNTS})
     out = out.where(F.col("uid") != -1).withColumn("spider_time", snapshot_date("source_file"))
-    return out.select(*PROFILE_OUTPUT)
+    return out.select(*PROFILE_OUTPUT, *keep)
 
 
-def clean_edge_dump(edge_dump: DataFrame) -> DataFrame:
+def clean_edge_dump(edge_dump: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Direction from the file name, owner id, legacy counts, invalid ids dropped, date added."""
     out = edge_dump.withColumn("friendship", dump_direction())
     out = out.withColumn("uid", normalize_counts_legacy(edge_dump_owner()))
     out = _blank_nulls(out, EDGE_TEXT)
     out = out.withColumns({c: normalize_counts_legacy(c) for c in EDGE_COUNTS})
     out = out.where(F.col("uid") != -1).withColumn("spider_time", snapshot_date("source_file"))
-    return out.select(*EDGE_OUTPUT)
+    return out.select(*EDGE_OUTPUT, *keep)
 
 
-def clean_post_dump(post_dump: DataFrame) -> DataFrame:
+def clean_post_dump(post_dump: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Link column dropped, author and date renamed, legacy counts, date added. No row filter."""
     out = (post_dump.drop("content_link")
            .withColumnsRenamed({"nick": "screen_name", "date": "created_at"}))
     out = out.withColumns({c: normalize_counts_legacy(c) for c in POST_COUNTS})
-    return out.withColumn("spider_time", snapshot_date("source_file")).select(*POST_OUTPUT)
+    return out.withColumn("spider_time", snapshot_date("source_file")).select(*POST_OUTPUT, *keep)
 
 
-def clean_comment_dump(comment_dump: DataFrame) -> DataFrame:
+def clean_comment_dump(comment_dump: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Repaired ids, renames, strict timestamps only, legacy counts, date added."""
     out = (comment_dump.drop("comment_grade")
            .withColumnsRenamed({"nick": "screen_name", "date": "created_at"}))
@@ -110,7 +111,7 @@ def clean_comment_dump(comment_dump: DataFrame) -> DataFrame:
     out = out.withColumn("comment_id", repair_id("comment_id"))
     out = out.where(F.coalesce(is_strict_timestamp("created_at"), F.lit(False)))
     out = out.withColumns({c: normalize_counts_legacy(c) for c in COMMENT_COUNTS})
-    return out.withColumn("spider_time", snapshot_date("source_file")).select(*COMMENT_OUTPUT)
+    return out.withColumn("spider_time", snapshot_date("source_file")).select(*COMMENT_OUTPUT, *keep)
 
 
 def valid_timestamps(comment_dump: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators.comments import LEVELS, response_label
-from feedlake.session import fresh_path
+from feedlake.session import cut_lineage
 from feedlake.sources.captures import is_kind, request_keys
 
 # Pointer jumps per written round. Each jump reads the previous state twice (pending rows and
@@ -23,16 +23,6 @@ START = "\u0000start"
 EDGE_PAGE_SIZE = 20
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Write a round as a table in the shared folder and read it back, cutting the lineage.
-
-    One job per round; a lost executor never forces earlier rounds to be recomputed.
-    """
-    path = fresh_path(df.sparkSession, "chain-round")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def chain_pages(captures: DataFrame) -> DataFrame:
     """One node per comment or reply request: its label, request cursor and returned cursor.
 
@@ -81,12 +71,12 @@ def _jump(state: DataFrame) -> DataFrame:
 def _follow(state: DataFrame, longest: int) -> DataFrame:
     """Jump until every chain has ended. Nodes still pending after ``longest`` steps are on a loop."""
     reach = 1
-    state = _cut_lineage(state)
+    state = cut_lineage(state, "chain-round")
     while reach <= longest and state.where(F.col("term").isNull()).limit(1).count():
         for _ in range(JUMPS_PER_ROUND):
             state = _jump(state)
         reach *= 2 ** JUMPS_PER_ROUND
-        state = _cut_lineage(state)
+        state = cut_lineage(state, "chain-round")
     return state
 
 
@@ -126,7 +116,7 @@ def resolve_chains(nodes: DataFrame) -> DataFrame:
     'missing' or 'loop') and ``next_cursor`` (where an incomplete chain must resume).
     """
     ok = F.col("label") == "ok"
-    begin = _cut_lineage(nodes.select(
+    begin = cut_lineage(nodes.select(
         "level", "parent", "key",
         F.when(ok, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("acc"),
         F.when(ok & F.col("cursor_out").isNotNull() & (F.col("cursor_out") != "0"),
@@ -135,7 +125,7 @@ def resolve_chains(nodes: DataFrame) -> DataFrame:
          .when(F.col("label") == "error", F.lit("error"))
          .when(ok & (F.col("cursor_out") == "0"), F.lit("complete"))
          .when(ok & F.col("cursor_out").isNull(), F.lit("error"))).alias("term"),
-        F.when(F.col("label") == "error", F.col("cursor_in")).alias("next_cursor")))
+        F.when(F.col("label") == "error", F.col("cursor_in")).alias("next_cursor")), "chain-round")
     # No chain without a loop has more steps than its parent has pages.
     longest = begin.groupBy("level", "parent").count().agg(F.max("count")).first()[0] or 0
     state = _follow(begin, longest)

@@ -13,13 +13,14 @@ The store is a folder on shared storage (see :func:`feedlake.session.fresh_path`
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.picks import pick_one
-from feedlake.functions.text import clean_id, normalize_counts_legacy, parse_minute_or_second, read_int_id
+from feedlake.functions.text import clean_id, normalize_counts_legacy, parse_minute_or_second, read_int_id, snapshot_date
 from feedlake.operators import conform as CF
 from feedlake.operators import coverage as CV
 from feedlake.operators import edges as ED
@@ -30,7 +31,8 @@ from feedlake.operators import profiles as PF
 from feedlake.operators import rankings as RK
 from feedlake.operators import stored as ST
 from feedlake.plans.parsed import Parsed
-from feedlake.sources.store import append_run, new_run_id, read_stored
+from feedlake.session import cut_lineage
+from feedlake.sources.store import append_run, new_run_id, read_stored, scan_dumps
 from feedlake.sources.tables import Tables
 
 LEDGER_SCHEMA = "start_date date, end_date date, info_type string, uid bigint"
@@ -83,6 +85,8 @@ class Store:
     path: str
     #: Whether accounts that earlier runs finished are left out of later ones.
     skip_finished: bool = True
+    #: Failures that the last run into each table found, whether stored before or not.
+    failed: dict[str, DataFrame] = field(default_factory=dict)
 
     def read(self, table: str, schema: str) -> DataFrame:
         return read_stored(self.spark, self.path, table, schema)
@@ -107,7 +111,8 @@ def _append_outputs(store: Store, run_id: str, rows: DataFrame, table: str,
         else:
             failures = failures.withColumns({"start_date": F.lit(None).cast("date"),
                                              "end_date": F.lit(None).cast("date")})
-        failures = failures.select("stage", "uid", "reasons", "start_date", "end_date")
+        failures = cut_lineage(failures.select("stage", "uid", "reasons", "start_date", "end_date"), "failures")
+        store.failed[table] = failures
         append_run(_unseen(failures, store.read("failures", FAILURE_SCHEMA)), store.path, "failures",
                    f"{run_id}-{table}")
     return written
@@ -168,8 +173,12 @@ def profile_ingest(inputs: Tables, store: Store) -> DataFrame:
     return _append_outputs(store, new_run_id(), rows, "profiles", failures=failures)
 
 
-def edge_rows(inputs: Tables, store: Store, cap: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New edges within the cap, missing pages, and accounts whose first page is unusable."""
+def edge_rows(inputs: Tables, store: Store, cap: int,
+              accounts: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New edges within the cap, missing pages, and accounts whose first page is unusable.
+
+    ``accounts`` limits all three to the accounts it lists.
+    """
     captures = inputs.captures
     kept = PG.edge_page_cap(captures, cap).select("capture_id")
     edges = ED.follow_edges(captures).join(kept, "capture_id", "left_semi")
@@ -185,11 +194,12 @@ def edge_rows(inputs: Tables, store: Store, cap: int) -> tuple[DataFrame, DataFr
     no_page1 = keyed.join(page1.select("uid", "friendship"), ["uid", "friendship"], "left_anti")
     failed = (bad.unionByName(no_page1).select(F.lit("edges").alias("stage"), "uid",
                                                F.lit("page_error").alias("reason")))
-    return rows, missing, CV.collect_reasons(failed)
+    found = rows, missing, CV.collect_reasons(failed)
+    return found if accounts is None else tuple(df.join(accounts, "uid", "left_semi").select(df.columns) for df in found)
 
 
-def edge_ingest(inputs: Tables, store: Store, cap: int = 2000) -> DataFrame:
-    rows, missing, failures = edge_rows(inputs, store, cap)
+def edge_ingest(inputs: Tables, store: Store, cap: int = 2000, accounts: DataFrame | None = None) -> DataFrame:
+    rows, missing, failures = edge_rows(inputs, store, cap, accounts)
     run_id = new_run_id()
     written = _append_outputs(store, run_id, rows, "edges", failures=failures)
     stored = store.read("missing_edge_pages", MISSING_PAGE_SCHEMA)
@@ -341,26 +351,66 @@ def window_crawl_run(inputs: Tables, store: Store, start: str, end: str) -> Data
     return ST.stage_progress(inputs.seed_accounts, replace(store, skip_finished=True).ledger(inputs), start, end)
 
 
+class AccountTables(Tables):
+    """Input tables with other accounts in the place of the seed list."""
+
+    def __init__(self, inputs: Tables, accounts: DataFrame):
+        super().__init__(inputs.spark, inputs.folder)
+        self.seed_accounts = accounts
+
+
+def board_crawl_run(inputs: Tables, store: Store, date: str, period_type: str, cap: int, start: str,
+                    end: str) -> DataFrame:
+    """From one ranking date to everything stored about its accounts.
+
+    Appends the rankings of the date, then profiles, edges, and the window's posts, comments and
+    replies of every account ranked on it. Returns, per stage, the accounts, the rows appended and the
+    accounts that failed.
+    """
+    written = {"rankings": ranking_ingest(inputs, store, date, period_type)}
+    ranked = (inputs.board_history.select("date", "period_type", "uid")
+              .unionByName(store.read("rankings", RANKING_SCHEMA).select("date", "period_type", "uid")))
+    accounts = cut_lineage(RK.distinct_ranked_accounts(ranked, date, period_type).select("uid"), "accounts")
+    inputs = AccountTables(inputs, accounts)
+    written["profiles"] = profile_ingest(inputs, store)
+    written["edges"] = edge_ingest(inputs, store, cap, accounts)
+    parsed = Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed.prepare(*POST_NEEDS, *COMMENT_NEEDS, *REPLY_NEEDS)
+    written["posts"] = post_ingest(inputs, store, start, end, parsed)
+    written["comments"] = comment_ingest(inputs, store, start, end, written["posts"], parsed)
+    written["replies"] = reply_ingest(inputs, store, start, end, written["posts"], written["comments"], parsed)
+    total = accounts.count()
+    report = [(stage, total, rows.count(),
+               store.failed[stage].select("uid").distinct().count() if stage in store.failed else 0)
+              for stage, rows in written.items()]
+    return store.spark.createDataFrame(report, "stage string, total bigint, appended bigint, failed bigint")
+
+
 # ---------------------------------------------------------------------------------------------
 # Legacy back-fill
 
 
-def legacy_backfill(inputs: Tables, store: Store) -> DataFrame:
-    """Clean the four dumps, check them against the stored schemas, append what conforms.
+# Target table -> its dump, the dump's cleaning rules and the declared columns.
+BACKFILLS = {
+    "profiles": ("profile_dump", LG.clean_profile_dump, CF.PROFILES),
+    "edges": ("edge_dump", LG.clean_edge_dump, CF.EDGES),
+    "posts": ("post_dump", LG.clean_post_dump, CF.POSTS),
+    "comments": ("comment_dump", LG.clean_comment_dump, CF.COMMENTS),
+}
+
+
+def _backfill(store: Store, dumps: dict[str, DataFrame], per: list[str]) -> DataFrame:
+    """Clean the dumps, check them against the stored schemas and append what conforms.
 
-    Rejected rows are written with their reasons. Returns per target the rows read, dropped by
-    cleaning, rejected by the schema and appended. Repeats are not merged: a rerun appends again.
+    Rejected rows are written with their reasons. Returns, per target and the columns ``per``, the
+    rows read, dropped by cleaning, rejected by the schema and appended. Repeats are not merged: a
+    rerun appends again.
     """
     run_id = new_run_id()
-    plans = [
-        ("profiles", inputs.profile_dump, LG.clean_profile_dump, CF.PROFILES),
-        ("edges", inputs.edge_dump, LG.clean_edge_dump, CF.EDGES),
-        ("posts", inputs.post_dump, LG.clean_post_dump, CF.POSTS),
-        ("comments", inputs.comment_dump, LG.clean_comment_dump, CF.COMMENTS),
-    ]
     results = []
-    for target, dump, clean, fields in plans:
-        conformed = CF.conform(clean(dump), fields, keep=["spider_time"])
+    for target, (name, clean, fields) in BACKFILLS.items():
+        dump = dumps[name]
+        conformed = CF.conform(clean(dump, keep=("source_file",)), fields, keep=["spider_time", "source_file"])
         checked = append_run(conformed, store.path, f"backfill_checked/{target}", run_id)
         # Accepted rows join the same stored table the ingests append to, with their snapshot date.
         schema = spark_schema(store.spark, STORED_SCHEMAS[target])
@@ -369,19 +419,34 @@ def legacy_backfill(inputs: Tables, store: Store) -> DataFrame:
         append_run(accepted, store.path, target, f"backfill-{run_id}")
         append_run(CF.rejected(checked), store.path, f"rejected/{target}", run_id)
         # One aggregate over the dump rows and the checked rows gives all four counts.
-        tagged = (dump.select(F.lit(True).alias("is_read"), F.lit(False).alias("is_rejected"))
-                  .unionByName(checked.select(F.lit(False).alias("is_read"),
+        tagged = (dump.select("source_file", F.lit(True).alias("is_read"), F.lit(False).alias("is_rejected"))
+                  .unionByName(checked.select("source_file", F.lit(False).alias("is_read"),
                                               (F.size("reasons") > 0).alias("is_rejected"))))
-        counts = tagged.agg(F.count_if("is_read").alias("read"),
-                            F.count_if(~F.col("is_read")).alias("kept"),
-                            F.count_if("is_rejected").alias("rejected"))
+        counts = tagged.groupBy(*per).agg(F.count_if("is_read").alias("read"),
+                                          F.count_if(~F.col("is_read")).alias("kept"),
+                                          F.count_if("is_rejected").alias("rejected"))
         results.append(counts.select(
-            F.lit(target).alias("target"), "read", (F.col("read") - F.col("kept")).alias("dropped"),
+            F.lit(target).alias("target"), *per, "read", (F.col("read") - F.col("kept")).alias("dropped"),
             "rejected", (F.col("kept") - F.col("rejected")).alias("appended")))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, results)
+
+
+def legacy_backfill(inputs: Tables, store: Store) -> DataFrame:
+    """Back-fill the stored tables from the dump tables; counts per target."""
+    return _backfill(store, {name: getattr(inputs, name) for name, _, _ in BACKFILLS.values()}, per=[])
+
+
+def csv_backfill(store: Store, folders: dict[str, str]) -> DataFrame:
+    """Back-fill the stored tables from CSV dump files; counts per target and file.
+
+    ``folders`` names the folder that holds each dump's files, at any depth. Profile dumps are separated
+    by commas, the others by tabs.
+    """
+    dumps = {name: scan_dumps(store.spark, path, "," if name == "profile_dump" else "\t")
+             for name, path in folders.items()}
+    return _backfill(store, dumps, per=["source_file"]).select(
+        "target", "source_file", snapshot_date("source_file").alias("spider_time"), "read", "dropped",
+        "rejected", "appended")
 
 
 # DuckDB SQL stating what a first run of the profile and ranking ingests appends (empty store).

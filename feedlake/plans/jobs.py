@@ -25,12 +25,14 @@ from feedlake.operators import posts as PS
 from feedlake.operators import profiles as PF
 from feedlake.operators import rankings as RK
 from feedlake.operators import stored as ST
+from feedlake.operators import threads as TH
 from feedlake.plans import ingest as IN
 from feedlake.plans.parsed import Parsed
 from feedlake.session import fresh_path
 from feedlake.sources import captures as CP
 from feedlake.sources import store as SS
 from feedlake.sources.tables import Tables
+from feedlake.streaming import health as HE
 from feedlake.streaming.incremental import incremental_ingest as incremental_ingest_stream
 
 # Defaults for parameterised jobs: a one-week crawl window, the ranking board of that week, an
@@ -437,6 +439,11 @@ def window_crawl_run(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=
     return IN.window_crawl_run(_t(spark, folder), _store(spark, store), start, end)
 
 
+def board_crawl_run(spark, folder, date=DEFAULT_BOARD_DATE, period_type=DEFAULT_PERIOD, cap=DEFAULT_EDGE_CAP,
+                    start=DEFAULT_START, end=DEFAULT_END, store=None):
+    return IN.board_crawl_run(_t(spark, folder), _store(spark, store), date, period_type, cap, start, end)
+
+
 def legacy_backfill(spark, folder, store=None):
     return IN.legacy_backfill(_t(spark, folder), _store(spark, store))
 
@@ -449,6 +456,11 @@ def incremental_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, stor
                                      max_files_per_trigger)
 
 
+def crawl_health(spark, folder, landed=None, checkpoint=None, max_files_per_trigger=None):
+    landed = landed or fresh_path(spark, "request-outcomes")
+    return HE.crawl_health(spark, folder, landed, checkpoint or f"{landed}-checkpoint", max_files_per_trigger)
+
+
 # --- stored tables: versioned update and CSV export ------------------------------------------
 
 # Example update: move one account's ranking rows to another board date.
@@ -492,5 +504,15 @@ def edge_attributes(spark, folder):
     return ED.edge_attributes(_t(spark, folder).captures)
 
 
+def comment_threads(spark, folder):
+    t = _t(spark, folder)
+    return TH.comment_threads(t.thread_posts, t.thread_comments)
+
+
+def reply_influence(spark, folder):
+    t = _t(spark, folder)
+    return TH.reply_influence(t.thread_posts, t.thread_comments)
+
+
 def edge_reciprocity(spark, folder):
     return AC.edge_reciprocity(_t(spark, folder).edge_dump)

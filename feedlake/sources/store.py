@@ -105,11 +105,25 @@ def legacy_csv_scan(spark: SparkSession, path: str, columns: list[str], sep: str
     schema = StructType([StructField(c, StringType()) for c in columns])
     df = (spark.read.schema(schema).option("header", True).option("sep", sep)
           .option("quote", '"').option("escape", '"').option("multiLine", True)
-          .option("encoding", "UTF-8").csv(path))
+          .option("lineSep", "\n").option("recursiveFileLookup", True).option("encoding", "UTF-8").csv(path))
     nulled = {c: F.when(~F.col(c).isin(NA_TOKENS) & (F.col(c) != ""), F.col(c)) for c in columns}
     return df.withColumns(nulled).withColumn("source_file", local_path(F.col("_metadata.file_path")))
 
 
+def scan_dumps(spark: SparkSession, folder: str, sep: str) -> DataFrame:
+    """Every CSV dump below ``folder``, at any depth, read by :func:`legacy_csv_scan`.
+
+    Columns are those of the header. ``source_file`` is the dump's path below the folder; a dump may
+    also be a folder named like a file, holding its parts.
+    """
+    columns = (spark.read.option("header", True).option("sep", sep).option("recursiveFileLookup", True)
+               .csv(folder).columns)
+    path = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
+    below = F.substring_index(path, folder.split(":")[-1].rstrip("/"), -1)
+    dump = F.regexp_replace(below, r"(\.csv)/[^/]+$", "$1")
+    return legacy_csv_scan(spark, folder, columns, sep).withColumn("source_file", dump)
+
+
 def local_path(c):
     """A file URI as a plain path ('file:///a/b' -> '/a/b')."""
     return F.regexp_replace(c, r"^file:(//)?", "")

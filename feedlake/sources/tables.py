@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Inputs of the capture store, one Parquet file (or folder) each.
 TABLE_NAMES = ["captures", "seed_accounts", "board_history", "ledger", "reply_store",
-               "profile_dump", "edge_dump", "post_dump", "comment_dump"]
+               "profile_dump", "edge_dump", "post_dump", "comment_dump", "thread_posts",
+               "thread_comments"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
