@@ -16,7 +16,7 @@ from feedlake.functions.text import (ESCAPED_CRLF, all_matches, first_match, nor
                                      unescape_text)
 from feedlake.operators.comments import with_label
 from feedlake.operators.stored import check_window, stored_posts
-from feedlake.sources.captures import good, is_kind, owner_uid, request_keys
+from feedlake.sources.captures import feeds_of_window, good, is_kind, owner_uid, request_keys
 
 # Card boundaries in escaped page text: the opening marker (three spaces included) and the
 # marker of the element that follows every card.
@@ -264,7 +264,7 @@ def window_cards(cards: DataFrame, start: str, end: str) -> DataFrame:
 def new_posts(captures: DataFrame, post_dump: DataFrame, start: str, end: str) -> DataFrame:
     """Unpinned cards of the window's feeds whose post is not stored for that account and window."""
     s, e = check_window(start, end)
-    cards = drop_pinned_cards(window_cards(feed_card_rows(captures), start, end))
+    cards = drop_pinned_cards(feed_card_rows(feeds_of_window(captures, start, end)))
     stored = (stored_posts(post_dump)
               .where(F.to_date("created_at").between(F.lit(s), F.lit(e)) & F.col("mid").isNotNull())
               .select("uid", "mid"))

@@ -213,7 +213,7 @@ def edge_ingest(inputs: Tables, store: Store, cap: int = 2000, accounts: DataFra
 
 def post_rows(inputs: Tables, store: Store, start: str, end: str, parsed: Parsed | None = None):
     """(new posts, ledger rows, failures) of the feed stage for pending accounts and the window."""
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
     parsed.prepare(*POST_NEEDS)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "weibo", start, end)
@@ -262,7 +262,7 @@ def _stored_window_posts(store: Store, start: str, end: str) -> DataFrame:
 def comment_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: DataFrame,
                  parsed: Parsed | None = None):
     """(new root comments, ledger rows, failures, window posts) for the window's posts."""
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "first_comment", start, end)
     posts = (new_posts.select("uid", "mid").unionByName(_stored_window_posts(store, start, end))
@@ -283,7 +283,7 @@ def comment_rows(inputs: Tables, store: Store, start: str, end: str, new_posts:
 
 def comment_ingest(inputs: Tables, store: Store, start: str, end: str,
                    new_posts: DataFrame | None = None, parsed: Parsed | None = None) -> DataFrame:
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
     parsed.prepare(*(POST_NEEDS if new_posts is None else ()), *COMMENT_NEEDS)
     if new_posts is None:
         new_posts, _, _ = post_rows(inputs, store, start, end, parsed)
@@ -294,7 +294,7 @@ def comment_ingest(inputs: Tables, store: Store, start: str, end: str,
 def reply_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: DataFrame,
                new_comments: DataFrame, parsed: Parsed | None = None):
     """(new replies, ledger rows, failures) under the window's root comments."""
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "second_comment", start, end)
     every = ST.seed_uids(inputs.seed_accounts)
@@ -327,7 +327,7 @@ def reply_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: Da
 def reply_ingest(inputs: Tables, store: Store, start: str, end: str,
                  new_posts: DataFrame | None = None, new_comments: DataFrame | None = None,
                  parsed: Parsed | None = None) -> DataFrame:
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
     parsed.prepare(*(POST_NEEDS if new_posts is None else ()), *COMMENT_NEEDS, *REPLY_NEEDS)
     if new_posts is None:
         new_posts, _, _ = post_rows(inputs, store, start, end, parsed)
@@ -343,7 +343,7 @@ def window_crawl_run(inputs: Tables, store: Store, start: str, end: str) -> Data
     Each stage appends its rows, then its ledger rows, then its failures, before the next stage
     starts; the later stages take the rows the earlier ones wrote (read back from storage).
     """
-    parsed = Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed = Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
     parsed.prepare(*POST_NEEDS, *COMMENT_NEEDS, *REPLY_NEEDS)
     posts = post_ingest(inputs, store, start, end, parsed)
     comments = comment_ingest(inputs, store, start, end, posts, parsed)
@@ -374,7 +374,7 @@ def board_crawl_run(inputs: Tables, store: Store, date: str, period_type: str, c
     inputs = AccountTables(inputs, accounts)
     written["profiles"] = profile_ingest(inputs, store)
     written["edges"] = edge_ingest(inputs, store, cap, accounts)
-    parsed = Parsed(store.spark, inputs.captures, inputs.post_dump)
+    parsed = Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
     parsed.prepare(*POST_NEEDS, *COMMENT_NEEDS, *REPLY_NEEDS)
     written["posts"] = post_ingest(inputs, store, start, end, parsed)
     written["comments"] = comment_ingest(inputs, store, start, end, written["posts"], parsed)

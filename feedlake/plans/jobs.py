@@ -395,7 +395,7 @@ def completion_ledger(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
 
 def failed_accounts(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
     t = _t(spark, folder)
-    parsed = Parsed(spark, t.captures, t.post_dump).prepare(
+    parsed = Parsed(spark, t.captures, t.post_dump, start, end).prepare(
         "cards", "ok_longtext_mids", "chains", "root_comments", "feed_parts", "feed_cutoff",
         "feed_status")
     return CV.failed_accounts(t.captures, t.seed_accounts, t.post_dump, start, end, parsed)

@@ -97,6 +97,18 @@ def of_kind(captures: DataFrame, kind: str) -> DataFrame:
     return captures.where(is_kind(kind))
 
 
+def feeds_of_window(captures: DataFrame, start: str, end: str) -> DataFrame:
+    """Feed pages requested for one window. Only urls are read, so other pages are never parsed."""
+    return captures.where(is_kind("feed") & (url_param("start_time") == start) & (url_param("end_time") == end))
+
+
+def pages_of_board(captures: DataFrame, date: str, period_type: str) -> DataFrame:
+    """Ranking pages requested for one date and period type, told by url and form body alone."""
+    html = is_kind("rank_html") & (url_param("date") == date) & (url_param("period_type") == period_type)
+    json = is_kind("rank_json") & (form_param("dt") == date) & (form_param("period_type") == period_type)
+    return captures.where(html | json)
+
+
 def owner_uid(page_id: Column | str) -> Column:
     """Account id of a page id: the page id without its 6-digit domain."""
     page_id = F.col(page_id) if isinstance(page_id, str) else page_id
