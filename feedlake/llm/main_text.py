@@ -89,14 +89,17 @@ class Page:
         if tag not in VOID and not attributes.endswith("/"):
             self.open.append(node)
 
-    @staticmethod
-    def _beside(tag: str, attributes: str) -> bool:
-        if tag in ASIDE_TAGS:
-            return True
-        if tag in ("article", "main") or not attributes:
+    def _beside(self, tag: str, attributes: str) -> bool:
+        """Whether a new element is no part of the article. An article's own header holds its headline."""
+        if tag in ("article", "main"):
             return False
         names = " ".join(x or y or z for x, y, z in NAMES.findall(attributes)).lower()
-        return bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        beside = ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names))
+        if tag in ASIDE_TAGS:
+            beside.add(tag)
+        if beside == {"header"}:
+            return all(self.tags[node] != "article" for node in self.open)
+        return bool(beside)
 
     def _close(self, tag: str, within: set[str]) -> None:
         """Close the innermost open ``tag`` and all inside it, looking no further than ``within``."""

@@ -19,6 +19,12 @@ def test_page_without_semantic_elements():
     assert main_text(page) == f"{LONG.strip()}\n\nShort.\n\n{LONG.strip()}"
 
 
+def test_headers_of_the_page_and_of_the_article():
+    page = f"""<header><p>{LONG}</p></header><main><article><header class="entry-header"><h1>Title</h1></header>
+    <p>{LONG}</p></article><article><p class="share-header">Share this</p></article></main>"""
+    assert main_text(page) == f"Title\n\n{LONG.strip()}"
+
+
 def test_odd_sources():
     assert [main_text(x) for x in (None, "", "<", "<p>", "<!--", "<script>x")] == ["", "", "<", "", "", ""]
     assert main_text("plain text") == "plain text"
