@@ -20,8 +20,9 @@ from feedlake.llm.byte_bpe import encode_texts
 from feedlake.llm.decontaminate import drop_contaminated
 from feedlake.llm.language_spans import keep_identified
 from feedlake.llm.signature_tree import keep_one_of_each_group
-from feedlake.llm.tables import materialize, read_table
+from feedlake.llm.tables import read_table
 from feedlake.llm.toxicity import drop_toxic
+from feedlake.session import cut_lineage
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,5 +53,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over ``documents``, each result written to the shared folder and read again."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), f"stage-{name}")
+        docs = cut_lineage(stage(spark, docs, folder), f"stage-{name}")
     return docs

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.decontaminate import text_slices
 from feedlake.llm.hashed_words import HashedWords
-from feedlake.llm.tables import extended, id_bucket, materialize, read_table
+from feedlake.llm.tables import extended, id_bucket, read_table
+from feedlake.session import cut_lineage
 
 SLICE_CHARS = 1_000_000
 SLOT_BITS = 19
@@ -216,7 +217,7 @@ def train_model(texts: DataFrame, frequent: FrequentWords, shares: np.ndarray) -
 def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its words, how many are known, and log10 probabilities by counts and by model."""
     training = training.select(F.col(text).alias("text"))
-    counts = materialize(count_words(training), "word-counts")
+    counts = cut_lineage(count_words(training), "word-counts")
     frequent = frequent_words(counts)
     own = docs.sparkSession.createDataFrame(
         [(int(w), i) for i, w in enumerate(frequent.own.view(np.int64))], "word long, own int")
@@ -256,7 +257,7 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
                                   ("rare", pa.list_(pa.int64()))]))
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    scored = materialize(rows.mapInArrow(
+    scored = cut_lineage(rows.mapInArrow(
         score, extended(rows.schema.fields[:1], "n_tokens long, known long, count_logs double, "
                                                 "class_logs double, rare array<long>"))
         .withColumn("row", F.monotonically_increasing_id()), "text-scores")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.tables import materialize
+from feedlake.session import cut_lineage
 
 
 def _towards_least(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours is pre-aggregated before the shuffle, and each round is written and read back.
     """
     a, b = (F.col(f"`{name}`") for name in edges.columns)
-    stars = materialize(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    stars = cut_lineage(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
                         .where("a > b").distinct(), "component-edges")
     before = None
     while True:
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = state
         large = _towards_least(stars, both_ways=True).where("a > b").distinct()
-        stars = materialize(_towards_least(large, both_ways=False).where("a > b").distinct(),
+        stars = cut_lineage(_towards_least(large, both_ways=False).where("a > b").distinct(),
                             "component-edges")
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         stars.select("b", "b").distinct())

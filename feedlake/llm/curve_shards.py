@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from feedlake.llm.tables import materialize, read_table
+from feedlake.llm.tables import read_table
+from feedlake.session import cut_lineage
 
 BITS = 6
 
@@ -89,7 +90,7 @@ def number_rows(rows: DataFrame, order: list[str]) -> DataFrame:
     place = F.monotonically_increasing_id()
     ranged = rows.withColumn("input_place", place).repartitionByRange(*order, "input_place")
     ranged = ranged.sortWithinPartitions(*order, "input_place").drop("input_place")
-    placed = materialize(ranged.withColumn("place", place), "curve-order")
+    placed = cut_lineage(ranged.withColumn("place", place), "curve-order")
     block = F.shiftright("place", 33)
     sizes = placed.groupBy(block.alias("block")).agg(F.count("*").alias("rows"))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -125,7 +126,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
     """Shard of every row of ``documents`` by language, source and size, with a text checksum."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = materialize(read_table(spark, folder, "documents").select(
+    rows = cut_lineage(read_table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), order_code(F.col("lang")).alias("lang_code"),
         order_code(F.col("source")).alias("source_code")), "document-sizes")

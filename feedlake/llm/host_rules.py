@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.tables import materialize, read_table
+from feedlake.llm.tables import read_table
+from feedlake.session import cut_lineage
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -124,7 +125,7 @@ def judge_by_host(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     read. Hosts are pre-aggregated before the shuffle, and the join can split a host that holds a
     large share of all documents.
     """
-    results = materialize(rule_results(docs, doc_id, text, host), "rule-results")
+    results = cut_lineage(rule_results(docs, doc_id, text, host), "rule-results")
     judged = results.join(host_rates(results), "host", "left")
     poor_host = F.coalesce(F.col("host_failure_rate") > max_host_failure_rate, F.lit(False))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from feedlake.llm.components import connected_components
 from feedlake.llm.decontaminate import text_slices
 from feedlake.llm.hashed_words import HashedWords, mix
-from feedlake.llm.tables import extended, materialize, read_table, whole_rows
+from feedlake.llm.tables import extended, read_table, whole_rows
+from feedlake.session import cut_lineage
 
 MISS_CHANCE = 1e-9
 SLICE_CHARS = 1_000_000
@@ -185,13 +186,13 @@ def text_sets(docs: DataFrame, doc_id: str, text: str, width: int, percent: int)
 def similar_links(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, width: int,
                   percent: int) -> DataFrame:
     """Links (a, b) between nodes with different, similar sets; enough to connect each group."""
-    nodes = materialize(sets.where(F.size("keys") > 0).groupBy("node").agg(
+    nodes = cut_lineage(sets.where(F.size("keys") > 0).groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("row"), F.first("n_shingles").alias("n_shingles"),
         F.first("keys").alias("keys")), "set-nodes")
     keyed = nodes.select(F.explode("keys").alias("key"), "node")
     shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")) \
         .where("least < most").select("key", "least")
-    blocks = materialize(connected_components(
+    blocks = cut_lineage(connected_components(
         keyed.join(shared, "key").where("node > least").select("node", "least")), "set-blocks")
 
     sized = nodes.select("node", "row", "n_shingles").join(blocks, "node")
@@ -229,8 +230,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Two documents link when their shingle sets have at least ``percent`` percent of their union in
     common; the component is named by the smallest document id that links reach.
     """
-    sets = materialize(text_sets(docs, doc_id, text, width, percent), "shingle-sets")
-    groups = materialize(connected_components(similar_links(docs, sets, doc_id, text, width, percent)), "set-groups")
+    sets = cut_lineage(text_sets(docs, doc_id, text, width, percent), "shingle-sets")
+    groups = cut_lineage(connected_components(similar_links(docs, sets, doc_id, text, width, percent)), "set-groups")
     named = (sets.drop("keys").join(groups, "node", "left")
              .withColumn("group", F.coalesce("component", "node")).drop("component", "node"))
     least = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))

@@ -1,4 +1,4 @@
-"""Reading input tables and cutting lineage through the cluster's shared folder."""
+"""Helpers for tables of documents: reading, held-out buckets, rows kept whole beside their text."""
 
 from __future__ import annotations
 
@@ -6,21 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.session import fresh_path
 from feedlake.sources.tables import read_table
 
-__all__ = ["extended", "id_bucket", "materialize", "read_table", "whole_rows"]
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    The result no longer depends on the work that made it, so a lost executor repeats only reads,
-    and several later passes do not compute the rows again.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["extended", "id_bucket", "read_table", "whole_rows"]
 
 
 def id_bucket(doc_id: Column, buckets: int) -> Column:
@@ -31,7 +19,6 @@ def id_bucket(doc_id: Column, buckets: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % buckets
 
 
-
 def extended(fields: list[T.StructField], added: str) -> T.StructType:
     """A schema of ``fields`` followed by the columns that the DDL text ``added`` names."""
     return T.StructType([*fields, *T.StructType.fromDDL(added)])
