@@ -183,6 +183,27 @@ def text_sets(docs: DataFrame, doc_id: str, text: str, width: int, percent: int)
         rows.schema.fields[:1], "text_hash long, n_shingles long, node long, keys array<long>"))
 
 
+def units_of_work(sized: DataFrame) -> DataFrame:
+    """Every node with the units (``bucket``, ``i``, ``j``) that compare it, none above a few chunks.
+
+    ``sized`` has ``node``, ``row``, ``n_shingles`` and ``component``, which becomes the ``block``.
+    """
+    totals = sized.groupBy("component").agg(F.sum("n_shingles").alias("tokens"))
+    tokens = totals.agg(F.sum("tokens")).first()[0] or 0
+    chunks = F.ceil(F.col("tokens") / CHUNK_TOKENS).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
+    # A chunk meets every other chunk of its block once; a single chunk meets itself.
+    pairs = F.when(F.col("chunks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
+        F.transform(F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda c: c != F.col("own")),
+                    lambda c: F.struct(F.least(c, F.col("own")).alias("i"), F.greatest(c, F.col("own")).alias("j"))))
+    # Blocks of one chunk share units; of larger ones, each pair of chunks is a unit by itself.
+    bucket = F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("component"), F.lit(1 + tokens // CHUNK_TOKENS * 4))) \
+        .otherwise(F.col("component"))
+    return (sized.join(totals.withColumn("chunks", chunks), "component").withColumn("own", own)
+            .select("node", "row", F.col("component").alias("block"), bucket.alias("bucket"), F.explode(pairs).alias("pair"))
+            .select("node", "row", "block", "bucket", "pair.i", "pair.j"))
+
+
 def similar_links(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, width: int,
                   percent: int) -> DataFrame:
     """Links (a, b) between nodes with different, similar sets; enough to connect each group."""
@@ -195,32 +216,20 @@ def similar_links(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, widt
     blocks = cut_lineage(connected_components(
         keyed.join(shared, "key").where("node > least").select("node", "least")), "set-blocks")
 
-    sized = nodes.select("node", "row", "n_shingles").join(blocks, "node")
-    totals = sized.groupBy("component").agg(F.sum("n_shingles").alias("tokens"))
-    tokens = totals.agg(F.sum("tokens")).first()[0] or 0
-    chunks = F.ceil(F.col("tokens") / CHUNK_TOKENS).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
-    # A chunk meets every other chunk of its block once; a single chunk meets itself.
-    pairs = F.when(F.col("chunks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
-        F.transform(F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda c: c != F.col("own")),
-                    lambda c: F.struct(F.least(c, F.col("own")).alias("i"), F.greatest(c, F.col("own")).alias("j"))))
-    work = (sized.join(totals.withColumn("chunks", chunks), "component").withColumn("own", own)
-            .select("node", "row", F.col("component").alias("block"), F.explode(pairs).alias("pair")))
+    work = units_of_work(nodes.select("node", "row", "n_shingles").join(blocks, "node"))
     texts = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("text"))
     ready = texts.join(work, (F.col("_hash") == F.col("row.text_hash")) & F.col("_id").eqNullSafe(F.col("row.doc_id")))
-    # Small blocks share a task's unit of work.
-    bucket = F.pmod(F.xxhash64("block", "pair"), F.lit(1 + tokens // CHUNK_TOKENS * 4))
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, block in part.groupby(["block", "i", "j"], sort=False):
+        for _, block in part.groupby("block", sort=False):
             block = block.drop_duplicates("node")
             own_sets = [s for run in text_slices(block["text"].tolist(), SLICE_CHARS) for s in shingle_sets(run, width)]
             found += link_sets(block["node"].tolist(), own_sets, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return (ready.select(bucket.alias("bucket"), "block", "pair.i", "pair.j", "node", "text")
-            .groupBy("bucket").applyInPandas(link, "a long, b long"))
+    return (ready.select("bucket", "i", "j", "block", "node", "text")
+            .groupBy("bucket", "i", "j").applyInPandas(link, "a long, b long"))
 
 
 def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,

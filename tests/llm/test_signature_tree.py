@@ -60,6 +60,16 @@ def test_blocks_in_several_chunks(spark, monkeypatch):
     check(spark, rows, 3, 90)
 
 
+def test_units_stay_small_however_large_a_block_is(spark, monkeypatch):
+    monkeypatch.setattr(S, "CHUNK_TOKENS", 1000)
+    nodes = [(i, i, 10, 1) for i in range(4000)] + [(i, i, 10, i // 2) for i in range(4000, 4400)]
+    work = S.units_of_work(spark.createDataFrame(nodes, "node long, row long, n_shingles long, component long"))
+    units = work.groupBy("bucket", "i", "j").agg({"*": "count"}).collect()
+    assert max(r["count(1)"] for r in units) * 10 <= 4 * 1000
+    # The large block's 40 chunks meet in pairs.
+    assert sum(r.i < r.j for r in units) == 40 * 39 // 2
+
+
 def test_tree_links_what_all_pairs_link():
     rng = np.random.default_rng(2)
     pool = rng.integers(0, 2 ** 63, 400, dtype=np.uint64)
