@@ -26,6 +26,7 @@ from feedlake.llm.tables import extended, read_table
 # A comment, an element whose content is no markup, or one tag with quoted attribute values.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*+>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+(?:[\"'][^<>]*+)?)>"
@@ -63,9 +64,10 @@ class Page:
             if tag:
                 self._tag(tag.lower(), bool(found["end"]), found["attributes"])
         self._text(source[at:])
+        self._settle()
 
     def _text(self, text: str) -> None:
-        if text and not self.aside[self.open[-1]]:
+        if text:
             self.texts.append((self.open[-1], self.block, text))
 
     def _tag(self, tag: str, end: bool, attributes: str) -> None:
@@ -85,7 +87,7 @@ class Page:
         node, parent = len(self.tags), self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.aside.append(self.aside[parent] or self._beside(tag, attributes))
+        self.aside.append(self._beside(tag, attributes))
         if tag not in VOID and not attributes.endswith("/"):
             self.open.append(node)
 
@@ -101,6 +103,48 @@ class Page:
             return all(self.tags[node] != "article" for node in self.open)
         return bool(beside)
 
+    def _settle(self) -> None:
+        """Leave out the parts beside the article, but none that holds it.
+
+        Names alone do not tell a sidebar from a wrapper named after it. A part stays if it holds an
+        article or most of the text, unless an article stands outside all such parts.
+        """
+        size = len(self.tags)
+        while any(self.aside):
+            top, link, owner = [0] * size, [False] * size, [0] * size
+            for node in range(1, size):
+                parent = self.parents[node]
+                top[node] = top[parent] or (node if self.aside[node] else 0)
+                link[node] = link[parent] or self.tags[node] == "a"
+                owner[node] = node if self.tags[node] in ("article", "main") else owner[parent]
+            held, inside, free = [0] * size, [0] * size, [0] * size
+            for node, _, text in self.texts:
+                if not link[node] and (chars := len(text.strip())):
+                    held[node] += chars
+                    if owner[node]:
+                        inside[self.parents[owner[node]]] += chars
+                        free[owner[node]] += 0 if top[node] else chars
+            for node in range(size - 1, 0, -1):
+                held[self.parents[node]] += held[node]
+                inside[self.parents[node]] += inside[node]
+            rivals = {node for node in range(size) if free[node]}
+            # An article that holds the part itself is no rival of it, unless most of its text is elsewhere.
+            kept = [node for node in range(1, size) if top[node] == node
+                    and (inside[node] or 2 * held[node] > held[0]) and len(rivals) == (owner[node] in rivals)
+                    and 2 * held[node] > free[owner[node]]]
+            for node in kept:
+                self.aside[node] = False
+            # Wrappers nested in a kept one that hold the same article stay with it.
+            stay = set(kept)
+            for node in range(1, size):
+                if top[node] in stay and (inside[node] == inside[top[node]] if inside[top[node]]
+                                          else 2 * held[node] > held[0]):
+                    self.aside[node] = False
+            if not kept:
+                self.aside = [bool(node) for node in top]
+                break
+        self.texts = [text for text in self.texts if not self.aside[text[0]]]
+
     def _close(self, tag: str, within: set[str]) -> None:
         """Close the innermost open ``tag`` and all inside it, looking no further than ``within``."""
         for depth in range(len(self.open) - 1, 0, -1):

@@ -25,6 +25,19 @@ def test_headers_of_the_page_and_of_the_article():
     assert main_text(page) == f"Title\n\n{LONG.strip()}"
 
 
+def test_wrappers_named_like_side_parts():
+    side = f'<div class="sidebar"><p>{LONG[:80]}</p></div>'
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ("<div id='social-science'>", "</div>"),
+                       ("<form><div class=menu>", "</div></form>"), ("<main><div class=social>", "</div></main>")):
+        assert main_text(f"{start}{side}<div><p>{LONG}</p><p>{LONG}</p></div>{end}") == f"{LONG.strip()}\n\n{LONG.strip()}"
+    page = f"<form><article><p>{LONG}</p></article><aside><article><p>{LONG * 3}</p></article></aside></form>"
+    assert main_text(page) == LONG.strip()
+
+
+def test_drawing_closed_in_its_own_tag():
+    assert main_text(f'<svg class="icon" /><p>{LONG}</p><svg><text>drawn</text></svg>') == LONG.strip()
+
+
 def test_odd_sources():
     assert [main_text(x) for x in (None, "", "<", "<p>", "<!--", "<script>x")] == ["", "", "<", "", "", ""]
     assert main_text("plain text") == "plain text"
