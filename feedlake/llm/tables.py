@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from feedlake.sources.tables import read_table
 
-__all__ = ["extended", "id_bucket", "read_table", "whole_rows"]
+__all__ = ["extended", "id_bucket", "join_by_hot_key", "read_table", "whole_rows"]
+
+HOT_KEYS = 1000
 
 
 def id_bucket(doc_id: Column, buckets: int) -> Column:
@@ -31,3 +33,15 @@ def whole_rows(docs: DataFrame, text: str) -> DataFrame:
     """
     packed = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
     return docs.select(packed.alias("row"), F.col(f"`{text}`").alias("text"))
+
+
+def join_by_hot_key(rows: DataFrame, keyed: DataFrame, key: str, copies: str) -> DataFrame:
+    """``rows`` inner-joined with ``keyed``, which holds each key once and its number of rows in ``copies``.
+
+    Fewer than ``HOT_KEYS`` keys can have more than one row in ``HOT_KEYS`` each, so these are broadcast
+    whatever the size of the tables. Only rows of the other keys are shuffled, and none of them is hot.
+    """
+    hot = F.col(copies) * HOT_KEYS > F.lit(rows.count())
+    hot_keyed = F.broadcast(keyed.where(hot))
+    others = rows.join(hot_keyed.select(key), key, "left_anti")
+    return rows.join(hot_keyed, key).unionByName(others.join(keyed.where(~hot), key))
