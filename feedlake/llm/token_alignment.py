@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from feedlake.llm.byte_bpe import TreeCodec, read_ranks
 from feedlake.llm.decontaminate import text_slices
 from feedlake.llm.tables import extended, read_table
 from feedlake.session import cut_lineage
@@ -65,40 +65,25 @@ def aligned_groups(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int,
             at, shift = a + 1, b - a
 
 
-def byte_level_table() -> dict[str, int]:
-    """The visible characters by which byte-level vocabularies write the 256 bytes.
-
-    Bytes that are printable in Latin-1 stand for themselves, the others for characters from U+0100 on.
-    """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class TokenPairs:
     """Two tokenizers, with the bytes and the decimal name of every token."""
 
-    def __init__(self, byte_bpe: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(byte_bpe)
-        self.a.encode_special_tokens = True
+    def __init__(self, byte_ranks: bytes, piece_model: bytes):
+        ranks = read_ranks(byte_ranks)
+        self.a = TreeCodec(ranks)
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        table = byte_level_table()
-        size = self.a.get_vocab_size()
-        names = [self.a.id_to_token(i) or "" for i in range(size)]
-        self.bytes_a = [bytes(table[c] for c in name) for name in names]
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.bytes_a = [by_rank.get(i, b"") for i in range(max(by_rank) + 1)]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(self.b.id_to_piece(i) for i in range(self.b.get_piece_size()))]
-        self.names = [str(i) for i in range(max(size, len(self.bytes_b)))]
+        self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The token ids of each text after a space; none where a tokenizer changes the bytes."""
-        coded_a = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, coded_a, self.b.encode(texts, num_threads=1)):
-            whole = b" " + text.encode()
-            ids = a.ids
-            same = text and b"".join([self.bytes_b[i] for i in b]) == whole \
-                and b"".join([self.bytes_a[i] for i in ids]) == whole
-            yield (ids, b) if same else ([], [])
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            # Byte-level tokens always give back the bytes.
+            same = text and b"".join([self.bytes_b[i] for i in b]) == b" " + text.encode()
+            yield (self.a.encode(" " + text).tolist(), b) if same else ([], [])
 
     def align(self, a: list[int], b: list[int]) -> tuple[int, np.ndarray, str]:
         """The number of groups, the linked id pairs (``a << 32 | b``) and the groups written out."""
@@ -127,26 +112,24 @@ class TokenPairs:
 
 
 @lru_cache(maxsize=1)
-def _token_pairs(byte_bpe: str, piece_model: bytes) -> TokenPairs:
-    return TokenPairs(byte_bpe, piece_model)
+def _token_pairs(byte_ranks: bytes, piece_model: bytes) -> TokenPairs:
+    return TokenPairs(byte_ranks, piece_model)
 
 
-def aligned_texts(docs: DataFrame, byte_bpe_path: str, piece_model_path: str, doc_id: str = "doc_id",
+def aligned_texts(docs: DataFrame, byte_ranks_path: str, piece_model_path: str, doc_id: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``groups_sha256``, and its distinct linked
     ``pairs`` of token ids with how ``often`` each occurs.
 
     The driver reads the two vocabulary files, about 2 MB, and sends them to the workers once.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    with open(byte_bpe_path, encoding="utf-8") as a, open(piece_model_path, "rb") as b:
+    with open(byte_ranks_path, "rb") as a, open(piece_model_path, "rb") as b:
         files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     counts = "n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, often array<int>"
     schema = extended(rows.schema.fields[:1], counts)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         coders = _token_pairs(*files.value)
         for batch in batches:
             done = 0
@@ -177,7 +160,7 @@ def pair_counts(linked: DataFrame) -> DataFrame:
         "pair", "texts", (F.col("texts") == F.col("most")).alias("is_best"))
 
 
-def token_alignment(docs: DataFrame, byte_bpe_path: str, piece_model_path: str, doc_id: str = "doc_id",
+def token_alignment(docs: DataFrame, byte_ranks_path: str, piece_model_path: str, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, counts of tokens, groups and links, and how common its links are.
 
@@ -185,7 +168,7 @@ def token_alignment(docs: DataFrame, byte_bpe_path: str, piece_model_path: str,
     the number of texts that have each link.
     """
     # Rows are told apart by their place in the written table, so that repeated ids do not mix.
-    aligned = cut_lineage(aligned_texts(docs, byte_bpe_path, piece_model_path, doc_id, text)
+    aligned = cut_lineage(aligned_texts(docs, byte_ranks_path, piece_model_path, doc_id, text)
                           .withColumn("place", F.monotonically_increasing_id()), "aligned-texts")
     zipped = F.explode(F.arrays_zip("pairs", "often")).alias("link")
     linked = aligned.select("place", zipped).select("place", F.col("link.pairs").alias("pair"), "link.often")
@@ -207,5 +190,5 @@ def token_alignment(docs: DataFrame, byte_bpe_path: str, piece_model_path: str,
 def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Alignment of byte-level and sentence-piece tokens over all ``documents``."""
     path = tokenizers or os.environ["TOKENIZER_DIR"]
-    return token_alignment(read_table(spark, folder, "documents"), os.path.join(path, "byte_bpe_50k.json"),
+    return token_alignment(read_table(spark, folder, "documents"), os.path.join(path, "byte_bpe_50k.tiktoken"),
                            os.path.join(path, "piece_bpe_32k.model"))

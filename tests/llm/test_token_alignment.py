@@ -8,11 +8,12 @@ from itertools import accumulate
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from feedlake.llm import token_alignment as T
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-PATHS = [os.path.join(FOLDER, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+PATHS = [os.path.join(FOLDER, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
 
 
 def brute_groups(ends_a, ends_b):
@@ -43,15 +44,18 @@ def test_groups_match_common_ends(sizes, more_a, more_b):
 
 @pytest.fixture(scope="module")
 def coders():
-    with open(PATHS[0], encoding="utf-8") as a, open(PATHS[1], "rb") as b:
+    with open(PATHS[0], "rb") as a, open(PATHS[1], "rb") as b:
         return T.TokenPairs(a.read(), b.read())
 
 
 def brute(coders, rows):
+    # The same vocabulary, encoded by another library.
+    whole_encoder = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    whole_encoder.encode_special_tokens = True
     described, counts = [], Counter()
     for doc_id, text in rows:
         whole = " " + (text or "")
-        a = coders.a.encode(whole, add_special_tokens=False).ids
+        a = whole_encoder.encode(whole, add_special_tokens=False).ids
         b = coders.b.encode(text or "")
         if not text or any(b"".join(table[i] for i in ids) != whole.encode()
                            for table, ids in ((coders.bytes_a, a), (coders.bytes_b, b))):
