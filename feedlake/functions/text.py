@@ -49,6 +49,27 @@ def null_if_empty(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, arr)
 
 
+_JSON_END = "end of the text"
+
+
+def whole_json(c: Column | str) -> Column:
+    """A text parsed as JSON, to be read with :func:`is_whole` and :func:`json_field` only.
+
+    The parser stops after the first value, whatever follows. The text is therefore parsed as the first
+    element of an array whose second one is a mark: any other text around the value moves the mark away.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(f', "{_JSON_END}"]')))
+
+
+def is_whole(parsed: Column | str) -> Column:
+    """Whether the text was one JSON value and nothing else."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _JSON_END, F.lit(False))
+
+
+def json_field(parsed: Column | str, path: str, kind: str) -> Column:
+    return F.try_variant_get(parsed, f"$[0].{path}", kind)
+
+
 def unescape_slashes(c: Column | str) -> Column:
     return F.replace(col_of(c), F.lit(ESCAPED_SLASH), F.lit("/"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.picks import pick_one
-from feedlake.functions.text import normalize_api_time, normalize_counts, strip_markup
+from feedlake.functions.text import is_whole, json_field, normalize_api_time, normalize_counts, strip_markup, whole_json
 from feedlake.operators.stored import stored_comment_keys
 from feedlake.sources.captures import good, is_kind, request_keys
 
@@ -169,26 +169,21 @@ def classify_responses(captures: DataFrame) -> DataFrame:
 
 def with_label(df: DataFrame) -> DataFrame:
     """Add ``label`` to keyed capture rows (kind, status, body, page), parsing each body once."""
-    parsed = df.withColumn("_json", F.try_parse_json("body"))
+    parsed = df.withColumn("_json", whole_json("body"))
     return parsed.withColumn("label", response_label(v=F.col("_json"))).drop("_json")
 
 
-def response_label(kind: Column | None = None, v: Column | None = None) -> Column:
+def response_label(v: Column) -> Column:
     """Label expression over a keyed capture row (columns kind, status, body, page).
 
-    ``v`` is the body parsed with ``try_parse_json``; pass an already parsed column (see
-    :func:`with_label`) so the body is parsed once per row.
+    ``v`` is a column that holds the body parsed with ``whole_json``, so that it is parsed once per row.
     """
-    kind = F.col("kind") if kind is None else kind
-    body = F.col("body")
-    v = F.try_parse_json(body) if v is None else v
-    # The parser stops after the first value; text after it makes the body no JSON.
-    last = F.right(F.rtrim(body, F.lit(" \t\r\n")), F.lit(1))
-    is_json = v.isNotNull() & last.isin("}", "]")
-    ok = F.try_variant_get(v, "$.ok", "int")
-    msg = F.try_variant_get(v, "$.msg", "string")
-    users = F.try_variant_get(v, "$.users", "array<variant>")
-    html_type = F.schema_of_variant(F.try_variant_get(v, "$.data.html", "variant"))
+    kind, body = F.col("kind"), F.col("body")
+    is_json = is_whole(v)
+    ok = json_field(v, "ok", "int")
+    msg = json_field(v, "msg", "string")
+    users = json_field(v, "users", "array<variant>")
+    html_type = F.schema_of_variant(json_field(v, "data.html", "variant"))
     failed = F.coalesce(F.col("status") != 200, F.lit(True)) | body.isNull()
     comments = F.when(~is_json | (F.coalesce(ok, F.lit(1)) == 0), "error").otherwise("ok")
     replies = (F.when(is_json & (ok == 0) & (F.coalesce(msg, F.lit("")) == NO_DATA_MSG), "end")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.text import json_field, whole_json
 from feedlake.operators.comments import LEVELS, response_label
 from feedlake.session import cut_lineage
 from feedlake.sources.captures import is_kind, request_keys
@@ -31,9 +32,9 @@ def chain_pages(captures: DataFrame) -> DataFrame:
     """
     nodes = None
     for level, (kind, parent_key) in LEVELS.items():
-        caps = request_keys(captures.where(is_kind(kind))).withColumn("_json", F.try_parse_json("body"))
-        cursor_path = "$.data.max_id" if level == "root" else "$.max_id"
-        cursor_out = F.try_variant_get("_json", cursor_path, "string")
+        caps = request_keys(captures.where(is_kind(kind))).withColumn("_json", whole_json("body"))
+        cursor_path = "data.max_id" if level == "root" else "max_id"
+        cursor_out = json_field("_json", cursor_path, "string")
         is_start = F.col("max_id").isNull() if level == "root" else (F.col("max_id") == "0")
         part = caps.select(
             F.lit(level).alias("level"), F.col(parent_key).alias("parent"),
@@ -153,10 +154,10 @@ def edge_pages(captures: DataFrame) -> DataFrame:
     """First good follow-list JSON page per (uid, friendship, page), labelled, with total_number."""
     caps = request_keys(captures.where(is_kind("edges_json")))
     good = caps.where((F.col("status") == 200) & F.col("body").isNotNull())
-    parsed = good.withColumn("_json", F.try_parse_json("body"))
+    parsed = good.withColumn("_json", whole_json("body"))
     rows = parsed.select("uid", "friendship", "page", "capture_id", "attempt", "fetched_at",
                          "url", "request_body", response_label(v=F.col("_json")).alias("label"),
-                         F.try_variant_get("_json", "$.total_number", "bigint").alias("total_number"))
+                         json_field("_json", "total_number", "bigint").alias("total_number"))
     order = F.struct("attempt", "fetched_at", "capture_id")
     first = (rows.groupBy("url", "request_body")
              .agg(F.min_by(F.struct("uid", "friendship", "page", "capture_id", "label",

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.markup import element
 from feedlake.functions.picks import keep_first_good, pick_one
-from feedlake.functions.text import (ESCAPED_CRLF, all_matches, first_match, normalize_counts,
+from feedlake.functions.text import (ESCAPED_CRLF, all_matches, first_match, is_whole, json_field, normalize_counts,
                                      null_if_empty, parse_minute, strip_markup, unescape_slashes,
-                                     unescape_text)
+                                     unescape_text, whole_json)
 from feedlake.operators.comments import with_label
 from feedlake.operators.stored import check_window, stored_posts
 from feedlake.sources.captures import feeds_of_window, good, is_kind, owner_uid, request_keys
@@ -48,7 +49,7 @@ def card_fields(card: Column) -> dict[str, Column]:
         "mid": first_match(card, r'(?s)mid=\\"(.*?)\\"'),
         "screen_name": unescape_text(first_match(card, r'(?s)nick-name=\\"(.*?)\\"')),
         "created_at": parse_minute(first_match(card, r'(?s)WB_from S_txt2.*?title=\\"(.*?)\\"')),
-        "app_source": unescape_text(first_match(card, r"(?s)app_source.*?>(.*?)<\\/a>")),
+        "app_source": unescape_text(element(card, "a", {"action-type": "app_source"})),
         "pictures": F.when(F.size(pics) >= 2, F.slice(pics, 2, 1 << 30)),
         "pinned": card.contains(PINNED_MARK),
         "forward_count": _segment_count(card, r'node-type=\\"forward_btn_text\\"', "comment_btn_text"),
@@ -104,12 +105,12 @@ def longtext_pages(captures: DataFrame) -> DataFrame:
     """Per mid, the first good long-text page and its ``data.html`` when that is a JSON string."""
     pages = request_keys(good(captures.where(is_kind("longtext"))))
     parsed = pages.select("url", "request_body", "attempt", "fetched_at", "capture_id", "mid",
-                          F.try_parse_json("body").alias("_json"))
-    html = F.try_variant_get("_json", "$.data.html", "variant")
+                          whole_json("body").alias("_json"))
+    html = json_field("_json", "data.html", "variant")
     rows = parsed.select("url", "request_body", "attempt", "fetched_at", "capture_id", "mid",
-                         F.col("_json").isNotNull().alias("parses"),
+                         is_whole("_json").alias("parses"),
                          F.when(F.schema_of_variant(html) == "STRING",
-                                F.try_variant_get("_json", "$.data.html", "string")).alias("html"))
+                                json_field("_json", "data.html", "string")).alias("html"))
     rows = keep_first_good(rows)
     return pick_one(rows.where(F.col("mid").isNotNull()).drop("url", "request_body"), ["mid"],
                     ["attempt", "fetched_at", "capture_id"])

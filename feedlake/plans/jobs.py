@@ -337,20 +337,22 @@ def account_grade(spark, folder):
 
 def org_profiles(spark, folder):
     cap = _t(spark, folder).captures
-    return PF.org_profiles(PF.home_pages(cap), PF.about_pages(cap))
+    return PF.org_profiles(PF.home_pages(cap, counters=False), PF.about_pages(cap, PF.ABOUT_FIELDS))
 
 
 def person_profiles(spark, folder):
-    return PF.person_profiles(PF.info_pages(_t(spark, folder).captures))
+    names = [c for c in PF.PERSON_COLUMNS if c not in ("uid", "page_id")]
+    return PF.person_profiles(PF.info_pages(_t(spark, folder).captures, names))
 
 
 def profile_affiliations(spark, folder):
-    return PF.profile_affiliations(PF.info_pages(_t(spark, folder).captures))
+    return PF.profile_affiliations(PF.info_pages(_t(spark, folder).captures, ["company", "university", "tags"]))
 
 
 def profile_counters(spark, folder):
     cap = _t(spark, folder).captures
-    return PF.profile_counters(PF.home_pages(cap), PF.about_pages(cap), PF.info_pages(cap))
+    return PF.profile_counters(PF.home_pages(cap), PF.about_pages(cap, ["about_vip_rank", "about_growth_value"]),
+                               PF.info_pages(cap, [f"info_{c}" for c in PF.COUNTERS]))
 
 
 def assemble_profiles(spark, folder):
