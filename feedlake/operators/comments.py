@@ -110,7 +110,11 @@ def comments_with_authors(captures: DataFrame, level: str,
 
     ``columns`` limits the fields carried through the pick's shuffle to those a caller needs.
     """
-    rows = comment_elements(captures, level).where(F.col("comment_id").isNotNull())
+    return picked_comments(comment_elements(captures, level), columns)
+
+
+def picked_comments(elements: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    rows = elements.where(F.col("comment_id").isNotNull())
     if columns is not None:
         rows = rows.select("parent", "comment_id", "fetched_at", "capture_id", "position", *columns)
     picked = pick_one(rows, ["parent", "comment_id"], ["fetched_at", "capture_id", "position"])
@@ -124,12 +128,12 @@ def comment_keys(captures: DataFrame, level: str) -> DataFrame:
 
 
 def root_comments(captures: DataFrame) -> DataFrame:
-    out = comments_with_authors(captures, "root")
+    out = comments_with_authors(captures, "root", COMMENT_FIELDS)
     return out.select(F.col("parent").alias("mid"), "comment_id", *COMMENT_FIELDS)
 
 
 def reply_comments(captures: DataFrame) -> DataFrame:
-    out = comments_with_authors(captures, "reply")
+    out = comments_with_authors(captures, "reply", COMMENT_FIELDS)
     return out.select(F.col("parent").alias("first_comment_id"), "comment_id", *COMMENT_FIELDS)
 
 
@@ -137,7 +141,7 @@ def comment_authors(captures: DataFrame) -> DataFrame:
     """The author block of every root comment and reply, flattened."""
     parts = []
     for level in ("root", "reply"):
-        out = comments_with_authors(captures, level)
+        out = comments_with_authors(captures, level, AUTHOR_FIELDS)
         parts.append(out.select(F.lit(level).alias("level"), "parent", "comment_id", *AUTHOR_FIELDS))
     return parts[0].unionByName(parts[1])
 
@@ -170,7 +174,7 @@ def classify_responses(captures: DataFrame) -> DataFrame:
 def with_label(df: DataFrame) -> DataFrame:
     """Add ``label`` to keyed capture rows (kind, status, body, page), parsing each body once."""
     parsed = df.withColumn("_json", whole_json("body"))
-    return parsed.withColumn("label", response_label(v=F.col("_json"))).drop("_json")
+    return parsed.withColumn("label", response_label(F.col("_json"))).drop("_json")
 
 
 def response_label(v: Column) -> Column:

@@ -148,7 +148,7 @@ def failed_accounts(captures: DataFrame, seed_accounts: DataFrame, post_dump: Da
     else:
         cards_all, status = parsed.cards(), parsed.feed_status()
         ok_mids, chains = parsed.ok_longtext_mids(), parsed.chains()
-        root = parsed.comments("root").withColumnRenamed("parent", "mid")
+        root = parsed.root_comments().withColumnRenamed("parent", "mid")
     cards = window_post_cards(cards_all, start, end).join(accounts, "uid", "left_semi")
     reasons = (profile_reasons(captures, accounts)
                .unionByName(edge_reasons(captures, accounts))

@@ -24,26 +24,27 @@ START = "\u0000start"
 EDGE_PAGE_SIZE = 20
 
 
-def chain_pages(captures: DataFrame) -> DataFrame:
-    """One node per comment or reply request: its label, request cursor and returned cursor.
+def chain_nodes(captures: DataFrame, level: str) -> DataFrame:
+    """Every comment or reply response of a ``level``: its label, request cursor and returned cursor."""
+    kind, parent_key = LEVELS[level]
+    caps = request_keys(captures.where(is_kind(kind))).withColumn("_json", whole_json("body"))
+    cursor_path = "data.max_id" if level == "root" else "max_id"
+    is_start = F.col("max_id").isNull() if level == "root" else (F.col("max_id") == "0")
+    nodes = caps.select(
+        F.lit(level).alias("level"), F.col(parent_key).alias("parent"),
+        F.when(is_start, F.lit(START)).otherwise(F.col("max_id")).alias("key"),
+        F.col("max_id").alias("cursor_in"), response_label(F.col("_json")).alias("label"),
+        json_field("_json", cursor_path, "string").alias("cursor_out"),
+        F.struct((F.col("status") == 200).alias("good"), "fetched_at", "capture_id").alias("rank"))
+    return nodes.where(F.col("parent").isNotNull() & F.col("key").isNotNull())
+
+
+def picked_nodes(nodes: DataFrame) -> DataFrame:
+    """One node per comment or reply request.
 
     Per request (level, parent, request cursor) the latest status-200 capture is used (then the
     highest capture_id); a request seen only with failures is an error node.
     """
-    nodes = None
-    for level, (kind, parent_key) in LEVELS.items():
-        caps = request_keys(captures.where(is_kind(kind))).withColumn("_json", whole_json("body"))
-        cursor_path = "data.max_id" if level == "root" else "max_id"
-        cursor_out = json_field("_json", cursor_path, "string")
-        is_start = F.col("max_id").isNull() if level == "root" else (F.col("max_id") == "0")
-        part = caps.select(
-            F.lit(level).alias("level"), F.col(parent_key).alias("parent"),
-            F.when(is_start, F.lit(START)).otherwise(F.col("max_id")).alias("key"),
-            F.col("max_id").alias("cursor_in"),
-            response_label(v=F.col("_json")).alias("label"), cursor_out.alias("cursor_out"),
-            F.struct((F.col("status") == 200).alias("good"), "fetched_at", "capture_id").alias("rank"))
-        nodes = part if nodes is None else nodes.unionByName(part)
-    nodes = nodes.where(F.col("parent").isNotNull() & F.col("key").isNotNull())
     picked = (nodes.groupBy("level", "parent", "key")
               .agg(F.max_by(F.struct("cursor_in", "label", "cursor_out"), "rank").alias("n")))
     return picked.select("level", "parent", "key", "n.cursor_in", "n.label", "n.cursor_out")
@@ -140,8 +141,12 @@ def resolve_chains(nodes: DataFrame) -> DataFrame:
 
 def comment_cursor_chain(captures: DataFrame) -> DataFrame:
     """Per post (root) or root comment (reply): pages reached from page 1, completeness, next cursor."""
+    return chains_of(chain_nodes(captures, "root").unionByName(chain_nodes(captures, "reply")))
+
+
+def chains_of(nodes: DataFrame) -> DataFrame:
     complete = F.col("term") == "complete"
-    return resolve_chains(chain_pages(captures)).select(
+    return resolve_chains(picked_nodes(nodes)).select(
         "level", "parent", "pages", complete.alias("complete"),
         F.when(~complete, F.col("next_cursor")).alias("next_cursor"))
 
@@ -156,7 +161,7 @@ def edge_pages(captures: DataFrame) -> DataFrame:
     good = caps.where((F.col("status") == 200) & F.col("body").isNotNull())
     parsed = good.withColumn("_json", whole_json("body"))
     rows = parsed.select("uid", "friendship", "page", "capture_id", "attempt", "fetched_at",
-                         "url", "request_body", response_label(v=F.col("_json")).alias("label"),
+                         "url", "request_body", response_label(F.col("_json")).alias("label"),
                          json_field("_json", "total_number", "bigint").alias("total_number"))
     order = F.struct("attempt", "fetched_at", "capture_id")
     first = (rows.groupBy("url", "request_body")

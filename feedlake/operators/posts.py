@@ -62,16 +62,23 @@ def _feed_pages(captures: DataFrame) -> DataFrame:
     return request_keys(good(captures.where(is_kind("feed"))))
 
 
-def feed_card_rows(captures: DataFrame) -> DataFrame:
-    """Cards of every first-good feed part, with their fields; parts without cards have NULL card."""
+def card_rows(captures: DataFrame) -> DataFrame:
+    """Cards of every good feed response, with their fields; responses without cards have NULL card."""
     pages = _feed_pages(captures)
     rows = pages.select("url", "request_body", "attempt", "fetched_at", "capture_id", *FEED_KEYS,
                         "page", "part",
                         F.posexplode_outer(F.regexp_extract_all("body", F.lit(CARD_PATTERN), 1))
                         .alias("position", "card"))
-    rows = rows.withColumns(card_fields(F.col("card")))
-    rows = keep_first_good(rows, "position")
-    return rows.withColumn("uid", owner_uid("page_id"))
+    return rows.withColumns(card_fields(F.col("card")))
+
+
+def first_good_cards(rows: DataFrame) -> DataFrame:
+    return keep_first_good(rows, "position").withColumn("uid", owner_uid("page_id"))
+
+
+def feed_card_rows(captures: DataFrame) -> DataFrame:
+    """Cards of every first-good feed part, with their fields; parts without cards have NULL card."""
+    return first_good_cards(card_rows(captures))
 
 
 def feed_cards(captures: DataFrame) -> DataFrame:
@@ -155,13 +162,35 @@ def ok_longtext_mids(captures: DataFrame) -> DataFrame:
 # Assembly
 
 
-def enriched_texts(captures: DataFrame) -> DataFrame:
-    """mid, content, content_topics and urls of every usable long-text page, in one projection."""
-    texts = post_texts(captures)
-    topics = null_if_empty(all_matches("content", r"(?d)(#.*?#)"))
+def text_rows(captures: DataFrame) -> DataFrame:
+    """Every good long-text response with its cleaned text, topics and links.
+
+    ``ok`` tells whether it is usable, ``has_html`` whether it holds a text at all.
+    """
+    keys = ["url", "request_body", "attempt", "fetched_at", "capture_id", "mid"]
+    pages = request_keys(good(captures.where(is_kind("longtext")))).select(*keys, whole_json("body").alias("_json"))
+    is_text = F.schema_of_variant(json_field("_json", "data.html", "variant")) == "STRING"
+    rows = pages.select(*keys, is_whole("_json").alias("whole"), F.when(is_text, json_field("_json", "data.html", "string"))
+                        .alias("html"))
     hrefs = all_matches("html", r'(?s)<a\b[^>]*?\bhref="([^"]*)"[^>]*><i\b')
-    return texts.select("mid", "content", topics.alias("content_topics"),
-                        null_if_empty(F.transform(hrefs, unescape_slashes)).alias("urls"))
+    rows = rows.select(*keys, "whole", F.col("html").isNotNull().alias("has_html"),
+                       null_if_empty(F.transform(hrefs, unescape_slashes)).alias("urls"),
+                       strip_markup(F.replace(F.replace("html", F.lit(" "), F.lit("")), F.lit(ESCAPED_CRLF), F.lit("")))
+                       .alias("content"))
+    return rows.select(*keys, (F.col("whole") & F.col("has_html")).alias("ok"), "has_html",
+                       F.when(F.col("content") != "", F.col("content")).alias("content"),
+                       null_if_empty(all_matches("content", r"(?d)(#.*?#)")).alias("content_topics"), "urls")
+
+
+def picked_texts(rows: DataFrame) -> DataFrame:
+    """mid, content, content_topics and urls of the first good long text of each post."""
+    first = pick_one(keep_first_good(rows).where(F.col("mid").isNotNull()).drop("url", "request_body"), ["mid"],
+                     ["attempt", "fetched_at", "capture_id"])
+    return first.where("has_html").select("mid", "content", "content_topics", "urls")
+
+
+def enriched_texts(captures: DataFrame) -> DataFrame:
+    return picked_texts(text_rows(captures))
 
 
 def assemble_posts(captures: DataFrame, cards: DataFrame | None = None,

@@ -30,7 +30,7 @@ from feedlake.operators import posts as PS
 from feedlake.operators import profiles as PF
 from feedlake.operators import rankings as RK
 from feedlake.operators import stored as ST
-from feedlake.plans.parsed import Parsed
+from feedlake.plans.parsed import LandedPages, Parsed, StoredFacts
 from feedlake.session import cut_lineage
 from feedlake.sources.store import append_run, new_run_id, read_stored, scan_dumps
 from feedlake.sources.tables import Tables
@@ -65,9 +65,9 @@ EDGE_SCHEMA = ("friendship string, uid bigint, id bigint, idstr string, name str
                "verified_type int, verified_reason string, mbrank int, status_total_cnt int")
 MISSING_PAGE_SCHEMA = "uid bigint, friendship string, page int"
 # Parsed intermediates each stage reads (see feedlake.plans.parsed.Parsed).
-POST_NEEDS = ("cards", "ok_longtext_mids", "texts", "feed_parts", "feed_cutoff", "feed_status")
-COMMENT_NEEDS = ("root_comments", "chains")
-REPLY_NEEDS = ("reply_comments", "chains")
+POST_NEEDS = ("text_rows", "feed_parts", "feed_cutoff", "feed_status")
+COMMENT_NEEDS = ("root_comments", "root_chains")
+REPLY_NEEDS = ("reply_comments", "reply_chains")
 STORED_SCHEMAS = {"profiles": PROFILE_SCHEMA, "edges": EDGE_SCHEMA, "posts": POST_SCHEMA,
                   "comments": COMMENT_SCHEMA}
 
@@ -211,15 +211,47 @@ def edge_ingest(inputs: Tables, store: Store, cap: int = 2000, accounts: DataFra
 # Posts, comments, replies for one window
 
 
+def _window_dump_posts(inputs: Tables, accounts: DataFrame, start: str, end: str) -> DataFrame:
+    s, e = ST.check_window(start, end)
+    day = F.to_date(parse_minute_or_second("date"))
+    return (inputs.post_dump.select(clean_id("mid").alias("mid"), read_int_id("uid").alias("uid"),
+                                    day.alias("day"))
+            .where(F.col("day").between(F.lit(s), F.lit(e)) & F.col("mid").isNotNull())
+            .join(accounts, "uid", "left_semi").select("uid", "mid"))
+
+
+def _stored_window_posts(store: Store, start: str, end: str) -> DataFrame:
+    """(uid, mid) of the window's posts that earlier runs appended."""
+    s, e = ST.check_window(start, end)
+    return (store.read("posts", POST_SCHEMA)
+            .where(F.to_date("created_at").between(F.lit(s), F.lit(e))).select("uid", "mid"))
+
+
+def _known_comments(inputs: Tables, store: Store) -> DataFrame:
+    """(mid, comment_id, reply_count) of the root comments that earlier runs or dumps hold."""
+    return (store.read("comments", COMMENT_SCHEMA).select("mid", "comment_id", "reply_count")
+            .unionByName(inputs.comment_dump.select(
+                clean_id("mid").alias("mid"), clean_id("comment_id").alias("comment_id"),
+                normalize_counts_legacy("reply_count").alias("reply_count"))))
+
+
+def parse_window(inputs: Tables, store: Store, start: str, end: str, pages: StoredFacts | None = None) -> Parsed:
+    """What the pages of a window's posts hold, from the captures or from facts that were stored before."""
+    posts = (_window_dump_posts(inputs, ST.seed_uids(inputs.seed_accounts), start, end)
+             .unionByName(_stored_window_posts(store, start, end)))
+    return Parsed(store.spark, pages or LandedPages(inputs.captures), inputs.post_dump, start, end, posts,
+                  _known_comments(inputs, store))
+
+
 def post_rows(inputs: Tables, store: Store, start: str, end: str, parsed: Parsed | None = None):
     """(new posts, ledger rows, failures) of the feed stage for pending accounts and the window."""
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
+    parsed = parsed or parse_window(inputs, store, start, end)
     parsed.prepare(*POST_NEEDS)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "weibo", start, end)
     cards = parsed.window_cards(start, end).join(accounts, "uid", "left_semi")
     kept = cards.join(parsed.feed_cutoff().select("capture_id"), "capture_id", "left_semi")
-    assembled = PS.assemble_posts(inputs.captures, kept, parsed.ok_longtext_mids(), parsed.texts())
+    assembled = PS.assemble_posts(None, kept, parsed.ok_longtext_mids(), parsed.texts())
     stored_mids = (inputs.post_dump.select(F.trim("mid").alias("mid"))
                    .unionByName(store.read("posts", POST_SCHEMA).select("mid")))
     rows = assembled.join(stored_mids, "mid", "left_anti")
@@ -243,37 +275,21 @@ def post_ingest(inputs: Tables, store: Store, start: str, end: str,
     return _append_outputs(store, new_run_id(), rows, "posts", ledger, failures, start, end)
 
 
-def _window_dump_posts(inputs: Tables, accounts: DataFrame, start: str, end: str) -> DataFrame:
-    s, e = ST.check_window(start, end)
-    day = F.to_date(parse_minute_or_second("date"))
-    return (inputs.post_dump.select(clean_id("mid").alias("mid"), read_int_id("uid").alias("uid"),
-                                    day.alias("day"))
-            .where(F.col("day").between(F.lit(s), F.lit(e)) & F.col("mid").isNotNull())
-            .join(accounts, "uid", "left_semi").select("uid", "mid"))
-
-
-def _stored_window_posts(store: Store, start: str, end: str) -> DataFrame:
-    """(uid, mid) of the window's posts that earlier runs appended."""
-    s, e = ST.check_window(start, end)
-    return (store.read("posts", POST_SCHEMA)
-            .where(F.to_date("created_at").between(F.lit(s), F.lit(e))).select("uid", "mid"))
-
-
 def comment_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: DataFrame,
                  parsed: Parsed | None = None):
     """(new root comments, ledger rows, failures, window posts) for the window's posts."""
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
+    parsed = parsed or parse_window(inputs, store, start, end)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "first_comment", start, end)
     posts = (new_posts.select("uid", "mid").unionByName(_stored_window_posts(store, start, end))
              .unionByName(_window_dump_posts(inputs, accounts, start, end)).distinct())
-    root = parsed.comments("root").withColumnRenamed("parent", "mid")
+    root = parsed.root_comments().withColumnRenamed("parent", "mid")
     candidates = root.join(posts.select("mid"), "mid", "left_semi")
     stored = (ST.stored_comment_keys(inputs.comment_dump)
               .unionByName(store.read("comments", COMMENT_SCHEMA).select("mid", "comment_id")))
     names = [f.split(" ")[0] for f in COMMENT_SCHEMA.split(", ")]
     rows = candidates.join(stored, ["mid", "comment_id"], "left_anti").select(*names)
-    chains = parsed.chains()
+    chains = parsed.root_chains()
     finished = CV.all_posts_done(accounts, posts.join(accounts, "uid", "left_semi"),
                                  parsed.root_chain_done())
     failures = _settle(accounts, finished, CV.comment_reasons(posts, accounts, chains), "first_comment",
@@ -283,7 +299,7 @@ def comment_rows(inputs: Tables, store: Store, start: str, end: str, new_posts:
 
 def comment_ingest(inputs: Tables, store: Store, start: str, end: str,
                    new_posts: DataFrame | None = None, parsed: Parsed | None = None) -> DataFrame:
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
+    parsed = parsed or parse_window(inputs, store, start, end)
     parsed.prepare(*(POST_NEEDS if new_posts is None else ()), *COMMENT_NEEDS)
     if new_posts is None:
         new_posts, _, _ = post_rows(inputs, store, start, end, parsed)
@@ -293,47 +309,43 @@ def comment_ingest(inputs: Tables, store: Store, start: str, end: str,
 
 def reply_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: DataFrame,
                new_comments: DataFrame, parsed: Parsed | None = None):
-    """(new replies, ledger rows, failures) under the window's root comments."""
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
+    """(new replies, ledger rows, failures, (uid, first_comment_id) looked at) under the window's root comments."""
+    parsed = parsed or parse_window(inputs, store, start, end)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "second_comment", start, end)
     every = ST.seed_uids(inputs.seed_accounts)
     posts = (new_posts.select("uid", "mid").unionByName(_stored_window_posts(store, start, end))
              .unionByName(_window_dump_posts(inputs, every, start, end)).distinct())
-    roots = (new_comments.select("mid", "comment_id", "reply_count")
-             .unionByName(store.read("comments", COMMENT_SCHEMA).select("mid", "comment_id", "reply_count"))
-             .unionByName(inputs.comment_dump.select(
-                 clean_id("mid").alias("mid"), clean_id("comment_id").alias("comment_id"),
-                 normalize_counts_legacy("reply_count").alias("reply_count"))))
+    roots = new_comments.select("mid", "comment_id", "reply_count").unionByName(_known_comments(inputs, store))
     # A comment without replies has no reply page; an unknown count may hide some.
     parents = (roots.groupBy("mid", "comment_id")
                .agg(F.bool_and(F.coalesce(F.col("reply_count") == 0, F.lit(False))).alias("no_replies"))
                .join(posts, "mid").select("uid", F.col("comment_id").alias("first_comment_id"), "no_replies"))
-    replies = parsed.comments("reply").withColumnRenamed("parent", "first_comment_id")
+    replies = parsed.reply_comments().withColumnRenamed("parent", "first_comment_id")
     candidates = replies.join(parents.select("first_comment_id"), "first_comment_id", "left_semi")
     stored = (inputs.reply_store.select("first_comment_id", "comment_id")
               .unionByName(store.read("replies", REPLY_SCHEMA).select("first_comment_id", "comment_id")))
     names = [f.split(" ")[0] for f in REPLY_SCHEMA.split(", ")]
     rows = candidates.join(stored, ["first_comment_id", "comment_id"], "left_anti").select(*names)
-    done = parsed.chains().where(F.col("level") == "reply").select(
+    done = parsed.reply_chains().select(
         F.col("parent").alias("mid"), F.col("complete").alias("done"))
     per_parent = parents.where(~F.col("no_replies")).select("uid", F.col("first_comment_id").alias("mid"))
     finished = CV.all_posts_done(accounts, per_parent.join(accounts, "uid", "left_semi"), done)
     none = accounts.limit(0).select(F.lit("").alias("stage"), "uid", F.lit("").alias("reason"))
     failures = _settle(accounts, finished, none, "second_comment", "reply_incomplete")
-    return rows, CV.ledger_rows(finished, "second_comment", start, end), failures
+    return rows, CV.ledger_rows(finished, "second_comment", start, end), failures, parents
 
 
 def reply_ingest(inputs: Tables, store: Store, start: str, end: str,
                  new_posts: DataFrame | None = None, new_comments: DataFrame | None = None,
                  parsed: Parsed | None = None) -> DataFrame:
-    parsed = parsed or Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
+    parsed = parsed or parse_window(inputs, store, start, end)
     parsed.prepare(*(POST_NEEDS if new_posts is None else ()), *COMMENT_NEEDS, *REPLY_NEEDS)
     if new_posts is None:
         new_posts, _, _ = post_rows(inputs, store, start, end, parsed)
     if new_comments is None:
         new_comments, _, _, _ = comment_rows(inputs, store, start, end, new_posts, parsed)
-    rows, ledger, failures = reply_rows(inputs, store, start, end, new_posts, new_comments, parsed)
+    rows, ledger, failures, _ = reply_rows(inputs, store, start, end, new_posts, new_comments, parsed)
     return _append_outputs(store, new_run_id(), rows, "replies", ledger, failures, start, end)
 
 
@@ -343,7 +355,7 @@ def window_crawl_run(inputs: Tables, store: Store, start: str, end: str) -> Data
     Each stage appends its rows, then its ledger rows, then its failures, before the next stage
     starts; the later stages take the rows the earlier ones wrote (read back from storage).
     """
-    parsed = Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
+    parsed = parse_window(inputs, store, start, end)
     parsed.prepare(*POST_NEEDS, *COMMENT_NEEDS, *REPLY_NEEDS)
     posts = post_ingest(inputs, store, start, end, parsed)
     comments = comment_ingest(inputs, store, start, end, posts, parsed)
@@ -374,7 +386,7 @@ def board_crawl_run(inputs: Tables, store: Store, date: str, period_type: str, c
     inputs = AccountTables(inputs, accounts)
     written["profiles"] = profile_ingest(inputs, store)
     written["edges"] = edge_ingest(inputs, store, cap, accounts)
-    parsed = Parsed(store.spark, inputs.captures, inputs.post_dump, start, end)
+    parsed = parse_window(inputs, store, start, end)
     parsed.prepare(*POST_NEEDS, *COMMENT_NEEDS, *REPLY_NEEDS)
     written["posts"] = post_ingest(inputs, store, start, end, parsed)
     written["comments"] = comment_ingest(inputs, store, start, end, written["posts"], parsed)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.id_filter import id_filter, maybe_wanted
 from feedlake.functions.picks import keep_first_good
 from feedlake.functions.text import (normalize_counts, normalize_counts_legacy, squeeze,
                                      squeeze_industry, squeeze_keep_spaces, squeeze_link,
@@ -27,7 +28,7 @@ from feedlake.operators import rankings as RK
 from feedlake.operators import stored as ST
 from feedlake.operators import threads as TH
 from feedlake.plans import ingest as IN
-from feedlake.plans.parsed import Parsed
+from feedlake.plans.parsed import LandedPages, Parsed
 from feedlake.session import fresh_path
 from feedlake.sources import captures as CP
 from feedlake.sources import store as SS
@@ -268,9 +269,11 @@ def comment_cursor_chain(spark, folder):
 
 def comments_of_window_posts(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
     t = _t(spark, folder)
-    posts = ST.posts_in_window(t.post_dump, ST.seed_uids(t.seed_accounts), start, end)
-    root = CM.comment_keys(t.captures, "root").withColumnRenamed("parent", "mid")
-    return root.join(posts.select("mid").distinct(), "mid", "left_semi")
+    posts = ST.posts_in_window(t.post_dump, ST.seed_uids(t.seed_accounts), start, end).select("mid").distinct()
+    # Only pages of these posts are parsed: their urls name the post.
+    pages = maybe_wanted(t.captures.where(CP.is_kind("comments")), CP.url_param("mid"), id_filter(posts, "mid"))
+    root = CM.comment_keys(pages, "root").withColumnRenamed("parent", "mid")
+    return root.join(posts, "mid", "left_semi")
 
 
 # --- posts ----------------------------------------------------------------------------------
@@ -397,9 +400,8 @@ def completion_ledger(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
 
 def failed_accounts(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
     t = _t(spark, folder)
-    parsed = Parsed(spark, t.captures, t.post_dump, start, end).prepare(
-        "cards", "ok_longtext_mids", "chains", "root_comments", "feed_parts", "feed_cutoff",
-        "feed_status")
+    parsed = Parsed(spark, LandedPages(t.captures), t.post_dump, start, end).prepare(
+        "text_rows", "chains", "root_comments", "feed_parts", "feed_cutoff", "feed_status")
     return CV.failed_accounts(t.captures, t.seed_accounts, t.post_dump, start, end, parsed)
 
 

@@ -7,10 +7,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from feedlake.operators import stored as ST
 from feedlake.plans import ingest as IN
 from feedlake.plans import jobs
 from feedlake.sources.tables import Tables
-from feedlake.streaming.incremental import incremental_ingest, stored_keys
+from feedlake.streaming.incremental import WindowStore, incremental_ingest, stored_keys
 from tests.conftest import folder
 
 WINDOW = dict(start=jobs.DEFAULT_START, end=jobs.DEFAULT_END)
@@ -95,19 +96,44 @@ def test_separate_stages_equal_one_run(spark):
     assert whole.read("failures", IN.FAILURE_SCHEMA).join(finished, ["stage", "uid"]).count() == 0
 
 
-def test_stream_in_two_deliveries_equals_batch(spark):
-    """Comment and reply pages arrive in a later folder of files than the feeds."""
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_stream_equals_batch_in_any_order(spark):
+    """Deliveries in an unkind order: replies and second attempts, then comments, and the feeds last."""
     source, scratch = folder("sf0.01"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     inputs = scratch + "/inputs"
     os.makedirs(inputs)
     for name in os.listdir(source):
         if not name.startswith("captures"):
             os.symlink(f"{source}/{name}", f"{inputs}/{name}")
-    captures, late = Tables(spark, source).captures, F.col("url").contains("/comments/")
-    captures.where(~late).repartition(3).write.parquet(inputs + "/captures.parquet")
-    incremental_ingest(spark, inputs, scratch + "/store", scratch + "/ckpt", **WINDOW)
-    captures.where(late).repartition(2).write.mode("append").parquet(inputs + "/captures.parquet")
-    streamed = incremental_ingest(spark, inputs, scratch + "/store", scratch + "/ckpt", **WINDOW)
+    captures = Tables(spark, source).captures
+    is_reply, is_comment = F.col("url").contains("/hotFlowChild"), F.col("url").contains("/hotflow")
+    turn = F.when(is_reply | (F.col("attempt") == 2), 0).when(is_comment | (F.col("capture_id") % 3 == 0), 1).otherwise(2)
+    for delivery in range(3):
+        captures.where(turn == delivery).repartition(2).write.mode("append").parquet(inputs + "/captures.parquet")
+        incremental_ingest(spark, inputs, scratch + "/store", scratch + "/ckpt", **WINDOW)
+    streamed = WindowStore(Tables(spark, inputs), scratch + "/store", **WINDOW)
     batch = _store(spark)
     IN.window_crawl_run(Tables(spark, source), batch, **WINDOW)
-    assert sorted(streamed.collect()) == sorted(stored_keys(batch).collect())
+    assert _rows(streamed.keys()) == _rows(stored_keys(batch))
+    assert _rows(streamed.ledger()) == _rows(batch.read("ledger", IN.LEDGER_SCHEMA))
+    assert _rows(streamed.failures()) == _rows(batch.read("failures", IN.FAILURE_SCHEMA).select("stage", "uid", "reasons"))
+    # Nothing is appended twice, and everything that counts is stored.
+    stored = _rows(stored_keys(streamed.items))
+    assert len(stored) == len(set(stored)) and set(_rows(streamed.keys())) <= set(stored)
+
+
+def test_late_page_touches_one_account(spark):
+    source, scratch = folder("sf0.01"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = Tables(spark, source)
+    store = WindowStore(tables, scratch, **WINDOW)
+    comment_page = F.col("url").contains("/hotflow") & ~F.col("url").contains("mid=4700000000000001")
+    late = tables.captures.where(comment_page).orderBy("capture_id").limit(1)
+    store.land(tables.captures.join(late.select("capture_id"), "capture_id", "left_anti").select(*late.columns), 0)
+    store.work_out()
+    store.land(late, 1)
+    second = store.touched_accounts(spark.createDataFrame([(1,)], "batch int"))
+    assert second.count() <= 1
+    assert store.latest().count() == ST.seed_uids(tables.seed_accounts).count()
