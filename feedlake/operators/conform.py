@@ -123,6 +123,15 @@ def rejected(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.size("reasons") > 0)
 
 
+def write_apart(conformed: DataFrame, path: str) -> DataFrame:
+    """Write accepted rows below ``path/accepted=true`` and rejected ones below ``path/accepted=false``.
+
+    Both are written in one pass. Returns all rows, read back.
+    """
+    conformed.withColumn("accepted", F.size("reasons") == 0).write.partitionBy("accepted").parquet(path)
+    return conformed.sparkSession.read.schema(conformed.schema).parquet(path).drop("accepted")
+
+
 def conform_sql(source_sql: str, fields: list[Field], keep: list[str], absent: tuple = ()) -> str:
     """DuckDB SQL applying the declared columns to ``source_sql`` rows, with the reasons list.
 

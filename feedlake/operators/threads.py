@@ -106,6 +106,44 @@ def reply_influence(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return state.select("uid", (F.col("value") / F.lit(total)).alias("influence"), "answered_by")
 
 
+def discussion_circles(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per account, how often those it talks with also talk with each other.
+
+    Two accounts are partners if each has answered the other. Every pair points from the account with
+    fewer partners to the one with more. An account then points to few others even when very many are its
+    partners, so looking at the pairs it points to finds every circle of three once, at a bounded cost.
+    """
+    pairs = answer_pairs(posts, comments)
+    mutual = cut_lineage(pairs.join(pairs.select(F.col("src").alias("dst"), F.col("dst").alias("src")), ["src", "dst"],
+                                    "left_semi"), "partners")
+    partners = mutual.groupBy(F.col("src").alias("uid")).agg(F.count("*").alias("partners"))
+    ranks = partners.select("uid", F.struct("partners", "uid").alias("rank"))
+    pointed = (mutual.join(ranks.select(F.col("uid").alias("src"), F.col("rank").alias("a")), "src")
+               .join(ranks.select(F.col("uid").alias("dst"), F.col("rank").alias("b")), "dst").where("a < b"))
+    pointed = cut_lineage(pointed.select("a", "b"), "pointed-partners")
+    corners = pointed.join(pointed.select("a", F.col("b").alias("c")), "a").where("b < c")
+    closed = corners.join(pointed.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"], "left_semi")
+    circles = (closed.select(F.explode(F.array("a.uid", "b.uid", "c.uid")).alias("uid"))
+               .groupBy("uid").agg(F.count("*").alias("circles")))
+    n = F.col("partners")
+    return (partners.join(circles, "uid", "left").withColumn("circles", F.coalesce("circles", F.lit(0)))
+            .withColumn("closeness", F.when(n > 1, F.col("circles") / (n * (n - 1) / 2))))
+
+
+# DuckDB SQL stating the circles by trying all pairs of an account's partners.
+DISCUSSION_CIRCLES_SQL = """
+WITH c AS (SELECT DISTINCT comment_id, mid, reply_to, uid FROM thread_comments WHERE uid IS NOT NULL),
+said AS (SELECT a.uid AS src, b.uid AS dst FROM c a JOIN c b ON a.reply_to = b.comment_id
+         UNION SELECT a.uid, p.uid FROM c a JOIN thread_posts p ON a.mid = p.mid AND a.reply_to IS NULL AND p.uid IS NOT NULL),
+m AS (SELECT DISTINCT a.src, a.dst FROM said a JOIN said b ON a.src = b.dst AND a.dst = b.src WHERE a.src <> a.dst),
+n AS (SELECT src AS uid, count(*) AS partners FROM m GROUP BY src),
+t AS (SELECT x.src AS uid, count(*) AS circles FROM m x JOIN m y ON x.src = y.src AND x.dst < y.dst
+      JOIN m z ON z.src = x.dst AND z.dst = y.dst GROUP BY x.src)
+SELECT uid, partners, coalesce(circles, 0) AS circles,
+       CASE WHEN partners > 1 THEN coalesce(circles, 0) / (partners * (partners - 1) / 2) END AS closeness
+FROM n LEFT JOIN t USING (uid)
+"""
+
 # DuckDB SQL stating the reply trees: a walk down from the root comments.
 COMMENT_THREADS_SQL = """
 WITH RECURSIVE c AS (SELECT DISTINCT comment_id, mid, reply_to, uid FROM thread_comments),

@@ -16,10 +16,12 @@ from feedlake.functions.text import (normalize_counts, normalize_counts_legacy,
                                      squeeze_industry, squeeze_keep_spaces, squeeze_link,
                                      unescape_text)
 from feedlake.operators import activity as AC
+from feedlake.operators import audience as AU
 from feedlake.operators import comments as CM
 from feedlake.operators import conform as CF
 from feedlake.operators import coverage as CV
 from feedlake.operators import edges as ED
+from feedlake.operators import history as HI
 from feedlake.operators import legacy as LG
 from feedlake.operators import paging as PG
 from feedlake.operators import posts as PS
@@ -33,6 +35,7 @@ from feedlake.session import fresh_path
 from feedlake.sources import captures as CP
 from feedlake.sources import store as SS
 from feedlake.sources.tables import Tables
+from feedlake.streaming import bursts as BU
 from feedlake.streaming import health as HE
 from feedlake.streaming.incremental import incremental_ingest as incremental_ingest_stream
 
@@ -44,6 +47,8 @@ DEFAULT_BOARD_DATE = "2024-03-04"
 DEFAULT_PERIOD = "week"
 DEFAULT_EDGE_CAP = 2000
 DEFAULT_TAKE = 10
+DEFAULT_TOP = 100
+DEFAULT_GAP_SECONDS = 3600
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -405,8 +410,10 @@ def failed_accounts(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
     return CV.failed_accounts(t.captures, t.seed_accounts, t.post_dump, start, end, parsed)
 
 
-def schema_conform(spark, folder):
-    return CF.conform(LG.clean_post_dump(_t(spark, folder).post_dump), CF.POSTS, keep=["spider_time"])
+def schema_conform(spark, folder, path=None):
+    """Check the post dump against the posts table; accepted and rejected rows are written apart."""
+    checked = CF.conform(LG.clean_post_dump(_t(spark, folder).post_dump), CF.POSTS, keep=["spider_time"])
+    return CF.write_apart(checked, path or fresh_path(spark, "checked-posts"))
 
 
 # --- ingests (each run appends to a store; by default a new one under the shared folder) -----
@@ -520,3 +527,39 @@ def reply_influence(spark, folder):
 
 def edge_reciprocity(spark, folder):
     return AC.edge_reciprocity(_t(spark, folder).edge_dump)
+
+
+def covered_days(spark, folder):
+    return HI.covered_days(_t(spark, folder).ledger)
+
+
+def profile_history(spark, folder):
+    return HI.profile_history(LG.clean_profile_dump(_t(spark, folder).profile_dump))
+
+
+def ranked_posts(spark, folder, period_type=DEFAULT_PERIOD):
+    t = _t(spark, folder)
+    return HI.ranked_posts(t.post_dump, t.board_history, period_type)
+
+
+def top_commenters(spark, folder, k=DEFAULT_TOP):
+    return AU.top_commenters(_t(spark, folder).thread_comments, k)
+
+
+def audience_totals(spark, folder, start=DEFAULT_START, end=DEFAULT_END, summaries=None):
+    """Answered from the daily summaries at ``summaries``, which are made first unless given."""
+    t = _t(spark, folder)
+    if summaries is None:
+        summaries = fresh_path(spark, "daily-audience")
+        AU.daily_audience(t.comment_dump, t.post_dump, t.seed_accounts, t.profile_dump).write.parquet(summaries)
+    return AU.audience_totals(spark.read.parquet(summaries), start, end)
+
+
+def discussion_circles(spark, folder):
+    t = _t(spark, folder)
+    return TH.discussion_circles(t.thread_posts, t.thread_comments)
+
+
+def comment_bursts(spark, folder, gap_seconds=DEFAULT_GAP_SECONDS, landed=None, checkpoint=None, max_files_per_trigger=None):
+    landed = landed or fresh_path(spark, "landed-comments")
+    return BU.streamed_bursts(spark, folder, landed, checkpoint or f"{landed}-checkpoint", gap_seconds, max_files_per_trigger)
