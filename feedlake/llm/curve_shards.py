@@ -23,10 +23,28 @@ from feedlake.session import cut_lineage
 BITS = 6
 
 
-def order_code(column: Column) -> Column:
-    """A number ordered like the text's first seven bytes, so that text can be a dimension."""
-    prefix = F.hex(F.substring(column.cast("binary"), 1, 7))
-    return F.conv(F.rpad(prefix, 14, "0"), 16, 10).cast("long")
+def text_edges(rows: DataFrame, column: str, bins: int) -> list[str]:
+    """Values of a text column, in byte order, that part its rows into at most ``bins`` about equal runs.
+
+    Only distinct values with their counts are sorted, by many tasks, and whole values are compared, so
+    texts that begin alike are told apart. At most ``bins`` values reach the driver.
+    """
+    counted = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    ordered = cut_lineage(counted.repartitionByRange("value").sortWithinPartitions("value")
+                          .withColumn("place", F.monotonically_increasing_id()), "values-in-order")
+    ordered = ordered.withColumn("block", F.shiftright("place", 33))
+    sizes = ordered.groupBy("block").agg(F.sum("n").alias("rows"))
+    starts = sizes.select("block", (F.sum("rows").over(Window.orderBy("block")) - F.col("rows")).alias("start"),
+                          F.sum("rows").over(Window.partitionBy()).alias("all_rows"))
+    before = F.sum("n").over(Window.partitionBy("block").orderBy("place")) - F.col("n") + F.col("start")
+    binned = ordered.join(starts, "block").withColumn("bin", F.floor(before * bins / F.col("all_rows")))
+    return sorted((r["edge"] for r in binned.groupBy("bin").agg(F.min("value").alias("edge")).collect()), key=str.encode)
+
+
+def order_code(column: Column, edges: list[str]) -> Column:
+    """The number of edges up to a text, so that text can be a dimension; null for null."""
+    values = F.array(*[F.lit(e) for e in edges]).cast("array<string>")
+    return F.when(column.isNotNull(), F.size(F.filter(values, lambda e: e <= column)))
 
 
 def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
@@ -37,6 +55,8 @@ def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
     """
     x = coordinates.astype(np.int64).copy()
     dims = len(x)
+    if dims == 1:
+        return x[0]
     level = 1 << (bits - 1)
     while level > 1:
         below = level - 1
@@ -105,13 +125,21 @@ def number_rows(rows: DataFrame, order: list[str]) -> DataFrame:
 
 def curve_shards(rows: DataFrame, dimensions: list[str], tie_break: list[str], shards: int,
                  bits: int = BITS) -> DataFrame:
-    """Add ``curve_index``, ``shard`` and ``slot``; shard sizes differ by one row at most."""
-    indexed = with_curve_index(rows, dimensions, bits)
-    ranked = number_rows(indexed, ["curve_index", *tie_break])
+    """Add ``curve_index``, ``shard`` and ``slot``; shard sizes differ by one row at most.
+
+    Columns of these names are replaced; all others are kept, whatever their names.
+    """
+    kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("curve_index", "shard", "slot")])
+    points = [F.col(f"`{c}`").alias(f"dimension{i}") for i, c in enumerate(dimensions)]
+    ties = [F.col(f"`{c}`").alias(f"tie{i}") for i, c in enumerate(tie_break)]
+    indexed = with_curve_index(rows.select(kept.alias("row"), *points, *ties), [f"dimension{i}" for i in range(len(points))],
+                               bits)
+    ranked = number_rows(indexed.drop(*[f"dimension{i}" for i in range(len(points))]),
+                         ["curve_index", *[f"tie{i}" for i in range(len(ties))]])
     shard = F.expr(f"(rank * {shards}) div total")
     start = F.expr(f"(shard * total + {shards - 1}) div {shards}")
     return (ranked.withColumn("shard", shard).withColumn("slot", F.col("rank") - start)
-            .withColumn("shard", F.col("shard").cast("int")).drop("rank", "total"))
+            .select("row.*", "curve_index", F.col("shard").cast("int").alias("shard"), "slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -126,10 +154,11 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
     """Shard of every row of ``documents`` by language, source and size, with a text checksum."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = cut_lineage(read_table(spark, folder, "documents").select(
+    docs = read_table(spark, folder, "documents")
+    lang, source = (order_code(F.col(c), text_edges(docs, c, 1 << BITS)) for c in ("lang", "source"))
+    rows = cut_lineage(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), order_code(F.col("lang")).alias("lang_code"),
-        order_code(F.col("source")).alias("source_code")), "document-sizes")
+        F.crc32(text).alias("text_crc32"), lang.alias("lang_code"), source.alias("source_code")), "document-sizes")
     placed = curve_shards(rows, ["lang_code", "source_code", "size"], ["text_crc32", "doc_id"],
                           shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",

@@ -5,8 +5,9 @@ assistant and everyone else as named users. The mask marks the assistant's words
 between many people teaches a model to speak for each of them. Everything is Column expressions,
 joins and aggregates.
 
-A conversation is rendered in parts of ``TURNS_PER_PART`` turn numbers, so that no task ever holds
-an endless one; parts joined in order are the whole dialogue.
+A conversation of up to ``TURNS_PER_PART`` turn numbers is one sample. A longer one is rendered in parts,
+so that no task ever holds an endless one. Each further part begins with the last ``CONTEXT_TURNS`` turn
+numbers of the part before, which its mask leaves out: every turn is learnt once, and with what led to it.
 
 Defined results for odd input: a row that repeats in full counts once; turns with equal numbers
 are ordered by speaker and text; a null text is empty; a null speaker is called ``unknown``; rows
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.tables import read_table
 
-TURNS_PER_PART = 256
+TURNS_PER_PART = 1024
+CONTEXT_TURNS = 128
 SYSTEM = "system"
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
@@ -43,7 +45,7 @@ def _masks(turns: Column, perspective: Column) -> Column:
         end = begin + F.length(turn["text"]) + len(CLOSE)
         own = F.array(F.struct(begin.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"),
-                        F.when(turn["speaker"].eqNullSafe(perspective), F.concat(done["spans"], own))
+                        F.when(turn["speaker"].eqNullSafe(perspective) & ~turn["context"], F.concat(done["spans"], own))
                         .otherwise(done["spans"]).alias("spans"))
 
     return F.aggregate(turns, start, step, lambda done: done["spans"])
@@ -63,8 +65,15 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     loose = F.col("turn").isNull() | F.col("conv_id").isNull()
     rows = rows.withColumn("part", F.when(~loose, F.floor(F.col("turn") / TURNS_PER_PART))) \
         .withColumn("loose", F.when(loose, F.xxhash64("speaker", "text")))
-    parts = rows.groupBy("conv_id", "part", "loose").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    led = F.col("turn") % TURNS_PER_PART >= TURNS_PER_PART - CONTEXT_TURNS
+    placed = rows.select("conv_id", "loose", "turn", "speaker", "text", F.explode(
+        F.when(led & ~loose, F.array(F.struct("part", F.lit(False).alias("context")),
+                                     F.struct((F.col("part") + 1).alias("part"), F.lit(True).alias("context"))))
+        .otherwise(F.array(F.struct("part", F.lit(False).alias("context"))))).alias("at"))
+    # A part that would hold nothing but turns of the one before is none.
+    parts = placed.groupBy("conv_id", "at.part", "loose").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", "at.context"))).alias("turns")) \
+        .where(F.exists("turns", lambda t: ~t["context"]))
     # A null conversation is no conversation: each of its rows has only its own speaker.
     key = F.coalesce(F.col("conv_id").cast("string"), F.concat(F.lit("loose "), F.col("loose")))
     people = (rows.withColumn("key", key).where(F.col("speaker") != SYSTEM)

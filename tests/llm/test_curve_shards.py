@@ -4,10 +4,11 @@ import tempfile
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from feedlake.llm.curve_shards import curve_shards, hilbert_index, order_code, write_shards
+from feedlake.llm.curve_shards import curve_shards, hilbert_index, order_code, text_edges, write_shards
 
-SCHEMA = "id long, a long, b double, shard string"
+SCHEMA = "id long, a long, b double, total string"
 
 
 def test_neighbours_on_the_curve_are_neighbours_in_space():
@@ -20,7 +21,7 @@ def test_neighbours_on_the_curve_are_neighbours_in_space():
 
 
 def shards_of(spark, rows, shards):
-    df = spark.createDataFrame(rows, SCHEMA).drop("shard")
+    df = spark.createDataFrame(rows, SCHEMA).withColumns({c: F.col("total") for c in ("shard", "rank", "place", "block")})
     return curve_shards(df, ["a", "b"], ["id"], shards)
 
 
@@ -54,8 +55,24 @@ def test_written_files_and_text_order(spark):
     path = tempfile.mkdtemp(prefix="run-") + "/shards"
     write_shards(shards_of(spark, rows, 4), path)
     assert spark.read.parquet(path).count() == 50
-    words = ["", "a", "ab", "b", "é", "zebra-crossing", "zebra-x"]
-    df = spark.createDataFrame([(w,) for w in words], "w string")
-    codes = {r[0]: r[1] for r in df.select("w", order_code(df.w)).collect()}
+
+
+def test_columns_are_kept(spark):
+    row = shards_of(spark, [(1, 2, 3.0, "mine")], 4).first()
+    assert [row[c] for c in ("total", "rank", "place", "block", "id")] == ["mine"] * 4 + [1]
+
+
+def test_one_dimension_is_plain_order(spark):
+    df = spark.createDataFrame([(i, (i * 37) % 100) for i in range(100)], "id long, a long")
+    found = curve_shards(df, ["a"], ["a"], 4).collect()
+    assert all(r.shard == r.a // 25 for r in found)
+
+
+def test_texts_that_begin_alike_differ(spark):
+    words = ["", "a", "é", *[f"https://www.example.com/{i:03}" for i in range(64)]]
+    df = spark.createDataFrame([(w,) for w in words * 3 + ["https://www.example.com/010"] * 90] + [(None,)], "w string").repartition(5)
+    edges = text_edges(df, "w", 16)
+    codes = {r[0]: r[1] for r in df.select("w", order_code(F.col("w"), edges)).collect()}
     ordered = [codes[w] for w in sorted(words, key=str.encode)]
-    assert ordered == sorted(ordered)
+    assert ordered == sorted(ordered) and codes[None] is None and 6 <= len(set(ordered)) <= 16
+    assert text_edges(df.limit(0), "w", 16) == []

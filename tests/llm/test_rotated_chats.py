@@ -1,6 +1,6 @@
 """Dialogues from every participant's side, compared with a plain rendering."""
 
-from feedlake.llm.rotated_chats import TURNS_PER_PART, rotate_perspectives
+from feedlake.llm.rotated_chats import CONTEXT_TURNS, TURNS_PER_PART, rotate_perspectives
 
 SCHEMA = "conv_id long, turn long, role string, text string, part string"
 
@@ -43,6 +43,10 @@ def test_odd_rows(spark):
 
 
 def test_long_conversation_in_parts(spark):
-    turns = [("ab"[i % 2], f"t{i}") for i in range(2 * TURNS_PER_PART + 5)]
-    got, _ = samples(spark, [(1, i, s, t, "") for i, (s, t) in enumerate(turns)])
-    assert "".join(got[(1, part, "a")][0] for part in range(3)) == render(turns, "a")[0]
+    turns = [("ab"[i % 2], f"t{i}") for i in range(2 * TURNS_PER_PART)]
+    got, n = samples(spark, [(1, i, s, t, "") for i, (s, t) in enumerate(turns)])
+    assert n == 4
+    assert got[(1, 0, "a")] == render(turns[:TURNS_PER_PART], "a")
+    text, mask = got[(1, 1, "a")]
+    whole, all_masks = render(turns[TURNS_PER_PART - CONTEXT_TURNS:], "a")
+    assert (text, mask) == (whole, all_masks[CONTEXT_TURNS // 2:])
