@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -44,6 +45,11 @@ ASIDE_NAMES = set(
     "modal overlay sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer header "
     "masthead share sharing social related recommended subscribe newsletter signup login search "
     "form toolbar widget pagination pager contentinfo complementary".split())
+# Names of headings and tables come from their own words; they tell nothing about their place.
+HEADINGS = {f"h{level}" for level in range(1, 7)}
+NEVER_NAMED = HEADINGS | set("table thead tbody tfoot tr td th caption".split())
+# A paragraph this long is text, whatever it is called.
+TEXT_CHARS = 80
 CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"},
                   "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
@@ -56,6 +62,8 @@ class Page:
         self.texts: list[tuple[int, int, str]] = []
         self.block = 0
         self.open = [0]
+        # Per tag, the places in ``open`` that hold it.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         at = 0
         for found in MARKUP.finditer(source):
             self._text(source[at:found.start()])
@@ -89,18 +97,21 @@ class Page:
         self.parents.append(parent)
         self.aside.append(self._beside(tag, attributes))
         if tag not in VOID and not attributes.endswith("/"):
+            self.depths[tag].append(len(self.open))
             self.open.append(node)
 
     def _beside(self, tag: str, attributes: str) -> bool:
         """Whether a new element is no part of the article. An article's own header holds its headline."""
         if tag in ("article", "main"):
             return False
+        if tag in NEVER_NAMED:
+            return False
         names = " ".join(x or y or z for x, y, z in NAMES.findall(attributes)).lower()
         beside = ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names))
         if tag in ASIDE_TAGS:
             beside.add(tag)
         if beside == {"header"}:
-            return all(self.tags[node] != "article" for node in self.open)
+            return not self.depths["article"]
         return bool(beside)
 
     def _settle(self) -> None:
@@ -110,6 +121,10 @@ class Page:
         article or most of the text, unless an article stands outside all such parts.
         """
         size = len(self.tags)
+        own = [0] * size
+        for node, _, text in self.texts:
+            own[node] += len(text.strip())
+        self.aside = [aside and (self.tags[node] != "p" or own[node] < TEXT_CHARS) for node, aside in enumerate(self.aside)]
         while any(self.aside):
             top, link, owner = [0] * size, [False] * size, [0] * size
             for node in range(1, size):
@@ -147,17 +162,15 @@ class Page:
 
     def _close(self, tag: str, within: set[str]) -> None:
         """Close the innermost open ``tag`` and all inside it, looking no further than ``within``."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            open_tag = self.tags[self.open[depth]]
-            if open_tag == tag:
-                del self.open[depth:]
-                return
-            if open_tag in within:
-                return
+        depth = self.depths[tag][-1] if self.depths[tag] else 0
+        if depth and all(not self.depths[other] or self.depths[other][-1] <= depth for other in within):
+            for node in self.open[depth:]:
+                self.depths[self.tags[node]].pop()
+            del self.open[depth:]
 
 
-def densities(page: Page) -> tuple[list[float], list[float]]:
-    """Each element's link-adjusted characters per tag, and the sum of its children's."""
+def densities(page: Page) -> tuple[list[float], list[float], list[int], list[int]]:
+    """Each element's link-adjusted characters per tag, the sum of its children's, its characters and those in links."""
     size = len(page.tags)
     chars, links, tags, link_tags = [0] * size, [0] * size, [0] * size, [0] * size
     for node, _, text in page.texts:
@@ -180,25 +193,29 @@ def densities(page: Page) -> tuple[list[float], list[float]]:
             density[node] = c / t * math.log(c / max(lc, 1) * t / lt + 1) / math.log(base + 1)
         if node:
             sums[page.parents[node]] += density[node]
-    return density, sums
+    return density, sums, chars, links
 
 
 def main_text(source: str | None) -> str:
     """The article's blocks in page order, parted by an empty line."""
     page = Page(source or "")
-    density, sums = densities(page)
+    density, sums, chars, links = densities(page)
     best = max(range(len(sums)), key=sums.__getitem__)
     path = [best]
     while path[-1]:
         path.append(page.parents[path[-1]])
     # The article element around the densest part holds its headings and short parts too.
-    best = next((n for n in reversed(path) if page.tags[n] in ("article", "main")), best)
+    articles = [n for n in path if page.tags[n] in ("article", "main")]
+    best = articles[-1] if articles else best
     threshold = min(density[n] for n in path)
     chosen = [False] * len(page.tags)
     on_path = set(path)
     for node in range(len(page.tags)):
         parent = page.parents[node]
-        beside = parent in on_path and node not in on_path and density[node] >= threshold > 0
+        # Headlines and closing paragraphs often stand beside the densest part. They are short, not links.
+        plain = not articles and (page.tags[node] in HEADINGS or page.tags[node] == "p")
+        dense = density[node] >= threshold > 0 or (plain and 2 * links[node] < chars[node])
+        beside = parent in on_path and node not in on_path and dense
         chosen[node] = node == best or beside or (parent >= 0 and chosen[parent])
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.texts:

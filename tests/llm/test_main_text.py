@@ -1,5 +1,7 @@
 """Articles of small made-up pages."""
 
+import time
+
 from feedlake.llm.main_text import extract_main_text, main_text
 
 LONG = "This sentence is part of the running text, which is longer than what stands around it. " * 3
@@ -34,6 +36,27 @@ def test_wrappers_named_like_side_parts():
     assert main_text(page) == LONG.strip()
 
 
+def test_names_alone_remove_no_heading_table_or_paragraph():
+    inner = f"""<h2 id="related-work">Related work</h2><p class="side-effects">{LONG}</p><h2 id="side-effects">Effects</h2>
+    <table class="market-share"><tr><td>12 percent</td></tr></table>"""
+    want = f"Related work\n\n{LONG.strip()}\n\nEffects\n\n12 percent"
+    assert main_text(f"<nav>Menu</nav><article>{inner}</article>") == want
+    assert main_text(f"<nav>Menu</nav><div>{inner}</div>") == want
+
+
+def test_headline_and_end_beside_the_densest_part():
+    page = f"""<div class="menu"><a href=1>One</a></div><h1>Headline</h1><div><p>{LONG}</p><p>{LONG}</p></div><p>The end.</p>
+    <p><a href=2>Next page of this site</a></p>"""
+    assert main_text(page) == f"Headline\n\n{LONG.strip()}\n\n{LONG.strip()}\n\nThe end."
+
+
+def test_many_unclosed_tags_end_in_time():
+    start = time.process_time()
+    for piece in ("<i>", "<i>x</b>", "<b><div></div>", "<p><div><i>", "<header>", "<li><i>", "<table><td>"):
+        assert main_text(piece * 100_000 + "deep").endswith("deep") or piece == "<header>"
+    assert time.process_time() - start < 60
+
+
 def test_drawing_closed_in_its_own_tag():
     assert main_text(f'<svg class="icon" /><p>{LONG}</p><svg><text>drawn</text></svg>') == LONG.strip()
 
