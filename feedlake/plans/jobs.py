@@ -20,6 +20,7 @@ from feedlake.operators import audience as AU
 from feedlake.operators import comments as CM
 from feedlake.operators import conform as CF
 from feedlake.operators import coverage as CV
+from feedlake.operators import dataset as DS
 from feedlake.operators import edges as ED
 from feedlake.operators import history as HI
 from feedlake.operators import legacy as LG
@@ -418,6 +419,12 @@ def schema_conform(spark, folder, path=None):
 
 # --- ingests (each run appends to a store; by default a new one under the shared folder) -----
 
+def _inputs(spark, folder, accounts):
+    """The input tables; ``accounts``, a DataFrame with ``uid``, takes the place of the seed list."""
+    inputs = _t(spark, folder)
+    return inputs if accounts is None else IN.AccountTables(inputs, accounts)
+
+
 def _store(spark, store):
     return IN.Store(spark, store or fresh_path(spark, "feedlake-store"))
 
@@ -426,28 +433,28 @@ def ranking_ingest(spark, folder, date=DEFAULT_BOARD_DATE, period_type=DEFAULT_P
     return IN.ranking_ingest(_t(spark, folder), _store(spark, store), date, period_type)
 
 
-def profile_ingest(spark, folder, store=None):
-    return IN.profile_ingest(_t(spark, folder), _store(spark, store))
+def profile_ingest(spark, folder, store=None, accounts=None):
+    return IN.profile_ingest(_inputs(spark, folder, accounts), _store(spark, store))
 
 
 def edge_ingest(spark, folder, cap=DEFAULT_EDGE_CAP, store=None):
     return IN.edge_ingest(_t(spark, folder), _store(spark, store), cap)
 
 
-def post_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None):
-    return IN.post_ingest(_t(spark, folder), _store(spark, store), start, end)
+def post_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None, accounts=None):
+    return IN.post_ingest(_inputs(spark, folder, accounts), _store(spark, store), start, end)
 
 
-def comment_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None):
-    return IN.comment_ingest(_t(spark, folder), _store(spark, store), start, end)
+def comment_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None, accounts=None):
+    return IN.comment_ingest(_inputs(spark, folder, accounts), _store(spark, store), start, end)
 
 
-def reply_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None):
-    return IN.reply_ingest(_t(spark, folder), _store(spark, store), start, end)
+def reply_ingest(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None, accounts=None):
+    return IN.reply_ingest(_inputs(spark, folder, accounts), _store(spark, store), start, end)
 
 
-def window_crawl_run(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None):
-    return IN.window_crawl_run(_t(spark, folder), _store(spark, store), start, end)
+def window_crawl_run(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None, accounts=None):
+    return IN.window_crawl_run(_inputs(spark, folder, accounts), _store(spark, store), start, end)
 
 
 def board_crawl_run(spark, folder, date=DEFAULT_BOARD_DATE, period_type=DEFAULT_PERIOD, cap=DEFAULT_EDGE_CAP,
@@ -563,3 +570,11 @@ def discussion_circles(spark, folder):
 def comment_bursts(spark, folder, gap_seconds=DEFAULT_GAP_SECONDS, landed=None, checkpoint=None, max_files_per_trigger=None):
     landed = landed or fresh_path(spark, "landed-comments")
     return BU.streamed_bursts(spark, folder, landed, checkpoint or f"{landed}-checkpoint", gap_seconds, max_files_per_trigger)
+
+
+def current_dataset(spark, folder, path=None):
+    t = _t(spark, folder)
+    snapshots = {"profiles": LG.clean_profile_dump(t.profile_dump), "edges": LG.clean_edge_dump(t.edge_dump),
+                 "posts": LG.clean_post_dump(t.post_dump), "comments": LG.clean_comment_dump(t.comment_dump),
+                 "replies": t.reply_store}
+    return DS.current_dataset(snapshots, path or fresh_path(spark, "current-dataset"))

@@ -96,6 +96,15 @@ def test_separate_stages_equal_one_run(spark):
     assert whole.read("failures", IN.FAILURE_SCHEMA).join(finished, ["stage", "uid"]).count() == 0
 
 
+def test_given_accounts_replace_the_seed_list(spark):
+    path, store = folder("sf0.01"), _store(spark)
+    one = Tables(spark, path).seed_accounts.select("uid").distinct().orderBy("uid").limit(1)
+    jobs.post_ingest(spark, path, store=store.path, accounts=one)
+    judged = store.read("ledger", IN.LEDGER_SCHEMA).select("uid").unionByName(
+        store.read("failures", IN.FAILURE_SCHEMA).select("uid")).distinct().collect()
+    assert judged == one.collect()
+
+
 def _rows(df):
     return sorted(map(str, df.collect()))
 
