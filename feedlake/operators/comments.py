@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.picks import pick_one
 from feedlake.functions.text import is_whole, json_field, normalize_api_time, normalize_counts, strip_markup, whole_json
 from feedlake.operators.stored import stored_comment_keys
-from feedlake.sources.captures import good, is_kind, request_keys
+from feedlake.sources.captures import good, of_kind, request_keys
 
 _USER = ("id: string, screen_name: string, profile_url: string, gender: string, "
          "statuses_count: string, verified: string, verified_type: string, "
@@ -80,7 +80,7 @@ def parsed_pages(captures: DataFrame, level: str) -> DataFrame:
     Columns: capture_id, fetched_at, parent, max_id (request cursor), ok, msg, cursor_out, items.
     """
     kind, parent_key = LEVELS[level]
-    pages = request_keys(good(captures.where(is_kind(kind))))
+    pages = request_keys(good(of_kind(captures, kind)))
     schema = ROOT_PAGE_SCHEMA if level == "root" else REPLY_PAGE_SCHEMA
     # Parse once in its own projection; the fields below read the parsed struct.
     parsed = pages.select("capture_id", "fetched_at", F.col(parent_key).alias("parent"), "max_id",
@@ -164,10 +164,7 @@ def normalize_api_times(captures: DataFrame) -> DataFrame:
 def classify_responses(captures: DataFrame) -> DataFrame:
     """Label each comment, reply, follow-list and long-text capture as ok, end or error."""
     kinds = ["comments", "replies", "edges_json", "longtext"]
-    cond = None
-    for k in kinds:
-        cond = is_kind(k) if cond is None else cond | is_kind(k)
-    caps = with_label(request_keys(captures.where(cond)))
+    caps = with_label(request_keys(of_kind(captures, *kinds)))
     return caps.select("capture_id", "kind", "label").dropDuplicates(["capture_id"])
 
 

@@ -14,7 +14,7 @@ from feedlake.operators import paging as PG
 from feedlake.operators import posts as PS
 from feedlake.operators import profiles as PF
 from feedlake.operators.stored import check_window, pending_accounts, posts_in_window, seed_uids
-from feedlake.sources.captures import good, is_kind, request_keys
+from feedlake.sources.captures import good, of_kind, request_keys
 
 ORG_GRADE = PF.ORG_GRADE
 
@@ -61,8 +61,8 @@ def profile_reasons(captures: DataFrame, accounts: DataFrame) -> DataFrame:
     homes = PF.home_pages(captures, counters=False).select("uid", "page_id", "grade_code")
     # An account without a verification icon has no grade and is no organisation.
     org = F.coalesce(PF.grade_name(F.col("grade_code")) == ORG_GRADE, F.lit(False))
-    abouts = request_keys(good(captures.where(is_kind("about")))).select("uid").distinct()
-    infos = request_keys(good(captures.where(is_kind("info")))).select("page_id").distinct()
+    abouts = request_keys(good(of_kind(captures, "about"))).select("uid").distinct()
+    infos = request_keys(good(of_kind(captures, "info"))).select("page_id").distinct()
     with_home = accounts.join(homes, "uid")
     no_home = accounts.join(homes, "uid", "left_anti")
     no_page_id = with_home.where(~org & F.col("page_id").isNull()).select("uid")
@@ -76,7 +76,7 @@ def profile_reasons(captures: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def edge_reasons(captures: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts with a follow-list capture labelled error, failed attempts included."""
-    labelled = CM.with_label(request_keys(captures.where(is_kind("edges_json"))))
+    labelled = CM.with_label(request_keys(of_kind(captures, "edges_json")))
     bad = labelled.where("label = 'error'").select("uid").distinct()
     return _reasons(accounts.join(bad, "uid", "left_semi"), "edges", "page_error")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.text import json_field, whole_json
 from feedlake.operators.comments import LEVELS, response_label
 from feedlake.session import cut_lineage
-from feedlake.sources.captures import is_kind, request_keys
+from feedlake.sources.captures import of_kind, request_keys
 
 # Pointer jumps per written round. Each jump reads the previous state twice (pending rows and
 # targets), so every extra jump before a write doubles the joins of the round (their shuffles of
@@ -27,7 +27,7 @@ EDGE_PAGE_SIZE = 20
 def chain_nodes(captures: DataFrame, level: str) -> DataFrame:
     """Every comment or reply response of a ``level``: its label, request cursor and returned cursor."""
     kind, parent_key = LEVELS[level]
-    caps = request_keys(captures.where(is_kind(kind))).withColumn("_json", whole_json("body"))
+    caps = request_keys(of_kind(captures, kind)).withColumn("_json", whole_json("body"))
     cursor_path = "data.max_id" if level == "root" else "max_id"
     is_start = F.col("max_id").isNull() if level == "root" else (F.col("max_id") == "0")
     nodes = caps.select(
@@ -157,7 +157,7 @@ def chains_of(nodes: DataFrame) -> DataFrame:
 
 def edge_pages(captures: DataFrame) -> DataFrame:
     """First good follow-list JSON page per (uid, friendship, page), labelled, with total_number."""
-    caps = request_keys(captures.where(is_kind("edges_json")))
+    caps = request_keys(of_kind(captures, "edges_json"))
     good = caps.where((F.col("status") == 200) & F.col("body").isNotNull())
     parsed = good.withColumn("_json", whole_json("body"))
     rows = parsed.select("uid", "friendship", "page", "capture_id", "attempt", "fetched_at",

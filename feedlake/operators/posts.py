@@ -17,7 +17,7 @@ from feedlake.functions.text import (ESCAPED_CRLF, all_matches, first_match, is_
                                      unescape_text, whole_json)
 from feedlake.operators.comments import with_label
 from feedlake.operators.stored import check_window, stored_posts
-from feedlake.sources.captures import feeds_of_window, good, is_kind, owner_uid, request_keys
+from feedlake.sources.captures import feeds_of_window, good, of_kind, owner_uid, request_keys
 
 # Card boundaries in escaped page text: the opening marker (three spaces included) and the
 # marker of the element that follows every card.
@@ -59,7 +59,7 @@ def card_fields(card: Column) -> dict[str, Column]:
 
 
 def _feed_pages(captures: DataFrame) -> DataFrame:
-    return request_keys(good(captures.where(is_kind("feed"))))
+    return request_keys(good(of_kind(captures, "feed")))
 
 
 def card_rows(captures: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def drop_pinned_cards(cards: DataFrame) -> DataFrame:
 
 def longtext_pages(captures: DataFrame) -> DataFrame:
     """Per mid, the first good long-text page and its ``data.html`` when that is a JSON string."""
-    pages = request_keys(good(captures.where(is_kind("longtext"))))
+    pages = request_keys(good(of_kind(captures, "longtext")))
     parsed = pages.select("url", "request_body", "attempt", "fetched_at", "capture_id", "mid",
                           whole_json("body").alias("_json"))
     html = json_field("_json", "data.html", "variant")
@@ -154,7 +154,7 @@ def strip_markup_texts(captures: DataFrame) -> DataFrame:
 
 def ok_longtext_mids(captures: DataFrame) -> DataFrame:
     """mids with at least one long-text capture labelled ok."""
-    caps = with_label(request_keys(captures.where(is_kind("longtext"))))
+    caps = with_label(request_keys(of_kind(captures, "longtext")))
     return caps.where(F.col("label") == "ok").select("mid").distinct()
 
 
@@ -168,7 +168,7 @@ def text_rows(captures: DataFrame) -> DataFrame:
     ``ok`` tells whether it is usable, ``has_html`` whether it holds a text at all.
     """
     keys = ["url", "request_body", "attempt", "fetched_at", "capture_id", "mid"]
-    pages = request_keys(good(captures.where(is_kind("longtext")))).select(*keys, whole_json("body").alias("_json"))
+    pages = request_keys(good(of_kind(captures, "longtext"))).select(*keys, whole_json("body").alias("_json"))
     is_text = F.schema_of_variant(json_field("_json", "data.html", "variant")) == "STRING"
     rows = pages.select(*keys, is_whole("_json").alias("whole"), F.when(is_text, json_field("_json", "data.html", "string"))
                         .alias("html"))

@@ -62,6 +62,12 @@ def capture_scan(spark, folder):
     return CP.capture_scan(_t(spark, folder).captures)
 
 
+def captures_by_kind(spark, folder, path=None):
+    """Store the captures with one folder for each kind of page, and count them per kind."""
+    stored = CP.store_by_kind(_t(spark, folder).captures, path or fresh_path(spark, "captures-by-kind"))
+    return stored.groupBy(F.col(CP.STORED_KIND).alias("kind")).agg(F.count("*").alias("captures"))
+
+
 def first_good_capture(spark, folder):
     return CP.first_good_capture(_t(spark, folder).captures)
 
@@ -159,7 +165,7 @@ def unescape_text_job(spark, folder):
 
 def squeeze_text(spark, folder):
     caps = _t(spark, folder).captures
-    pages = CP.request_keys(CP.good(caps.where(CP.is_kind("info"))))
+    pages = CP.request_keys(CP.good(CP.of_kind(caps, "info")))
     rows = pages.select("url", "request_body", "attempt", "fetched_at", "capture_id",
                         F.posexplode_outer(F.regexp_extract_all(
                             "body", F.lit(r'(?d)<span class=\\"pt_detail\\">(.*?)<\\/span>'), 1))
@@ -277,7 +283,7 @@ def comments_of_window_posts(spark, folder, start=DEFAULT_START, end=DEFAULT_END
     t = _t(spark, folder)
     posts = ST.posts_in_window(t.post_dump, ST.seed_uids(t.seed_accounts), start, end).select("mid").distinct()
     # Only pages of these posts are parsed: their urls name the post.
-    pages = maybe_wanted(t.captures.where(CP.is_kind("comments")), CP.url_param("mid"), id_filter(posts, "mid"))
+    pages = maybe_wanted(CP.of_kind(t.captures, "comments"), CP.url_param("mid"), id_filter(posts, "mid"))
     root = CM.comment_keys(pages, "root").withColumnRenamed("parent", "mid")
     return root.join(posts, "mid", "left_semi")
 

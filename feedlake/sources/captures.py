@@ -7,6 +7,9 @@ plus the key columns costs one map-side pass over the table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +44,9 @@ KIND_HINTS = {
     "about": "/about",
 }
 
+# The column that names the kind where captures are stored by it.
+STORED_KIND = "stored_kind"
+
 KEY_COLUMNS = ["capture_id", "kind", "uid", "page_id", "field_id", "date", "period_type", "page",
                "part", "friendship", "start_time", "end_time", "mid", "cid", "max_id",
                "max_id_type", "attempt", "status", "fetched_at"]
@@ -93,20 +99,32 @@ def good(captures: DataFrame) -> DataFrame:
     return captures.where((F.col("status") == 200) & F.col("body").isNotNull())
 
 
-def of_kind(captures: DataFrame, kind: str) -> DataFrame:
-    return captures.where(is_kind(kind))
+def of_kind(captures: DataFrame, *kinds: str) -> DataFrame:
+    """The captures of the given kinds. Where they are stored by kind, only those folders are read."""
+    if STORED_KIND in captures.columns:
+        return captures.where(F.col(STORED_KIND).isin(*kinds))
+    return captures.where(reduce(or_, map(is_kind, kinds)))
+
+
+def store_by_kind(captures: DataFrame, path: str) -> DataFrame:
+    """Append the captures to a table with one folder for each kind, without a shuffle; return the table.
+
+    Every job reads it in the place of the plain captures and skips the folders it does not need.
+    """
+    captures.withColumn(STORED_KIND, kind_of("url")).write.mode("append").partitionBy(STORED_KIND).parquet(path)
+    return captures.sparkSession.read.parquet(path)
 
 
 def feeds_of_window(captures: DataFrame, start: str, end: str) -> DataFrame:
     """Feed pages requested for one window. Only urls are read, so other pages are never parsed."""
-    return captures.where(is_kind("feed") & (url_param("start_time") == start) & (url_param("end_time") == end))
+    return of_kind(captures, "feed").where((url_param("start_time") == start) & (url_param("end_time") == end))
 
 
 def pages_of_board(captures: DataFrame, date: str, period_type: str) -> DataFrame:
     """Ranking pages requested for one date and period type, told by url and form body alone."""
     html = is_kind("rank_html") & (url_param("date") == date) & (url_param("period_type") == period_type)
     json = is_kind("rank_json") & (form_param("dt") == date) & (form_param("period_type") == period_type)
-    return captures.where(html | json)
+    return of_kind(captures, "rank_html", "rank_json").where(html | json)
 
 
 def owner_uid(page_id: Column | str) -> Column:
