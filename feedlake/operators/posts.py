@@ -445,6 +445,13 @@ SELECT capture_id, position, uid, mid FROM cards c
 WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.uid = c.uid AND s.mid = c.mid)
 """
 
+OK_LONGTEXT_MIDS_SQL = f"""
+SELECT DISTINCT {_param('mid')} AS mid FROM captures
+WHERE regexp_matches({_PATH}, '^/p/aj/mblog/getlongtext$') AND status = 200 AND body IS NOT NULL
+  AND json_valid(body) AND json_type(json_extract(body, '$.data.html')) = 'VARCHAR'
+"""
+
+
 def assemble_posts_sql(card_filter: str = "true") -> str:
     """DuckDB SQL for assembled posts over the cards that pass ``card_filter`` (SQL on ``cf``)."""
     return LONGTEXT_SQL + f""",
@@ -455,10 +462,7 @@ cf AS (
 chosen AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY fetched_at, capture_id, position) AS r
                  FROM cf WHERE NOT pinned AND mid IS NOT NULL AND ({card_filter})) WHERE r = 1),
-ok_mids AS (
-  SELECT DISTINCT {_param('mid')} AS mid FROM captures
-  WHERE regexp_matches({_PATH}, '^/p/aj/mblog/getlongtext$') AND status = 200 AND body IS NOT NULL
-    AND json_valid(body) AND json_type(json_extract(body, '$.data.html')) = 'VARCHAR'),
+ok_mids AS ({OK_LONGTEXT_MIDS_SQL}),
 enriched AS (
   SELECT mid, content,
          CASE WHEN len(regexp_extract_all(content, '(#.*?#)', 1)) > 0 THEN regexp_extract_all(content, '(#.*?#)', 1) END
@@ -477,6 +481,17 @@ WHERE c.created_at IS NOT NULL AND c.mid IN (SELECT mid FROM ok_mids)
 
 ASSEMBLE_POSTS_SQL = assemble_posts_sql()
 
+FEED_PARTS_LANDED_SQL = f"""
+SELECT CASE WHEN regexp_matches({_PATH}, '^/p/[^/]+/home$') THEN regexp_extract({_PATH}, '^/p/([^/]+)/', 1)
+            ELSE {_param('id')} END AS page_id,
+       {_param('start_time')} AS start_time, {_param('end_time')} AS end_time,
+       try_cast({_param('page')} AS INTEGER) AS page,
+       CASE WHEN regexp_matches({_PATH}, '^/p/[^/]+/home$') THEN 0
+            ELSE try_cast({_param('pagebar')} AS INTEGER) + 1 END AS part
+FROM captures WHERE status = 200 AND body IS NOT NULL
+  AND (regexp_matches({_PATH}, '^/p/[^/]+/home$') OR regexp_matches({_PATH}, '^/p/aj/v6/mblog/mbloglist$'))
+"""
+
 FEED_CUTOFF_SQL = f"""
 WITH fg AS ({_FIRST_GOOD_SQL}),
 pages AS (

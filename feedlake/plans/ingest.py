@@ -227,7 +227,13 @@ def _stored_window_posts(store: Store, start: str, end: str) -> DataFrame:
             .where(F.to_date("created_at").between(F.lit(s), F.lit(e))).select("uid", "mid"))
 
 
-def _known_comments(inputs: Tables, store: Store) -> DataFrame:
+def posts_of_window(inputs: Tables, store: Store, start: str, end: str, new_posts: DataFrame) -> DataFrame:
+    """(uid, mid) of the window's new posts and of those that earlier runs or dumps hold for seed accounts."""
+    return (new_posts.select("uid", "mid").unionByName(_stored_window_posts(store, start, end))
+            .unionByName(_window_dump_posts(inputs, ST.seed_uids(inputs.seed_accounts), start, end)).distinct())
+
+
+def known_comments(inputs: Tables, store: Store) -> DataFrame:
     """(mid, comment_id, reply_count) of the root comments that earlier runs or dumps hold."""
     return (store.read("comments", COMMENT_SCHEMA).select("mid", "comment_id", "reply_count")
             .unionByName(inputs.comment_dump.select(
@@ -240,7 +246,7 @@ def parse_window(inputs: Tables, store: Store, start: str, end: str, pages: Stor
     posts = (_window_dump_posts(inputs, ST.seed_uids(inputs.seed_accounts), start, end)
              .unionByName(_stored_window_posts(store, start, end)))
     return Parsed(store.spark, pages or LandedPages(inputs.captures), inputs.post_dump, start, end, posts,
-                  _known_comments(inputs, store))
+                  known_comments(inputs, store))
 
 
 def post_rows(inputs: Tables, store: Store, start: str, end: str, parsed: Parsed | None = None):
@@ -313,10 +319,8 @@ def reply_rows(inputs: Tables, store: Store, start: str, end: str, new_posts: Da
     parsed = parsed or parse_window(inputs, store, start, end)
     ledger = store.ledger(inputs)
     accounts = ST.pending_accounts(inputs.seed_accounts, ledger, "second_comment", start, end)
-    every = ST.seed_uids(inputs.seed_accounts)
-    posts = (new_posts.select("uid", "mid").unionByName(_stored_window_posts(store, start, end))
-             .unionByName(_window_dump_posts(inputs, every, start, end)).distinct())
-    roots = new_comments.select("mid", "comment_id", "reply_count").unionByName(_known_comments(inputs, store))
+    posts = posts_of_window(inputs, store, start, end, new_posts)
+    roots = new_comments.select("mid", "comment_id", "reply_count").unionByName(known_comments(inputs, store))
     # A comment without replies has no reply page; an unknown count may hide some.
     parents = (roots.groupBy("mid", "comment_id")
                .agg(F.bool_and(F.coalesce(F.col("reply_count") == 0, F.lit(False))).alias("no_replies"))

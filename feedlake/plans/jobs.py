@@ -31,6 +31,7 @@ from feedlake.operators import rankings as RK
 from feedlake.operators import stored as ST
 from feedlake.operators import threads as TH
 from feedlake.plans import ingest as IN
+from feedlake.plans.crawl_plan import crawl_plan as plan_crawl
 from feedlake.plans.parsed import LandedPages, Parsed
 from feedlake.session import fresh_path
 from feedlake.sources import captures as CP
@@ -463,6 +464,11 @@ def window_crawl_run(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=
     return IN.window_crawl_run(_inputs(spark, folder, accounts), _store(spark, store), start, end)
 
 
+def crawl_plan(spark, folder, start=DEFAULT_START, end=DEFAULT_END, store=None, accounts=None):
+    """The requests still missing for a window; give the ``store`` of earlier runs to plan what follows them."""
+    return plan_crawl(_inputs(spark, folder, accounts), _store(spark, store), start, end)
+
+
 def board_crawl_run(spark, folder, date=DEFAULT_BOARD_DATE, period_type=DEFAULT_PERIOD, cap=DEFAULT_EDGE_CAP,
                     start=DEFAULT_START, end=DEFAULT_END, store=None):
     return IN.board_crawl_run(_t(spark, folder), _store(spark, store), date, period_type, cap, start, end)
