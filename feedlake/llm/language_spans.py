@@ -26,6 +26,8 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 4000
 TRIGRAM_BITS = 16
 SWITCH_PENALTY = 12.0
+# The share of its letters that a text's main language has at least, unless the text counts as mixed.
+MAIN_SHARE = 0.5
 SLICE_CHARS = 1_000_000
 RUN_CHARS = 8_000_000
 SCRIPT_SHARE = 0.01
@@ -228,13 +230,19 @@ def identify_languages(docs: DataFrame, profiles: Profiles | None, keep: list[st
     return rows.mapInArrow(label, extended(rows.schema.fields[1:], RESULT))
 
 
-def keep_identified(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id") -> DataFrame:
-    """The rows whose text is in some language; those without a letter go."""
+def keep_identified(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
+                    wanted: list[str] | None = None) -> DataFrame:
+    """The rows whose text is mainly in one of the ``wanted`` languages (all that were learned, unless given).
+
+    The language is the one read from the text, never the value of the ``language`` column. Texts without a
+    letter go, and so do mixed ones of which no language has ``MAIN_SHARE`` of the letters.
+    """
     profiles = learn_profiles(docs.where(~is_held_out(F.col(key))), text, language, key)
     if profiles is None:
         return docs.where(F.col(text).rlike(r"\p{L}"))
     found = identify_languages(whole_rows(docs, text), profiles, ["row"])
-    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    fits = F.col("lang_pred") != UNKNOWN if wanted is None else F.col("lang_pred").isin(wanted)
+    return found.where(fits & (F.col("score") >= MAIN_SHARE)).select("row.*")
 
 
 def is_held_out(doc_id: Column) -> Column:

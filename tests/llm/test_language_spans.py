@@ -4,7 +4,7 @@ import itertools
 
 import numpy as np
 
-from feedlake.llm.language_spans import best_paths, identify, identify_languages, learn_profiles
+from feedlake.llm.language_spans import best_paths, identify, identify_languages, keep_identified, learn_profiles
 
 # Made-up training sentences.
 ENGLISH = "the weather is nice and we are walking through the old town with friends this morning"
@@ -43,6 +43,16 @@ def test_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_filter_goes_by_the_language_read_from_the_text(spark):
+    known = [(i, t, x) for i in range(30) for t, x in ((ENGLISH, "en"), (GERMAN, "de"), (RUSSIAN, "ru"))]
+    new = [(100, GERMAN, "en"), (101, f"{ENGLISH}. {GERMAN}. {RUSSIAN}", "en"), (102, "12 !", "en"), (103, None, None),
+           (104, f"{ENGLISH} {ENGLISH}. {GERMAN}", None)]
+    docs = spark.createDataFrame(known + new, "doc_id long, text string, lang string")
+    kept = lambda **wanted: {r.doc_id for r in keep_identified(docs, **wanted).where("doc_id >= 100").collect()}
+    assert kept() == {100, 104}
+    assert kept(wanted=["en", "ru"]) == {104}
+
+
 def test_without_labels_or_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert learn_profiles(empty) is None
