@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the stage before kept and the folder of the input
 tables. All but the last return documents with their columns unchanged:
 
-1. ``language``: texts in no language go;
+1. ``language``: texts without a main language go;
 2. ``toxicity``: toxic texts go;
 3. ``near_duplicates``: of each group of nearly equal texts one stays;
 4. ``benchmarks``: texts that hold benchmark items go;
