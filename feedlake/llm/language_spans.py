@@ -29,7 +29,7 @@ SWITCH_PENALTY = 12.0
 # The share of its letters that a text's main language has at least, unless the text counts as mixed.
 MAIN_SHARE = 0.5
 SLICE_CHARS = 1_000_000
-RUN_CHARS = 8_000_000
+RUN_CHARS = 2_000_000
 SCRIPT_SHARE = 0.01
 
 # Code point ranges of scripts; letters elsewhere count as one further script.
