@@ -77,6 +77,19 @@ def answer_pairs(posts: DataFrame, comments: DataFrame) -> DataFrame:
             .where(F.col("src") != F.col("dst")).distinct())
 
 
+def influence_step(pairs: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` after every account has passed on what the step before added to its value.
+
+    Both joins shuffle. A broadcast goes through the driver, and one in each of the many steps adds up there.
+    """
+    added = state.where("added > 0").select(F.col("uid").alias("src"), "added")
+    passed = (pairs.join(added.hint("merge"), "src")
+              .groupBy(F.col("dst").alias("uid")).agg(F.sum(F.col("added") * F.col("share")).alias("more")))
+    more = F.coalesce("more", F.lit(0.0))
+    return state.join(passed.hint("merge"), "uid", "left").select(
+        "uid", "answered_by", (F.col("value") + more).alias("value"), more.alias("added"))
+
+
 def reply_influence(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Influence of each account in discussions: answers by influential accounts count for more.
 
@@ -96,11 +109,7 @@ def reply_influence(posts: DataFrame, comments: DataFrame) -> DataFrame:
     state = cut_lineage(accounts.select("uid", "answered_by", one.alias("value"), one.alias("added")), "influence")
     while (state.agg(F.max("added")).first()[0] or 0.0) > TOLERANCE:
         for _ in range(STEPS_PER_ROUND):
-            passed = (pairs.join(state.where("added > 0").select(F.col("uid").alias("src"), "added"), "src")
-                      .groupBy(F.col("dst").alias("uid")).agg(F.sum(F.col("added") * F.col("share")).alias("more")))
-            more = F.coalesce("more", F.lit(0.0))
-            state = state.join(passed, "uid", "left").select(
-                "uid", "answered_by", (F.col("value") + more).alias("value"), more.alias("added"))
+            state = influence_step(pairs, state)
         state = cut_lineage(state, "influence")
     total = state.agg(F.sum("value")).first()[0]
     return state.select("uid", (F.col("value") / F.lit(total)).alias("influence"), "answered_by")

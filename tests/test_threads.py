@@ -54,3 +54,12 @@ def test_influence_equals_the_linear_solution(spark):
     for uid, value in zip(names, exact):
         assert abs(got[uid].influence - value) <= 1e-3 * value
         assert got[uid].answered_by == sum(b == uid for _, b in pairs)
+
+
+def test_influence_steps_send_no_table_through_the_driver(spark):
+    pairs = spark.createDataFrame([(1, 2, 0.85), (3, 2, 0.425), (3, 1, 0.425)], "src bigint, dst bigint, share double")
+    state = spark.createDataFrame([(1, 1, 1.0, 1.0), (2, 2, 1.0, 1.0), (3, 0, 1.0, 1.0)],
+                                  "uid bigint, answered_by bigint, value double, added double")
+    step = TH.influence_step(pairs, state)
+    assert {r.uid: round(r.value, 6) for r in step.collect()} == {1: 1.425, 2: 2.275, 3: 1.0}
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
