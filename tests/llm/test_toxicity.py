@@ -90,3 +90,11 @@ def test_curve_parts_kinds_that_evidence_tells_apart():
     evidence = np.column_stack([np.ones(20_000), rng.uniform(0, 2, 20_000) + 3.5 * toxic, rng.uniform(0, 3, 20_000)])
     curve = fit_curve(evidence, toxic, np.where(toxic == 1, 1.0, 4.0))
     assert (((evidence @ curve) > 0) == (toxic == 1)).all()
+
+
+def test_all_labelled_texts_count(spark):
+    # Made-up texts: 30,000 clean ones, and a mild insult that only 10 of them hold, often enough to be known.
+    docs = spark.range(30_100).selectExpr("id as doc_id", "if(id < 30000, if(id % 3000 = 7, 'a muppet here', 'a fine day'), 'you clown') as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id >= 30000 as int) as toxic")
+    scorer = learn_scorer(docs, labels)
+    assert scorer.model.value.through[1] == 29_990 * 3 + 10 * 3 + 100 * 2
