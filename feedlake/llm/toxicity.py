@@ -159,8 +159,9 @@ class CharacterModel:
 
     def begins(self, letters: str, node: int = START[0]) -> int:
         """The node that ``letters`` lead to from ``node``, 0 if no known word goes on like that."""
+        after = self.after.get
         for char in letters:
-            node = self.after.get(node << 21 | ord(char), 0)
+            node = after(node << 21 | ord(char), 0)
             if not node:
                 break
         return node
@@ -211,7 +212,7 @@ class CharacterModel:
     def may_join(self, stretches: list[str], at: int, word: str) -> bool:
         """Whether the only ``word`` of a stretch may go on from the one before, or be gone on with."""
         shown = stretches[at]
-        if shown.endswith(word) and self.opens(word):
+        if shown.endswith(word) and self.begins(word):
             return True
         before = stretches[at - 1] if at and shown.startswith(word) else ""
         if before.isalpha():
@@ -423,7 +424,9 @@ def learn_scorer(docs: DataFrame, labels: DataFrame) -> Scorer | None:
             for part in text_slices(batch.column("text").to_pylist(), SLICE_CHARS):
                 document, slots = word_features(part)
                 # Each text counts a feature once.
-                document, slots = np.divmod(np.unique(document << SLOT_BITS | slots), 1 << SLOT_BITS)
+                found = np.sort(document << SLOT_BITS | slots)
+                found = found[np.diff(found, prepend=-1) > 0]
+                document, slots = found >> SLOT_BITS, found & (1 << SLOT_BITS) - 1
                 kinds = toxic[done:done + len(part)]
                 for kind in (0, 1):
                     np.add.at(totals[kind], slots[kinds[document] == kind], 1)
