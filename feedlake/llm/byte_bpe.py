@@ -51,6 +51,10 @@ class TreeCodec:
     def encode(self, text: str) -> np.ndarray:
         return self._encode(text, 0, len(text))
 
+    def encode_list(self, text: str) -> list[int]:
+        """The ids as a list, which short texts are encoded to anyway."""
+        return self.encoding.encode_ordinary(text) if len(text) <= self.leaf_chars else self.encode(text).tolist()
+
     def _leaf(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode_ordinary(text), dtype=np.uint32)
 

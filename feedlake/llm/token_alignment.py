@@ -19,6 +19,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -76,30 +77,32 @@ class TokenPairs:
         self.bytes_a = [by_rank.get(i, b"") for i in range(max(by_rank) + 1)]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(self.b.id_to_piece(i) for i in range(self.b.get_piece_size()))]
+        self.sizes_a, self.sizes_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
         self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.openings = [name + "|" for name in self.names]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The token ids of each text after a space; none where a tokenizer changes the bytes."""
         for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
             # Byte-level tokens always give back the bytes.
-            same = text and b"".join([self.bytes_b[i] for i in b]) == b" " + text.encode()
-            yield (self.a.encode(" " + text).tolist(), b) if same else ([], [])
+            same = text and b"".join(map(self.bytes_b.__getitem__, b)) == b" " + text.encode()
+            yield (self.a.encode_list(" " + text), b) if same else ([], [])
 
     def align(self, a: list[int], b: list[int]) -> tuple[int, np.ndarray, str]:
         """The number of groups, the linked id pairs (``a << 32 | b``) and the groups written out."""
         if not a:
             return 0, np.zeros(0, np.int64), ""
-        ends_a = list(accumulate([len(self.bytes_a[i]) for i in a]))
-        ends_b = list(accumulate([len(self.bytes_b[i]) for i in b]))
-        names_a, names_b = [self.names[i] for i in a], [self.names[i] for i in b]
+        ends_a = list(accumulate(map(self.sizes_a.__getitem__, a)))
+        ends_b = list(accumulate(map(self.sizes_b.__getitem__, b)))
+        name, opening = self.names.__getitem__, self.openings.__getitem__
         groups, left, right = [], [], []
         for from_a, to_a, from_b, to_b, one_to_one in aligned_groups(ends_a, ends_b):
             if one_to_one:
-                groups += map("|".join, zip(names_a[from_a:to_a], names_b[from_b:to_b]))
+                groups += map(add, map(opening, a[from_a:to_a]), map(name, b[from_b:to_b]))
                 left += a[from_a:to_a]
                 right += b[from_b:to_b]
                 continue
-            groups.append(",".join(names_a[from_a:to_a]) + "|" + ",".join(names_b[from_b:to_b]))
+            groups.append(",".join(map(name, a[from_a:to_a])) + "|" + ",".join(map(name, b[from_b:to_b])))
             i, j = from_a, from_b
             while i < to_a:
                 left.append(a[i])
